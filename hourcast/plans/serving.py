@@ -8,10 +8,10 @@ from hourcast.jobs import serving as jobs
 from hourcast.jobs.training import train_mixed
 from hourcast.models import scoring, store
 from hourcast.operators import features, labels
-from hourcast.plans.training import training_csv
 from hourcast.scratch import scratch_folder
 from hourcast.sources import live
 from hourcast.sources.formats import load, table_path
+from hourcast.sources.training_table import stage_as_csv
 
 # The version of the weight table that is in service.
 SERVED_VERSION = "v2"
@@ -74,7 +74,7 @@ def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every live reading, from models that were just trained, stored and reloaded."""
     return jobs.retrain_and_serve(
         spark,
-        training=training_csv(spark, data_dir),
+        training=stage_as_csv(load(spark, data_dir, "training_rows")),
         payloads=table_path(data_dir, "live_payloads"),
         model_dir=scratch_folder(spark, "models"),
         output=scratch_folder(spark, "predictions"),
