@@ -1,41 +1,63 @@
-"""Strict reading of JSON response bodies.
+"""Strict reading of JSON response bodies against a declared schema.
 
-`from_json` returns the readable part of a cut-off body, and neither it nor `parse_json` notices text after
-the first value. A body is therefore parsed as the first element of a list whose second element is a marker:
-the marker is found in its place only if the body was exactly one well-formed value.
+`from_json` alone is too forgiving in one way and too harsh in another. It returns the readable part of a
+cut-off body and ignores text after the first value; yet one member of the wrong type can cost the members
+around it. So a body is read as the first element of a list whose second is an end marker, which is found in
+its place only if the body was exactly one value. The few bodies that `from_json` then complains of are read
+again as a variant, which is several times slower but tells bad syntax from an unexpected type.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from hourcast.functions.values import as_column
+from hourcast import schemas
+from hourcast.functions.values import as_column, once
 
-_MARKER = "hourcast:end-of-body"
+_END = "hourcast_end_of_body"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "complaint"}
 
 
-def parse_body(text: Column | str) -> Column:
-    """The parsed body, for the other functions here. Select it as a column of its own.
+def read_object(text: Column | str, schema: StructType) -> Column:
+    """The members of `schema`, or null unless the text is one well-formed JSON object.
 
-    It is a one-row generator, which keeps Catalyst from repeating the parse in every later filter.
+    A member that is absent or of another type is null; text such as "12" is not a number. Select the result
+    as a column of its own; see `once`.
     """
     text = as_column(text)
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
-    return F.explode(F.array(F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(marked))))
-
-
-def is_object(body: Column | str) -> Column:
-    """Whether the text was one well-formed JSON object. Never null."""
-    return F.try_variant_get(body, "$[1]", "string").eqNullSafe(_MARKER)
-
-
-def member(body: Column | str, path: str, kind: str) -> Column:
-    """The member at a path such as `main.temp`, as the given SQL type; null if absent or of another shape."""
-    return F.try_variant_get(body, f"$[0].{path}", kind)
-
-
-def number(body: Column | str, path: str) -> Column:
-    """The member at a path if it is a JSON number, else null. Text such as "12" is not a number."""
-    kind = F.schema_of_variant(member(body, path, "variant"))
-    return F.when(~kind.isin("STRING", "BOOLEAN"), member(body, path, "double"))
+    marked = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    item = schemas.struct(**schemas.columns_of(schema), **{_END: schemas.BOOLEAN})
+    envelope = schemas.struct(items=ArrayType(item), complaint=schemas.TEXT)
+
+    def read_carefully(variant: Column) -> Column:
+        ends_there = F.try_variant_get(variant, f"$.items[1].{_END}", "boolean")
+        body = F.try_variant_get(variant, "$.items[0]", "variant")
+        return F.when(ends_there & text.rlike(r"\A\s*\{"), _from_variant(body, schema))
+
+    def read(parsed: Column) -> Column:
+        body = F.when(F.get(parsed["items"], 1)[_END], F.get(parsed["items"], 0).dropFields(_END))
+        return F.when(F.isnull(parsed["complaint"]), body).otherwise(_let(F.try_parse_json(marked), read_carefully))
+
+    return once(_let(F.from_json(marked, envelope, _STRICT), read))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed only once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _from_variant(variant: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        members = {field: F.try_variant_get(variant, f"$.{field.name}", "variant") for field in kind}
+        return F.struct(*(_from_variant(member, f.dataType).alias(f.name) for f, member in members.items()))
+    if isinstance(kind, ArrayType):
+        elements = F.try_variant_get(variant, "$", "array<variant>")
+        return F.transform(elements, lambda element: _from_variant(element, kind.elementType))
+    if kind == schemas.DOUBLE:
+        # Of all JSON values, only a number is spelled like one.
+        return F.to_json(variant).try_cast("double")
+    return F.try_variant_get(variant, "$", kind.simpleString())

@@ -70,6 +70,11 @@ def hour_start(instant: Column | str) -> Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
+def add_hours(instant: Column | str, hours: Column) -> Column:
+    """An instant some whole hours later or earlier, whatever clocks do in between."""
+    return F.timestamp_micros(F.unix_micros(instant) + hours * 3_600_000_000)
+
+
 def due_time(issued_at: Column | str) -> Column:
     """The time that a prediction speaks of."""
     return as_column(issued_at) + F.lit(HORIZON)

@@ -34,3 +34,16 @@ def none_null(names: Iterable[str]) -> Column:
 def double(value: float | None) -> Column:
     """A literal that has type double even when it is null."""
     return F.lit(value).cast("double")
+
+
+def double_sql(value: float) -> str:
+    """SQL text for exactly this double. Long formulas are built much faster as text than from columns."""
+    return f"double('{float(value)!r}')"
+
+
+def once(value: Column) -> Column:
+    """A costly value as a one-row generator, which Catalyst will not copy into the filters that use it.
+
+    It has to be selected as a column of its own.
+    """
+    return F.explode(F.array(value))

@@ -10,20 +10,11 @@ from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.operators import cleaning, labels, profile
-from hourcast.operators.grouping import keep_greatest
 from hourcast.operators.quantiles import approximate_quantiles, exact_quantiles
 from hourcast.scratch import materialize
 from hourcast.session import run_together
 from hourcast.sources import city_csv, city_files, formats
-from hourcast.sources.city_csv import REVISION_ORDER
-from hourcast.sources.history import (
-    HOUR_KEY,
-    LINE_KEY,
-    STORED_HISTORY,
-    bad_lines_table,
-    history_table,
-    read_history,
-)
+from hourcast.sources.history import LINE_KEY, STORED_HISTORY, bad_lines_table, history_table, merge_files, read_history
 from hourcast.sources.published import publish
 
 log = logging.getLogger(__name__)
@@ -60,19 +51,7 @@ def merge_deliveries(
     table = history_table(spark, output)
     if earlier_history is not None:
         table.create(profile.without_nan(read_history(spark, earlier_history)).to(STORED_HISTORY))
-
-    files = formats.use_all_cores(formats.read(spark, deliveries, schemas.DELIVERIES))
-    parsed = materialize(city_csv.parse_lines(city_files.delivery_lines(files)))
-    lines = city_csv.good_lines(parsed)
-    stored_hours = table.read(table.days_of(lines)).select(*HOUR_KEY, F.lit("updated").alias("action")).distinct()
-    revisions = keep_greatest(lines, HOUR_KEY, REVISION_ORDER).join(stored_hours, list(HOUR_KEY), "left")
-    run_together(
-        spark,
-        [
-            lambda: table.upsert(revisions.fillna({"action": "inserted"}), REVISION_ORDER),
-            lambda: bad_lines_table(spark, output).insert_new(city_csv.bad_lines(parsed)),
-        ],
-    )
+    merge_files(formats.read(spark, deliveries, schemas.DELIVERIES), output)
     return table.read().fillna({"action": "kept"}).select(*schemas.HISTORY.names, "action")
 
 

@@ -22,7 +22,7 @@ def backfill_actuals(spark: SparkSession, payloads: str, ledger: str, earlier_lo
     Returns every ledger row with its `status`: `filled` from the reading `payload_id`, still `pending`, or
     `kept` with the actuals that it had.
     """
-    readings = actuals.as_observations(live.all_readings(live.read_payloads(spark, payloads)))
+    readings = actuals.as_observations(live.readings(live.read_payloads(spark, payloads)))
     book, observations = run_together(
         spark, [lambda: Ledger(spark, ledger).start_from(earlier_log), lambda: materialize(readings)]
     )

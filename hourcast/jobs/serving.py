@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast import schemas
@@ -13,7 +15,7 @@ from hourcast.session import run_together
 from hourcast.sources import formats, live
 from hourcast.sources.history import read_history
 from hourcast.sources.ledger import Ledger
-from hourcast.sources.published import publish
+from hourcast.sources.published import publish, publish_judged
 
 
 def import_models(spark: SparkSession, weights: str, model_dir: str) -> DataFrame:
@@ -30,16 +32,16 @@ def score_history(spark: SparkSession, history: str, models: str, output: str, v
 
 def parse_live_payloads(spark: SparkSession, payloads: str, output: str) -> DataFrame:
     """Publish one reading per valid live payload, and the invalid payloads with their reasons."""
-    parsed = materialize(live.read_payloads(spark, payloads))
-    return publish(output, {"readings": live.readings(parsed), "rejects": live.rejects(parsed)})["readings"]
+    parsed = live.read_payloads(spark, payloads).distinct()
+    return publish_judged(output, parsed, "readings", live.READINGS.names, live.REJECTS.names)
 
 
 def predict_live(spark: SparkSession, payloads: str, models: str, output: str, version: str = LATEST) -> DataFrame:
     """Publish a prediction for every valid live payload, and the invalid payloads with their reasons."""
     model_set = store.load(spark, models, version)
-    parsed = materialize(live.read_payloads(spark, payloads))
-    tables = {"predictions": scoring.score_readings(live.readings(parsed), model_set), "rejects": live.rejects(parsed)}
-    return publish(output, tables)["predictions"]
+    scored = scoring.score_readings(live.read_payloads(spark, payloads).distinct(), model_set)
+    answer = ["payload_id", "city", "fetched_at", *schemas.DISPLAY_NAMES.values(), "condition"]
+    return publish_judged(output, scored, "predictions", answer, live.REJECTS.names)
 
 
 def retrain_and_serve(
@@ -63,10 +65,13 @@ def predict_and_log(
     A ledger that doesn't exist yet starts from `earlier_log`. Invalid payloads go to its quarantine.
     """
     model_set = store.load(spark, models, version)
-    book, parsed = run_together(
+    parse = partial(materialize, live.read_payloads(spark, payloads).distinct())
+    book, parsed = run_together(spark, [partial(Ledger(spark, ledger).start_from, earlier_log), parse])
+    added, _ = run_together(
         spark,
-        [lambda: Ledger(spark, ledger).start_from(earlier_log), lambda: materialize(live.read_payloads(spark, payloads))],
+        [
+            lambda: book.log(scoring.predictions_to_log(live.readings(parsed), model_set)),
+            lambda: live.rejects_table(spark, ledger).insert_new(live.rejects(parsed)),
+        ],
     )
-    added = book.log(scoring.predictions_to_log(live.readings(parsed), model_set))
-    live.rejects_table(spark, ledger).insert_new(live.rejects(parsed))
     return added.select("payload_id", *schemas.LEDGER.names)

@@ -5,7 +5,7 @@ The number of cities is unbounded, so whatever is kept per city, an offset or a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast import schemas
+from hourcast.functions.values import double_sql
 from hourcast.models import least_squares
 from hourcast.models.least_squares import Moments
 from hourcast.operators.grouping import aggregate_each, row_for_each
@@ -34,15 +35,11 @@ class ModelError(LookupError):
     """A model that was asked for is absent or incomplete."""
 
 
-def _weighted_sum(features: Sequence[str], weights: Sequence[str]) -> str:
+def _weighted_sum(features: Sequence[str], weights: Iterable[str]) -> str:
     intercept, *slopes = weights
     return " + ".join([intercept, *(f"`{name}` * {slope}" for name, slope in zip(features, slopes))])
 
 
-def _literals(values: Sequence[float]) -> list[str]:
-    return [f"({float(value)!r}D)" for value in values]
-
-
 @dataclass(frozen=True)
 class LinearModels:
     """One model per target: `weights` holds its intercept and then one weight per feature.
@@ -62,10 +59,13 @@ class LinearModels:
     def with_offsets(self, rows: DataFrame) -> DataFrame:
         return self.offsets.attach(rows, spread_by=self.features) if self.offsets else rows
 
+    def offset(self, target: str) -> Column:
+        """A target's city offset, for rows that went through `with_offsets`."""
+        return F.zeroifnull(f"_offset_{target}") if self.offsets else F.lit(0.0)
+
     def prediction(self, target: str) -> Column:
-        """A target's prediction for rows that went through `with_offsets`."""
-        shared = _weighted_sum(self.features, _literals(self.weights[target]))
-        return F.expr(f"{shared} + nvl(`_offset_{target}`, 0)" if self.offsets else shared)
+        """A target's prediction, for rows that went through `with_offsets`."""
+        return F.expr(_weighted_sum(self.features, map(double_sql, self.weights[target]))) + self.offset(target)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The weights as rows (target, term, city, weight)."""
@@ -164,7 +164,7 @@ def fit_with_city_offsets(
     city_means = rows.groupBy(CITY).agg(F.count("*").alias("_n"), *(F.avg(c).alias(c) for c in columns))
     total, cities = run_together(spark, [lambda: _overall_moments(rows, columns), lambda: materialize(city_means)])
 
-    centres = _literals(total.mean)
+    centres = map(double_sql, total.mean)
     spread = cities.selectExpr(*(f"sqrt(_n) * (`{c}` - {centre}) AS `{c}`" for c, centre in zip(columns, centres)))
     weighted, unweighted = run_together(
         spark, [lambda: _overall_moments(spread, columns), lambda: _overall_moments(cities, columns)]

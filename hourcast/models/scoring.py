@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourcast import schemas
-from hourcast.functions.times import HORIZON, calendar_features, due_time, utc_clock, utc_instant
-from hourcast.functions.values import count_nulls, none_null
+from hourcast.functions.times import due_time
+from hourcast.functions.values import count_nulls
 from hourcast.functions.weather import condition_label
-from hourcast.models.linear import LinearModels
 from hourcast.models.store import ModelSet
 from hourcast.operators.features import conform, ledger_features, reading_features
 from hourcast.schemas import CURRENT_COLUMNS, DISPLAY_NAMES, MEASURES, PREDICTED_COLUMNS, TARGETS
@@ -42,10 +40,8 @@ def score_ledger(ledger: DataFrame, models: ModelSet) -> DataFrame:
 
 
 def score_readings(readings: DataFrame, models: ModelSet) -> DataFrame:
-    """The service's answer to each live reading. `condition` labels the reading itself; it isn't forecast."""
-    return _with_display_names(reading_features(readings), models).select(
-        "payload_id", "city", "fetched_at", *DISPLAY_NAMES.values(), condition_label("coco").alias("condition")
-    )
+    """Add the service's answer to each live reading. `condition` labels the reading itself; it isn't forecast."""
+    return _with_display_names(reading_features(readings), models).withColumn("condition", condition_label("coco"))
 
 
 def predictions_to_log(readings: DataFrame, models: ModelSet) -> DataFrame:
@@ -57,26 +53,3 @@ def predictions_to_log(readings: DataFrame, models: ModelSet) -> DataFrame:
         .withColumn("due_at", due_time("issued_at"))
         .select(*PREDICTIONS.names)
     )
-
-
-def roll_forward(ledger: DataFrame, models: LinearModels, steps: int = 6) -> DataFrame:
-    """Forecast `steps` hours from each complete ledger row, feeding each hour's predictions into the next.
-
-    The measures that no model predicts keep their values. All steps run in one stage, without a shuffle.
-    """
-    if steps < 1:
-        raise ValueError("A forecast needs at least one step.")
-    rows = models.with_offsets(ledger_features(ledger.where(none_null(CURRENT_COLUMNS))))
-    rows = rows.drop(*schemas.LEDGER.names[1:-1]).withColumn("_issued_at", utc_instant("timestamp"))
-    predictions = {target: models.prediction(target) for target in TARGETS}
-    forecast = F.struct(*(F.col(target).alias(name) for target, name in zip(TARGETS, PREDICTED_COLUMNS)))
-    for step in range(steps):
-        calendar = calendar_features(utc_clock("_issued_at") + F.lit(step * HORIZON))
-        rows = rows.withColumns(calendar).withColumns(predictions).withColumn(f"_step_{step}", forecast)
-
-    stacked = F.posexplode(F.array(*(f"_step_{step}" for step in range(steps)))).alias("_index", "_forecast")
-    step = F.col("_index") + 1
-    valid_at = F.col("_issued_at") + F.lit(HORIZON) * step
-    return rows.select("id", "_issued_at", stacked).select(
-        "id", step.alias("step"), valid_at.alias("valid_at"), "_forecast.*"
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.jobs import serving as jobs
 from hourcast.jobs.training import train_mixed
-from hourcast.models import scoring, store
+from hourcast.models import rollout, scoring, store
 from hourcast.operators import features, labels
 from hourcast.scratch import scratch_folder
 from hourcast.sources import live
@@ -24,7 +24,7 @@ def parse_live_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live payloads that cannot be scored, each with the reason."""
-    return live.rejects(live.read_payloads(spark, table_path(data_dir, "live_payloads")))
+    return live.rejects(live.read_payloads(spark, table_path(data_dir, "live_payloads"))).distinct()
 
 
 def build_serving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def forecast_six_hours_ahead(
 ) -> DataFrame:
     """Forecasts for the hours after each ledger row, each step's predictions feeding the next."""
     models = store.load(spark, table_path(data_dir, "model_weights"), version)
-    return scoring.roll_forward(load(spark, data_dir, "prediction_log"), models.linear, steps)
+    return rollout.roll_forward(load(spark, data_dir, "prediction_log"), models.linear, steps)
 
 
 def predict_and_log(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> DataFrame:

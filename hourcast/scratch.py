@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourcast.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -38,9 +45,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
+    if (made := _made_in_block.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that `materialize` wrote inside it, and nothing else.
+
+    A stream would otherwise leave some behind for every batch. Frames that read them must not outlive the block.
+    """
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            Location(spark, path).remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but every partition keeps its rows and their order."""
     shared_folder(rows.sparkSession)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,4 +45,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """Run independent actions concurrently, so that the tail of one doesn't leave the cluster idle."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in actions]]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
+    return [future.result() for future in futures]

@@ -81,9 +81,9 @@ def _mapped_lines(spark: SparkSession, files: Mapping[str, str | Sequence[str]])
 def _read_lines(spark: SparkSession, paths: list[str], listing: DataFrame, listed_as: Column) -> DataFrame:
     """Read files in blocks, so that a very large one is shared between tasks.
 
-    A block doesn't know its file's header or its own first line number. A first pass sums up each block in
-    one row, from which both follow; the second joins them to the lines. `listed_as` turns the column `path`
-    into the listing's `file`.
+    A block doesn't know its file's header or its own first line number. Both follow from a summary of one
+    row per block, which is then joined to the lines. Opening small files is the costly part, so that happens
+    once. `listed_as` turns the column `path` into the listing's `file`.
     """
     # By default Spark lists each folder in a task of its own.
     with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
@@ -93,7 +93,7 @@ def _read_lines(spark: SparkSession, paths: list[str], listing: DataFrame, liste
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         without_carriage_return("value").alias("line"),
-    )
+    ).transform(materialize)
     so_far = Window.partitionBy("uri").orderBy("block")
     lines_before = F.sum("n_lines").over(so_far) - F.col("n_lines")
     blocks = (

@@ -47,3 +47,6 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

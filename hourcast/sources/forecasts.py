@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hourcast import schemas
-from hourcast.functions import json_bodies
+from hourcast.functions.json_bodies import read_object
 from hourcast.functions.times import parse_date, parse_minute
-from hourcast.functions.values import none_null
+from hourcast.functions.values import none_null, once
 
 _RESPONSE = {"response_id": schemas.LONG, "place_id": schemas.LONG, "fetched_at": schemas.INSTANT}
 REJECTS = schemas.struct(**_RESPONSE, reason=schemas.TEXT, payload=schemas.TEXT)
@@ -38,11 +39,12 @@ def parse_responses(payloads: DataFrame, kind: ForecastKind) -> DataFrame:
     A response is accepted or rejected as a whole. Padding or cutting a list would put values on wrong times.
     """
     lists = ["time", *kind.variables]
-    shape = ", ".join(["time: array<string>", *(f"{name}: array<double>" for name in kind.variables)])
+    shape = schemas.struct(time=ArrayType(schemas.TEXT), **schemas.each(kind.variables, ArrayType(schemas.DOUBLE)))
+    body = read_object("payload", schemas.struct(**{kind.name: shape}))
     same_length = F.expr(" AND ".join(f"size({name}) = size(time)" for name in kind.variables))
     reason = (
         F.when(F.isnull("payload"), "no_body")
-        .when(~F.col("is_object"), "not_json")
+        .when(F.isnull("body"), "not_json")
         .when(~none_null(lists), "missing_list")
         .when(~same_length, "unequal_lists")
         .when(F.exists("time", F.isnull), "bad_time")
@@ -50,14 +52,9 @@ def parse_responses(payloads: DataFrame, kind: ForecastKind) -> DataFrame:
     return (
         payloads.where(F.col("kind") == kind.name)
         .dropDuplicates(["response_id"])
-        .select(*_RESPONSE, "payload", json_bodies.parse_body("payload").alias("body"))
-        .select(
-            *_RESPONSE,
-            "payload",
-            json_bodies.is_object("body").alias("is_object"),
-            F.inline(F.array(json_bodies.member("body", kind.name, f"struct<{shape}>"))),
-        )
-        .withColumn("time", F.transform("time", kind.parse_time))
+        .select(*_RESPONSE, "payload", body.alias("body"))
+        .select("*", f"body.{kind.name}.*")
+        .withColumn("time", once(F.transform("time", kind.parse_time)))
         .withColumn("reason", reason)
         .select(*_RESPONSE, *lists, "reason", F.when(F.isnotnull("reason"), F.col("payload")).alias("payload"))
     )

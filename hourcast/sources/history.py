@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import schemas
-from hourcast.sources import formats
-from hourcast.sources.city_csv import BAD_LINES
+from hourcast.scratch import materialize
+from hourcast.session import run_together
+from hourcast.sources import city_csv, city_files, formats
 from hourcast.sources.stored_table import StoredTable
 
 # A history row, the line it came from, and what that line did to the table. Initial rows have neither.
@@ -30,7 +31,20 @@ def history_table(spark: SparkSession, folder: str, key: Sequence[str] = HOUR_KE
 
 
 def bad_lines_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/bad_lines", BAD_LINES, LINE_KEY)
+    return StoredTable(spark, f"{folder}/bad_lines", city_csv.BAD_LINES, LINE_KEY)
+
+
+def merge_files(deliveries: DataFrame, folder: str) -> None:
+    """Upsert the good lines of delivered files into the history in `folder`, and quarantine the bad ones."""
+    spark = deliveries.sparkSession
+    parsed = materialize(city_csv.parse_lines(city_files.delivery_lines(formats.use_all_cores(deliveries))))
+    run_together(
+        spark,
+        [
+            lambda: history_table(spark, folder).upsert(city_csv.good_lines(parsed), city_csv.REVISION_ORDER, "action"),
+            lambda: bad_lines_table(spark, folder).insert_new(city_csv.bad_lines(parsed)),
+        ],
+    )
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from hourcast.operators.grouping import keep_greatest
 from hourcast.operators.ordering import number_rows
 from hourcast.schemas import ACTUAL_COLUMNS, LEDGER
 from hourcast.scratch import materialize
+from hourcast.session import run_together
 from hourcast.sources import formats
 from hourcast.sources.files import Location
 from hourcast.sources.stored_table import StoredTable
@@ -24,6 +25,9 @@ STORED_LEDGER = schemas.struct(
     recorded_at=schemas.INSTANT,
 )
 
+# The most ids that one run may use up, gaps included.
+_WIDEST_ID_SPAN = 2**42
+
 _UPDATE_ORDER = ("recorded_at", "update_id")
 _OUTCOME = (*ACTUAL_COLUMNS, "actual_payload_id", *_UPDATE_ORDER)
 
@@ -47,13 +51,24 @@ class Ledger:
     def log(self, predictions: DataFrame) -> DataFrame:
         """Append the predictions whose payload isn't logged yet, and return the added rows.
 
-        New ids go on from the greatest so far, in order of issue.
+        New ids lie above all earlier ones, in the order of the payload ids. Those normally are serial numbers
+        and only need shifting; if they are spread too widely for that, they are ranked by a sort.
         """
-        rows = materialize(predictions.withColumn("timestamp", iso_seconds(utc_clock("issued_at"))))
-        logged = self.table.read(self.table.days_of(rows)).select("payload_id")
-        numbered, _ = number_rows(rows.join(logged, "payload_id", "left_anti"), ["issued_at", "payload_id"])
-        last_id = self.read().agg(F.max("id")).first()[0] or 0
-        return self.table.append(numbered.withColumn("id", F.col("position") + last_id).to(STORED_LEDGER))
+        rows = predictions.withColumn("timestamp", iso_seconds(utc_clock("issued_at")))
+        logged, (low, high), (last_id,) = run_together(
+            self.spark,
+            [
+                lambda: self.table.matching(rows, ["payload_id"]),
+                rows.agg(F.min("payload_id"), F.max("payload_id")).fillna(0).first,
+                self.read().agg(F.max("id")).fillna(0).first,
+            ],
+        )
+        rows = rows.join(logged, "payload_id", "left_anti")
+        if high - low < _WIDEST_ID_SPAN:
+            rows = rows.withColumn("position", F.col("payload_id") - low + 1)
+        else:
+            rows, _ = number_rows(rows, ["payload_id"])
+        return self.table.append(rows.withColumn("id", F.col("position") + last_id).to(STORED_LEDGER))
 
     def apply_updates(self, updates: DataFrame) -> None:
         """Merge fetched actuals by id. The latest update wins, also over one that was merged earlier.

@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hourcast import schemas
-from hourcast.functions import json_bodies
+from hourcast.functions.json_bodies import read_object
 from hourcast.functions.times import utc_date
 from hourcast.functions.values import none_null
 from hourcast.functions.weather import condition_code, dew_point
 from hourcast.sources import formats
 from hourcast.sources.stored_table import StoredTable
 
-# Where the provider's answer holds each measure. The optional ones are left out on calm or dry hours.
-REQUIRED_PATHS = {"temp": "main.temp", "rhum": "main.humidity", "pres": "main.pressure"}
-OPTIONAL_PATHS = {"wspd": "wind.speed", "wpgt": "wind.gust", "wdir": "wind.deg", "prcp": "rain.1h"}
-CONDITION_PATH = "weather[0].id"
+# The members of the provider's answer that are read.
+BODY = schemas.struct(
+    main=schemas.struct(**schemas.each(["temp", "humidity", "pressure"])),
+    wind=schemas.struct(**schemas.each(["speed", "gust", "deg"])),
+    rain=schemas.struct(**schemas.each(["1h"])),
+    weather=ArrayType(schemas.struct(id=schemas.DOUBLE)),
+)
+
+# Which member holds each measure. The provider leaves the optional ones out in calm or dry hours.
+REQUIRED_MEMBERS = {"temp": "main.temp", "rhum": "main.humidity", "pres": "main.pressure"}
+OPTIONAL_MEMBERS = {"wspd": "wind.speed", "wpgt": "wind.gust", "wdir": "wind.deg", "prcp": "rain.`1h`"}
 
 _FETCH = {"payload_id": schemas.LONG, "city": schemas.TEXT, "fetched_at": schemas.INSTANT}
 READINGS = schemas.struct(**_FETCH, **schemas.each(schemas.MEASURES))
@@ -24,49 +32,42 @@ REJECTS = schemas.struct(**_FETCH, reason=schemas.TEXT, payload=schemas.TEXT)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add the measures and, where they can't be had, a `reason`. Works on batches and streams.
+    """Add the measures and, where they can't be had, the first `reason` that applies. Works on streams too.
 
-    Only rejected rows keep their text, so what gets shuffled or stored afterwards is narrow.
+    Only rejected rows keep their text, so what gets shuffled or stored afterwards is narrow. Redeliveries
+    stay; being exact copies, they go with `distinct`.
     """
-    paths = {**REQUIRED_PATHS, **OPTIONAL_PATHS, "_weather_id": CONDITION_PATH}
     reason = (
         F.when(F.isnull("payload"), "no_body")
-        .when(~F.col("_is_object"), "not_json")
-        .when(~none_null(REQUIRED_PATHS), "no_measures")
+        .when(F.isnull("_body"), "not_json")
+        .when(~none_null(REQUIRED_MEMBERS), "no_measures")
         .when(F.isnull("_weather_id"), "no_condition")
     )
-    members = F.struct(
-        json_bodies.is_object("_body").alias("_is_object"),
-        *(json_bodies.number("_body", path).alias(name) for name, path in paths.items()),
-    )
     return (
-        payloads.select("*", json_bodies.parse_body("payload").alias("_body"))
-        .select(*payloads.columns, F.inline(F.array(members)))
+        payloads.select("*", read_object("payload", BODY).alias("_body"))
+        .selectExpr(
+            "*",
+            *(f"_body.{member} AS {name}" for name, member in REQUIRED_MEMBERS.items()),
+            *(f"nvl(_body.{member}, 0) AS {name}" for name, member in OPTIONAL_MEMBERS.items()),
+            "get(_body.weather, 0).id AS _weather_id",
+        )
         .withColumns({"reason": reason, "dwpt": dew_point("temp", "rhum"), "coco": condition_code("_weather_id")})
         .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-        .fillna(0.0, list(OPTIONAL_PATHS))
-        .drop("_is_object", "_weather_id")
+        .drop("_body", "_weather_id")
     )
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed payloads of a Parquet table."""
-    return parse_payloads(formats.use_all_cores(formats.read(spark, path, schemas.LIVE_PAYLOADS)))
-
-
-def all_readings(parsed: DataFrame) -> DataFrame:
-    """The valid readings with their redeliveries, for consumers to which copies make no difference."""
-    return parsed.where("reason IS NULL").select(*READINGS.names)
+    """The parsed payloads of a Parquet table, redeliveries included."""
+    return parse_payloads(formats.use_all_cores(formats.read(spark, path, schemas.LIVE_PAYLOADS).drop("landed_at")))
 
 
 def readings(parsed: DataFrame) -> DataFrame:
-    """One reading per valid payload. A redelivery is an exact copy of its original."""
-    return all_readings(parsed).distinct()
+    return parsed.where("reason IS NULL").select(*READINGS.names)
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """One row per invalid payload, with the first reason that applies and the text as it came."""
-    return parsed.where("reason IS NOT NULL").select(*REJECTS.names).distinct()
+    return parsed.where("reason IS NOT NULL").select(*REJECTS.names)
 
 
 def rejects_table(spark: SparkSession, folder: str) -> StoredTable:

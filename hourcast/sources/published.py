@@ -1,16 +1,18 @@
 """Job outputs that a rerun replaces as a whole.
 
 Each run writes a new release under the output folder, and readers take the newest finished one. Tables that
-belong together, such as records and their filter lists, thus change together or not at all.
+belong together, such as records and their filter lists, thus change together or not at all. Within a
+release, each table lies in the folder `table=<name>`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast.session import run_together
 from hourcast.sources import formats
@@ -33,7 +35,7 @@ def current_release(spark: SparkSession, output: str) -> str | None:
 def locate(spark: SparkSession, path: str, table: str) -> str:
     """Where a table lies, given either its own path or the output folder of the job that publishes it."""
     release = current_release(spark, path)
-    return f"{release}/{table}" if release else path
+    return f"{release}/table={table}" if release else path
 
 
 def publish(
@@ -43,7 +45,19 @@ def publish(
     spark = next(iter(tables.values())).sparkSession
     with new_release(spark, output) as folder:
         writes = [
-            partial(formats.write, rows, f"{folder}/{name}", (file_formats or {}).get(name, "parquet"))
+            partial(formats.write, rows, f"{folder}/table={name}", (file_formats or {}).get(name, "parquet"))
             for name, rows in tables.items()
         ]
         return dict(zip(tables, run_together(spark, writes)))
+
+
+def publish_judged(output: str, rows: DataFrame, name: str, kept: Sequence[str], rejected: Sequence[str]) -> DataFrame:
+    """Publish rows with a `reason` as the table `rejects` and the others under `name`, in a single pass.
+
+    `kept` and `rejected` are the columns that each table needs. Returns the accepted rows as read back.
+    """
+    table = F.when(F.isnull("reason"), name).otherwise("rejects").alias("table")
+    with new_release(rows.sparkSession, output) as folder:
+        rows.select(*dict.fromkeys([*kept, *rejected]), table).write.partitionBy("table").parquet(folder)
+    schema = rows.select(*kept, table).schema
+    return formats.read(rows.sparkSession, folder, schema).where(F.col("table") == name).select(*kept)

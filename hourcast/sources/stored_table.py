@@ -53,6 +53,13 @@ class StoredTable:
         """The days on which rows fall, for `read`. The calendar bounds their number."""
         return None if self.day is None else [day for (day,) in rows.select(self.day).distinct().collect()]
 
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of `rows` in its day and the `on` columns.
+
+        For a small batch this is a scan of a few days without a shuffle, and later joins see only its result.
+        """
+        return self.read(self.days_of(rows)).join(rows.select(*on), list(on), "left_semi")
+
     def create(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless it exists already. These may repeat a key."""
         if not self.exists():
@@ -66,27 +73,26 @@ class StoredTable:
         """Add the rows whose key the table lacks, and return those as stored."""
         if self.exists():
             rows = materialize(rows)
-            known = self.read(self.days_of(rows)).select(*self.key)
-            rows = rows.join(known, list(self.key), "left_anti")
+            rows = rows.join(self.matching(rows, self.key), list(self.key), "left_anti")
         return self.append(rows)
 
     def put(self, rows: DataFrame) -> DataFrame:
         """Let each row replace all stored rows of its key, and return them as stored. One row per key."""
         return self._commit(rows, _CHANGED_KEYS if self.exists() else _NEW_KEYS)
 
-    def upsert(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    def upsert(self, rows: DataFrame, precedence: Sequence[str], action: str = "_action") -> DataFrame:
         """Keep for each key the row, stored or new, that is greatest in the `precedence` columns.
 
-        The outcome doesn't depend on how rows are ordered or batched. Returns the rows that won.
+        Which row that is doesn't depend on how rows are ordered or batched. Returns the new rows that won.
+        `action` may name a column of the table, to record whether they `inserted` or `updated` their key.
         """
-        winners = keep_greatest(rows.select(*self.schema.names), self.key, precedence)
-        if self.exists():
-            winners = materialize(winners)
-            stored = self.read(self.days_of(winners))
-            ranks = stored.groupBy(*self.key).agg(F.max(F.struct(*precedence)).alias("_stored"))
-            beats_stored = F.isnull("_stored") | (F.struct(*precedence) > F.col("_stored"))
-            winners = winners.join(ranks, list(self.key), "left").where(beats_stored)
-        return self.put(winners)
+        winners = keep_greatest(rows, self.key, precedence)
+        if not self.exists():
+            return self.append(winners.withColumn(action, F.lit("inserted")))
+        winners, rank = materialize(winners), F.struct(*precedence)
+        stored = self.matching(winners, self.key).groupBy(*self.key).agg(F.max(rank).alias("_stored"))
+        changes = winners.join(stored, list(self.key), "left").where(F.isnull("_stored") | (rank > F.col("_stored")))
+        return self.put(changes.withColumn(action, F.when(F.isnull("_stored"), "inserted").otherwise("updated")))
 
     def compact(self, first: int = 0) -> None:
         """Rewrite the commits from number `first` on as one. After a full compaction a read is a plain scan."""

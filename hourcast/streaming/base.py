@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hourcast.scratch import discarding_intermediates
 from hourcast.sources.files import Location
 
 # A backlog is worked off in batches of at most this many files.
@@ -58,7 +59,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/_checkpoints/{name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
             .start()
         )
 
@@ -66,3 +67,7 @@ class StreamJob(ABC):
         """Process everything that has arrived and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
+
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates(self.spark):
+            self.process(batch, batch_id)

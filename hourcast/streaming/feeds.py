@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourcast import schemas
 from hourcast.functions.times import due_time, hour_start, utc_date
@@ -12,9 +13,9 @@ from hourcast.operators.grouping import keep_greatest
 from hourcast.schemas import TARGETS
 from hourcast.scratch import materialize
 from hourcast.session import run_together
-from hourcast.sources import city_csv, city_files, forecasts, live
+from hourcast.sources import forecasts, live
 from hourcast.sources.formats import use_all_cores
-from hourcast.sources.history import bad_lines_table, history_table
+from hourcast.sources.history import bad_lines_table, history_table, merge_files
 from hourcast.sources.stored_table import StoredTable
 from hourcast.streaming.base import StreamJob
 from hourcast.streaming.hours import CityHours
@@ -35,15 +36,7 @@ class IngestCityFiles(StreamJob):
         return self.files(self.deliveries, schemas.DELIVERIES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(city_csv.parse_lines(city_files.delivery_lines(use_all_cores(batch))))
-        revisions = city_csv.good_lines(parsed).to(self.history.schema)
-        run_together(
-            self.spark,
-            [
-                lambda: self.history.upsert(revisions, city_csv.REVISION_ORDER),
-                lambda: self.bad_lines.insert_new(city_csv.bad_lines(parsed)),
-            ],
-        )
+        merge_files(batch, self.output)
 
     def result(self) -> DataFrame:
         return self.history.read().select(*schemas.HISTORY.names, "file_id")
@@ -64,7 +57,7 @@ class CurrentConditions(StreamJob):
         self.conditions = StoredTable(spark, f"{output}/conditions", schema, ["city"])
 
     def source(self) -> DataFrame:
-        readings = live.all_readings(live.parse_payloads(self.files(self.payloads, schemas.LIVE_PAYLOADS)))
+        readings = live.readings(live.parse_payloads(self.files(self.payloads, schemas.LIVE_PAYLOADS)))
         return keep_greatest(readings, ["city"], _FETCH_ORDER).withColumn("condition", condition_label("coco"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,17 +79,18 @@ class HourlyReadings(StreamJob):
             n_readings=schemas.LONG,
             **schemas.each(("temp_min", "temp_max", *TARGETS)),
         )
-        self.readings = StoredTable(spark, f"{output}/readings", live.READINGS, ["payload_id"], utc_date("fetched_at"))
+        kept = StructType([live.READINGS[name] for name in ("city", *_FETCH_ORDER, *TARGETS)])
+        self.readings = StoredTable(spark, f"{output}/readings", kept, ["payload_id"], utc_date("fetched_at"))
         self.hours = StoredTable(spark, f"{output}/hours", schema, ["city", "hour_start"], utc_date("hour_start"))
 
     def source(self) -> DataFrame:
         return self.files(self.payloads, schemas.LIVE_PAYLOADS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(live.readings(live.parse_payloads(use_all_cores(batch))))
+        arrived = materialize(live.readings(live.parse_payloads(use_all_cores(batch))).to(self.readings.schema).distinct())
         self.readings.insert_new(arrived)
         revised = (
-            CityHours.of(arrived, "fetched_at")
+            CityHours(arrived, "fetched_at")
             .rows_of(self.readings, "fetched_at")
             .groupBy("city", hour_start("fetched_at").alias("hour_start"))
             .agg(

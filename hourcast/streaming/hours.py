@@ -3,36 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.times import hour_start, utc_date
+from hourcast.functions.times import add_hours, hour_start, utc_date
 from hourcast.operators.joins import Lookup
 from hourcast.sources.stored_table import StoredTable
 
-_HOUR = "_hour"
 
-
-@dataclass(frozen=True)
 class CityHours:
-    """A set of cities' UTC hours. Recomputing only these keeps a batch's cost apart from the table's size."""
-
-    cells: Lookup
-
-    @classmethod
-    def of(cls, rows: DataFrame, instant: str, shifts: Sequence[int] = (0,)) -> CityHours:
-        """The hours that lie `shifts` hours from those in which the rows fall."""
-        start = F.unix_seconds(hour_start(instant))
-        hours = F.explode(F.array(*(F.timestamp_seconds(start + 3600 * shift) for shift in shifts)))
-        return cls(Lookup(rows.select("city", hours.alias(_HOUR)).distinct(), ["city", _HOUR]))
-
-    def shifted(self, shifts: Sequence[int]) -> CityHours:
-        return CityHours.of(self.cells.table, _HOUR, shifts)
+    """The UTC hours, per city, around some rows. Recomputing only these keeps a batch's cost small.
+
+    Counted in hours from each row's own, those at the `revised` offsets need new results, and those at the
+    `context` offsets are needed only as input for them.
+    """
+
+    def __init__(self, rows: DataFrame, instant: str, revised: Sequence[int] = (0,), context: Sequence[int] = ()):
+        offsets = F.explode(F.lit([*revised, *context])).alias("offset")
+        cells = (
+            rows.select("city", hour_start(instant).alias("start"), offsets)
+            .groupBy("city", add_hours("start", F.col("offset")).alias("_hour"))
+            .agg(F.bool_or(F.col("offset").isin(*revised)).alias("revised"))
+        )
+        self._cells = Lookup(cells, ["city", "_hour"])
+        self._days = [day for (day,) in self._cells.table.select(utc_date("_hour")).distinct().collect()]
 
     def rows_of(self, table: StoredTable, instant: str) -> DataFrame:
-        """The rows in these hours of a table that is filed by the UTC date of the column `instant`."""
-        days = [day for (day,) in self.cells.table.select(utc_date(_HOUR)).distinct().collect()]
-        rows = table.read(days).withColumn(_HOUR, hour_start(instant))
-        return self.cells.attach(rows, spread_by=table.key, how="inner").drop(_HOUR)
+        """The rows in these hours, with the flag `revised`, of a table filed by the UTC date of `instant`."""
+        rows = table.read(self._days).withColumn("_hour", hour_start(instant))
+        return self._cells.attach(rows, spread_by=table.key, how="inner").drop("_hour")

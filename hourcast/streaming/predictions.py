@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.functions import metrics
-from hourcast.functions.times import due_time, hour_start, utc_date
+from hourcast.functions.times import hour_start, utc_date
 from hourcast.models import scoring, store
 from hourcast.operators import actuals
 from hourcast.operators.grouping import aggregate_each
@@ -40,7 +40,7 @@ class PredictAndLog(StreamJob):
 
     def log_predictions(self, batch: DataFrame) -> DataFrame:
         """Log a batch's predictions and rejects, and return its valid readings."""
-        parsed = materialize(live.parse_payloads(use_all_cores(batch)))
+        parsed = materialize(live.parse_payloads(use_all_cores(batch.drop("landed_at"))).distinct())
         run_together(
             self.spark,
             [
@@ -48,7 +48,7 @@ class PredictAndLog(StreamJob):
                 lambda: self.rejects.insert_new(live.rejects(parsed)),
             ],
         )
-        return live.all_readings(parsed)
+        return live.readings(parsed)
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -72,15 +72,11 @@ class DailyAccuracy(PredictAndLog):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A reading is a prediction of its own hour, and may be the actual for that hour and the one before.
-        issue_hours = CityHours.of(self.log_predictions(batch), "fetched_at", shifts=(-1, 0))
-        predictions = issue_hours.rows_of(self.log, "issued_at").selectExpr(
-            "payload_id AS id", "city", "issued_at", "due_at", *PREDICTED_COLUMNS
-        )
-        observations = (
-            issue_hours.shifted((0, 1))
-            .rows_of(self.log, "issued_at")
-            .selectExpr("city", "payload_id", "issued_at AS observed_at", *(f"current_{m} AS actual_{m}" for m in METRICS))
-        )
+        hours = CityHours(self.log_predictions(batch), "fetched_at", revised=(-1, 0), context=(1,))
+        logged = hours.rows_of(self.log, "issued_at").withColumnsRenamed({f"current_{m}": f"actual_{m}" for m in METRICS})
+        logged = materialize(logged.drop(*schemas.CURRENT_COLUMNS))
+        predictions = logged.where("revised").drop(*ACTUAL_COLUMNS).withColumnRenamed("payload_id", "id")
+        observations = logged.selectExpr("city", "payload_id", "issued_at AS observed_at", *ACTUAL_COLUMNS)
         revised = self.hours.put(
             actuals.match(predictions, observations)
             .groupBy("city", hour_start("issued_at").alias("issue_hour"))
@@ -128,24 +124,18 @@ class RecordActuals(StreamJob):
         return pending.unionByName(self.files(self.payloads, schemas.LIVE_PAYLOADS), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(live.parse_payloads(use_all_cores(batch)))
+        parsed = materialize(live.parse_payloads(use_all_cores(batch.drop("landed_at"))).distinct())
         predictions = parsed.where("id IS NOT NULL").select(*self.waiting.schema.names)
-        observations = actuals.as_observations(live.all_readings(parsed))
+        observations = actuals.as_observations(live.readings(parsed))
         run_together(
-            self.spark,
-            [
-                lambda: self.waiting.insert_new(predictions.distinct()),
-                lambda: self.observed.insert_new(observations.distinct()),
-            ],
+            self.spark, [lambda: self.waiting.insert_new(predictions), lambda: self.observed.insert_new(observations)]
         )
 
         # A reading can settle predictions that fall due in its own hour or the next.
-        reach = observations.select("city", F.explode(F.array("observed_at", due_time("observed_at"))).alias("due_at"))
-        due_hours = CityHours.of(predictions.drop("id").unionByName(reach), "due_at")
-        matches = actuals.match(
-            due_hours.rows_of(self.waiting, "due_at"),
-            due_hours.shifted((-1, 0)).rows_of(self.observed, "observed_at"),
-        )
+        times = predictions.select("city", "due_at").union(observations.select("city", "observed_at"))
+        hours = CityHours(times, "due_at", revised=(0, 1), context=(-1,))
+        due = hours.rows_of(self.waiting, "due_at").where("revised")
+        matches = actuals.match(due, hours.rows_of(self.observed, "observed_at").drop("revised"))
         self.actuals.upsert(matches.where("payload_id IS NOT NULL"), ["observed_at", "payload_id"])
 
     def result(self) -> DataFrame:

@@ -31,7 +31,7 @@ def _shuffles(text: str) -> int:
 
 @pytest.mark.parametrize(
     "query",
-    [serving.score_history, serving.forecast_six_hours_ahead, serving.build_serving_rows, history.city_file_rejects],
+    [serving.score_history, ledger.actual_vs_predicted, serving.build_serving_rows, history.city_file_rejects],
 )
 def test_row_wise_work_needs_neither_a_shuffle_nor_python(spark, tiny_dir, plan, query):
     text = plan(query(spark, tiny_dir))
@@ -40,9 +40,9 @@ def test_row_wise_work_needs_neither_a_shuffle_nor_python(spark, tiny_dir, plan,
 
 def test_each_body_is_parsed_once(spark, tiny_dir, plan):
     readings = live.readings(live.read_payloads(spark, table_path(tiny_dir, "live_payloads")))
-    assert plan(readings).count("parseJson") == 1
+    assert plan(readings).count("from_json") == 1
     summary = plan(forecasts.daily_summary_from_hourly(spark, tiny_dir))
-    assert (summary.count("parseJson"), _shuffles(summary)) == (1, 1)
+    assert (summary.count("from_json"), _shuffles(summary)) == (1, 1)
     assert "EqualTo(kind,hourly)" in summary
 
 
