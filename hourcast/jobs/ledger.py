@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import schemas
+from hourcast.functions.times import utc_date
 from hourcast.functions.values import all_null
 from hourcast.operators import actuals, dashboard
 from hourcast.schemas import ACTUAL_COLUMNS
 from hourcast.scratch import materialize
 from hourcast.session import run_together
 from hourcast.sources import formats, live
-from hourcast.sources.ledger import STORED_LEDGER, Ledger, read_ledger
+from hourcast.sources.ledger import Ledger, read_ledger
 from hourcast.sources.published import publish
 
 
@@ -22,24 +25,21 @@ def backfill_actuals(spark: SparkSession, payloads: str, ledger: str, earlier_lo
     Returns every ledger row with its `status`: `filled` from the reading `payload_id`, still `pending`, or
     `kept` with the actuals that it had.
     """
-    readings = actuals.as_observations(live.readings(live.read_payloads(spark, payloads)))
+    # Redeliveries need no shuffle of their own here, as matching keeps one reading per instant anyway.
+    parsed = live.parse_payloads(formats.use_all_cores(formats.read(spark, payloads, schemas.LIVE_PAYLOADS)))
     book, observations = run_together(
-        spark, [lambda: Ledger(spark, ledger).start_from(earlier_log), lambda: materialize(readings)]
-    )
-    waiting = actuals.pending(book.read()).drop(*ACTUAL_COLUMNS).withColumnRenamed("payload_id", "_input")
-    filled = actuals.match(waiting, observations).where("payload_id IS NOT NULL")
-    sources = {"actual_payload_id": F.col("payload_id"), "payload_id": F.col("_input")}
-    book.table.put(filled.withColumns(sources).to(STORED_LEDGER))
-
-    status = F.when(F.isnotnull("actual_payload_id"), "filled").when(all_null(ACTUAL_COLUMNS), "pending")
-    return book.read().select(
-        "id",
-        "city",
-        "timestamp",
-        status.otherwise("kept").alias("status"),
-        F.col("actual_payload_id").alias("payload_id"),
-        *ACTUAL_COLUMNS,
+        spark,
+        [
+            lambda: Ledger(spark, ledger).start_from(earlier_log),
+            lambda: materialize(actuals.as_observations(live.readings(parsed))),
+        ],
     )
+    observed_days = [day for (day,) in observations.select(utc_date("observed_at")).distinct().collect()]
+    issue_days = {day - timedelta(days=back) for day in observed_days for back in (0, 1)}
+    book.fill_actuals(book.table.read(issue_days), observations)
+
+    status = F.when(F.isnotnull("payload_id"), "filled").when(all_null(ACTUAL_COLUMNS), "pending").otherwise("kept")
+    return book.read().select("id", "city", "timestamp", status.alias("status"), "payload_id", *ACTUAL_COLUMNS)
 
 
 def apply_actual_updates(spark: SparkSession, updates: str, ledger: str, earlier_log: str | None = None) -> DataFrame:

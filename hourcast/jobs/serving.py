@@ -15,7 +15,7 @@ from hourcast.session import run_together
 from hourcast.sources import formats, live
 from hourcast.sources.history import read_history
 from hourcast.sources.ledger import Ledger
-from hourcast.sources.published import publish, publish_judged
+from hourcast.sources.published import publish, publish_with_rejects
 
 
 def import_models(spark: SparkSession, weights: str, model_dir: str) -> DataFrame:
@@ -32,16 +32,16 @@ def score_history(spark: SparkSession, history: str, models: str, output: str, v
 
 def parse_live_payloads(spark: SparkSession, payloads: str, output: str) -> DataFrame:
     """Publish one reading per valid live payload, and the invalid payloads with their reasons."""
-    parsed = live.read_payloads(spark, payloads).distinct()
-    return publish_judged(output, parsed, "readings", live.READINGS.names, live.REJECTS.names)
+    parsed = live.read_payloads(spark, payloads)
+    return publish_with_rejects(output, parsed, "readings", live.READINGS.names, live.REJECTS.names)
 
 
 def predict_live(spark: SparkSession, payloads: str, models: str, output: str, version: str = LATEST) -> DataFrame:
     """Publish a prediction for every valid live payload, and the invalid payloads with their reasons."""
     model_set = store.load(spark, models, version)
-    scored = scoring.score_readings(live.read_payloads(spark, payloads).distinct(), model_set)
+    scored = scoring.score_readings(live.read_payloads(spark, payloads), model_set)
     answer = ["payload_id", "city", "fetched_at", *schemas.DISPLAY_NAMES.values(), "condition"]
-    return publish_judged(output, scored, "predictions", answer, live.REJECTS.names)
+    return publish_with_rejects(output, scored, "predictions", answer, live.REJECTS.names)
 
 
 def retrain_and_serve(
@@ -65,7 +65,7 @@ def predict_and_log(
     A ledger that doesn't exist yet starts from `earlier_log`. Invalid payloads go to its quarantine.
     """
     model_set = store.load(spark, models, version)
-    parse = partial(materialize, live.read_payloads(spark, payloads).distinct())
+    parse = partial(materialize, live.read_payloads(spark, payloads))
     book, parsed = run_together(spark, [partial(Ledger(spark, ledger).start_from, earlier_log), parse])
     added, _ = run_together(
         spark,
@@ -74,4 +74,4 @@ def predict_and_log(
             lambda: live.rejects_table(spark, ledger).insert_new(live.rejects(parsed)),
         ],
     )
-    return added.select("payload_id", *schemas.LEDGER.names)
+    return added.selectExpr("predicted_from AS payload_id", *schemas.LEDGER.names)

@@ -72,7 +72,7 @@ def _smallest_slopes(scatter: np.ndarray, total: np.ndarray, offsets: np.ndarray
     used = np.flatnonzero(np.diag(total)[:width] > 0)
     square = np.ix_(used, used)
 
-    # Rank is judged on standardised features, so that it doesn't depend on their units.
+    # Rank is decided on standardised features, so that it doesn't depend on their units.
     scale = np.sqrt(np.diag(total)[used])
     variances, axes = np.linalg.eigh(scatter[square] / np.outer(scale, scale))
     axes, determined = axes / scale[:, None], variances > _RANK_TOLERANCE

@@ -9,7 +9,6 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +22,13 @@ from hourcast.operators.joins import Lookup
 from hourcast.schemas import CORE_FEATURES, FEATURES, TARGETS
 from hourcast.scratch import materialize
 from hourcast.session import run_together
+from hourcast.sources.formats import small_table
 
 INTERCEPT = "intercept"
 CITY = "city"
 
+_TERMS = schemas.WEIGHTS[1:]
+
 # The solver travels with its tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(least_squares)
 
@@ -57,7 +59,7 @@ class LinearModels:
         return self.with_offsets(rows).withColumns(predictions).drop(*(f"_offset_{t}" for t in self.weights))
 
     def with_offsets(self, rows: DataFrame) -> DataFrame:
-        return self.offsets.attach(rows, spread_by=self.features) if self.offsets else rows
+        return self.offsets.attach(rows) if self.offsets else rows
 
     def offset(self, target: str) -> Column:
         """A target's city offset, for rows that went through `with_offsets`."""
@@ -70,16 +72,16 @@ class LinearModels:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The weights as rows (target, term, city, weight)."""
         shared = [
-            {"target": target, "term": term, "weight": float(weight)}
+            (target, term, None, weight)
             for target, weights in self.weights.items()
             for term, weight in zip([INTERCEPT, *self.features], weights)
         ]
-        table = spark.createDataFrame(pa.Table.from_pylist(shared)).withColumn(CITY, F.lit(None).cast("string"))
+        table = small_table(spark, shared, _TERMS)
         if self.offsets:
             terms = row_for_each("target", self.weights, lambda t: {"weight": F.col(f"_offset_{t}")})
             offsets = self.offsets.table.select(CITY, F.lit(CITY).alias("term"), terms)
             table = table.unionByName(offsets.where("weight IS NOT NULL"))
-        return table.select("target", "term", CITY, "weight")
+        return table
 
     @classmethod
     def from_table(
@@ -190,7 +192,7 @@ class GroupModels:
             f"{_weighted_sum(self.features, weight_columns(self.features, [target]))} AS {prefix}{target}"
             for target in self.targets
         ]
-        scored = self.weights.attach(rows, spread_by=self.features, how="inner").selectExpr("*", *predictions)
+        scored = self.weights.attach(rows, how="inner").selectExpr("*", *predictions)
         return scored.drop(*weight_columns(self.features, self.targets))
 
 

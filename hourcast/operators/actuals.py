@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.times import HORIZON, due_time, utc_instant
@@ -11,9 +11,14 @@ from hourcast.operators.joins import as_of_join
 from hourcast.schemas import ACTUAL_COLUMNS, TARGETS
 
 
+def due_by_timestamp() -> Column:
+    """When a ledger row falls due."""
+    return due_time(utc_instant("timestamp"))
+
+
 def pending(ledger: DataFrame) -> DataFrame:
     """The ledger rows without any actual, with `due_at` added."""
-    return ledger.where(all_null(ACTUAL_COLUMNS)).withColumn("due_at", due_time(utc_instant("timestamp")))
+    return ledger.where(all_null(ACTUAL_COLUMNS)).withColumn("due_at", due_by_timestamp())
 
 
 def as_observations(readings: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def fill_medians(rows: DataFrame, by: Sequence[str] = (), quantiles: Quantiles =
         own = {name: f"_median_{name}" for name in MEDIAN_FILLED}
         medians = _medians(rows, MEDIAN_FILLED, by, quantiles).groupBy(*by)
         wide = medians.pivot("column_name", list(own)).max("median").withColumnsRenamed(own)
-        rows = Lookup(wide, by).attach(rows, spread_by=rows.columns)
+        rows = Lookup(wide, by).attach(rows)
         rows = rows.withColumns({name: F.coalesce(name, own[name]) for name in own}).drop(*own.values())
     return rows.fillna(overall) if overall else rows
 
@@ -80,7 +80,7 @@ def with_fences(rows: DataFrame, by: Sequence[str] = (), quantiles: Quantiles =
     """Add the temperature quartiles and fences of each row's group, and `too_cold` and `too_hot`."""
     quartiles = quantiles(rows, by, "temp", _QUARTILES).drop("n_values")
     if by:
-        rows = Lookup(quartiles, by).attach(rows, spread_by=rows.columns)
+        rows = Lookup(quartiles, by).attach(rows)
     else:
         found = quartiles.first() or dict.fromkeys(_QUARTILES)
         rows = rows.withColumns({name: double(found[name]) for name in _QUARTILES})

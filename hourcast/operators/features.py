@@ -59,5 +59,5 @@ def encode(rows: DataFrame, training: DataFrame, features: Sequence[str] = FEATU
     vocabulary, size = number_rows(training.select("city").distinct(), ["city"])
     slots = vocabulary.select("city", (F.col("position") + (len(features) - 1)).cast("int").alias("city_slot"))
     numbers = rows.withColumn("numeric_features", F.array(*features).cast("array<double>"))
-    encoded = Lookup(slots, ["city"]).attach(numbers, spread_by=features)
+    encoded = Lookup(slots, ["city"]).attach(numbers)
     return encoded.withColumn("width", F.lit(len(features) + size))

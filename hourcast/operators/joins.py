@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 1024
-
-_BUCKET = timedelta(hours=1)
 
+# A key is hot if it has more rows than this, and also more than one in this many of all rows. The second
+# condition bounds the number of hot keys.
+HOT_KEY_ROWS = 100_000
+_MOST_HOT_KEYS = 100_000
 
-def _salt(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+_BUCKET = timedelta(hours=1)
+_SALTS_PER_INSTANT = 1024
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -31,8 +32,9 @@ def _size_in_bytes(table: DataFrame) -> int:
 class Lookup:
     """A table with few rows per key, prepared for joining to rows that may have very many.
 
-    The table is measured once. Up to `BROADCAST_BYTES` it is broadcast. Beyond that the rows are salted,
-    and each table row is copied only to the salts that occur with its key, so cold keys are not multiplied.
+    The table is measured once, and broadcast if it is within `BROADCAST_BYTES`. Otherwise the join shuffles:
+    the rows of each hot key are dealt into as many pieces as they need, and the table's rows for that key
+    are copied to every piece.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
@@ -40,19 +42,27 @@ class Lookup:
         self.table = materialize(table)
         self.is_small = _size_in_bytes(self.table) <= BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-        """Add the table's columns to `rows`, by a left or an inner join.
-
-        `spread_by` names columns that vary within a key and are the same each time `rows` is computed.
-        """
-        if self.is_small:
-            joined = rows.join(F.broadcast(self.table), self.key, how)
-        else:
-            salted = rows.withColumn("_salt", _salt(spread_by))
-            copies = salted.select(*self.key, "_salt").distinct().join(self.table, self.key)
-            joined = salted.join(copies, [*self.key, "_salt"], how)
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add the table's columns to `rows`, by a left or an inner join."""
+        joined = rows.join(F.broadcast(self.table), self.key, how) if self.is_small else self._salted_join(rows, how)
         return joined.select(*rows.columns, *(name for name in self.table.columns if name not in self.key))
 
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        # Hot keys are known by their hash, which has a fixed size and covers a null key too.
+        key_hash = F.xxhash64(*self.key)
+        sizes = materialize(rows.groupBy(key_hash.alias("_hash")).count())
+        piece = max(HOT_KEY_ROWS, (sizes.agg(F.sum("count")).first()[0] or 0) / _MOST_HOT_KEYS)
+        hot = sizes.where(F.col("count") > piece).select("_hash", F.ceil(F.col("count") / piece).alias("_pieces"))
+
+        def with_pieces(side: DataFrame) -> DataFrame:
+            return side.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left").fillna({"_pieces": 1})
+
+        # Dealing by input partition also separates rows that are exact copies.
+        dealt = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+        table = self.table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in self.key})
+        copied = with_pieces(table).withColumn("_salt", F.expr("explode(sequence(0, _pieces - 1))"))
+        return dealt.join(copied, [*self.key, "_salt"], how)
+
 
 def as_of_join(
     probes: DataFrame,
@@ -75,7 +85,8 @@ def as_of_join(
     """
     values = [event_time, event_id, *(c for c in events.columns if c not in (key, event_time, event_id))]
     bucket = F.floor(F.unix_seconds("_at") / _BUCKET.total_seconds())
-    probes = probes.withColumns({"_at": F.col(probe_time), "_salt": _salt([probe_id])})
+    salt = F.pmod(F.hash(probe_id), F.lit(_SALTS_PER_INSTANT))
+    probes = probes.withColumns({"_at": F.col(probe_time), "_salt": salt})
 
     asked = probes.select(key, "_at", "_salt").distinct().withColumn("_bucket", bucket)
     seen = (
@@ -88,7 +99,7 @@ def as_of_join(
         carried = _carry_over_empty_buckets(carried, asked, key)
 
     # Carried events have no `_at`, which sorts them ahead of everything in their bucket.
-    timeline = seen.unionByName(carried, True).unionByName(asked, True)
+    timeline = seen.unionByName(carried, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
     sweep = Window.partitionBy(key, "_bucket").orderBy("_at")
     answers = timeline.withColumn("_event", F.max("_event").over(sweep)).where(F.isnotnull("_salt"))
     if within is not None:
@@ -100,7 +111,7 @@ def as_of_join(
 def _carry_over_empty_buckets(carried: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     """The latest earlier event for every bucket with probes. The window sees one row per hour at most."""
     buckets = (
-        carried.unionByName(asked.select(key, "_bucket", F.lit(True).alias("_asked")), True)
+        carried.unionByName(asked.select(key, "_bucket", F.lit(True).alias("_asked")), allowMissingColumns=True)
         .groupBy(key, "_bucket")
         .agg(F.max("_event").alias("_event"), F.max("_asked").alias("_asked"))
     )

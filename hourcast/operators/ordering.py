@@ -55,7 +55,7 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str =
         )
     numbered, _ = number_rows(rows, [*by, *order], name)
     spans = numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
-    placed = Lookup(spans, by).attach(numbered, spread_by=[name])
+    placed = Lookup(spans, by).attach(numbered)
     return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 

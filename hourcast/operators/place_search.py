@@ -45,7 +45,7 @@ def search(requests: DataFrame, places: DataFrame) -> DataFrame:
 
     exact = known.where("times_asked > 0").select("name", *_PLACE, F.lit("exact").alias("match"))
     inexact = _best_matches(asked.join(known, "name", "left_anti"), known)
-    found = Lookup(exact.unionByName(inexact), ["name"]).attach(named, spread_by=["request_id"])
+    found = Lookup(exact.unionByName(inexact), ["name"]).attach(named)
     return found.select("request_id", "city_text", *_PLACE, "match")
 
 
@@ -91,6 +91,6 @@ def _best_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
         .drop("pattern", "letters")
     )
     ranking = ["score", *_preference()]
-    candidates = Lookup(keep_greatest(hits, ["phrase"], ranking), ["phrase"]).attach(phrases, ["name"], "inner")
+    candidates = Lookup(keep_greatest(hits, ["phrase"], ranking), ["phrase"]).attach(phrases, how="inner")
     how = F.when(F.col("slipped"), "misspelt").otherwise("phrase").alias("match")
     return keep_greatest(candidates, ["name"], ranking).select("name", *_PLACE, how)

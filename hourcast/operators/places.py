@@ -26,7 +26,7 @@ def resolve(requests: DataFrame, places: DataFrame) -> DataFrame:
     """Add to each request its trimmed `city` and the place's id and coordinates, null for an unknown name."""
     known = Lookup(gazetteer(places).select("name", "place_id", "latitude", "longitude"), ["name"])
     named = requests.withColumns({"city": trim_name("city_text"), "name": name_key("city_text")})
-    return known.attach(named, spread_by=["request_id"]).drop("name")
+    return known.attach(named).drop("name")
 
 
 def unresolved(requests: DataFrame, places: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def answers(assigned: DataFrame, parsed: DataFrame, kind: ForecastKind) -> DataF
     key = ["response_id"] if kind is DAILY else ["response_id", "date"]
     answered = assigned.where("reason IS NULL").select("request_id", *key)
     asked_for = parsed.join(answered.select("response_id").distinct(), "response_id", "left_semi")
-    rows = Lookup(flatten(asked_for, kind), key).attach(answered, spread_by=["request_id"], how="inner")
+    rows = Lookup(flatten(asked_for, kind), key).attach(answered, how="inner")
     times = ["date"] if kind is DAILY else ["datetime", hour_minute("datetime").alias("time_label")]
     return rows.select("request_id", "place_id", "response_id", *times, *kind.variables)
 
@@ -93,10 +93,10 @@ def verify(parsed: DataFrame, places: DataFrame, history: DataFrame) -> DataFram
     )
     hours = (
         Lookup(places.select("place_id", "city"), ["place_id"])
-        .attach(responses, spread_by=["response_id"], how="inner")
+        .attach(responses, how="inner")
         .select("response_id", "city", "first_day", F.inline(F.arrays_zip("time", *FORECAST_OF.values())))
     )
-    pairs = Lookup(observed, ["city", "time"]).attach(hours, spread_by=["response_id"], how="inner")
+    pairs = Lookup(observed, ["city", "time"]).attach(hours, how="inner")
 
     def figures(name: str) -> dict[str, Column]:
         pair = FORECAST_OF[name], name

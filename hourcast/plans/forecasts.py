@@ -8,7 +8,7 @@ from hourcast.jobs import forecasts as jobs
 from hourcast.operators import place_search, places, provider_forecasts
 from hourcast.scratch import scratch_folder
 from hourcast.sources import forecasts, series
-from hourcast.sources.forecasts import HOURLY
+from hourcast.sources.forecasts import DAILY, HOURLY
 from hourcast.sources.formats import load, table_path
 
 
@@ -57,6 +57,17 @@ def serve_hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _serve(spark, data_dir, "hourly")
 
 
+def unanswered_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast request that gets no answer, with the reason: a bad day, an unknown city or no forecast."""
+    requests, gazetteer = load(spark, data_dir, "forecast_requests"), load(spark, data_dir, "places")
+    payloads = load(spark, data_dir, "forecast_payloads")
+    daily, hourly = (
+        provider_forecasts.assign_responses(requests, gazetteer, forecasts.parse_responses(payloads, kind), kind)
+        for kind in (DAILY, HOURLY)
+    )
+    return provider_forecasts.unanswered(daily.unionByName(hourly))
+
+
 def daily_summary_from_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven daily variables derived from the hourly forecasts, with a dominant wind direction."""
     parsed = forecasts.parse_responses(load(spark, data_dir, "forecast_payloads"), HOURLY)

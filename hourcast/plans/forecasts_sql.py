@@ -84,6 +84,17 @@ SELECT request_id, place_id, response_id, datetime, strftime(datetime, '%H:%M')
 FROM ({_answers(PARSE_HOURLY_FORECASTS)}) WHERE day_text = strftime(date, '%Y-%m-%d')
 """
 
+UNANSWERED_FORECAST_REQUESTS = f"""
+SELECT request_id, {utc("requested_at")} AS requested_at, city_text, day_text, place_id, CASE
+    WHEN day_text IS DISTINCT FROM strftime(try_cast(day_text AS DATE), '%Y-%m-%d') THEN 'bad_day'
+    WHEN place_id IS NULL THEN 'city_not_found'
+    ELSE 'no_forecast'
+END AS reason
+FROM forecast_requests JOIN ({RESOLVE_PLACES}) USING (request_id)
+ANTI JOIN ({SERVE_DAILY_FORECASTS}) USING (request_id)
+ANTI JOIN ({SERVE_HOURLY_FORECASTS}) USING (request_id)
+"""
+
 DAILY_SUMMARY_FROM_HOURLY = f"""
 WITH days AS (
     SELECT response_id, place_id, date, count(*) AS n_hours,

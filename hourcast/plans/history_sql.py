@@ -31,7 +31,7 @@ SELECT city, time, {each("if(isnan({0}), NULL, {0}) AS {0}", RAW_MEASURES)}, {ea
 
 _NUMBER = r"|NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?"
 
-JUDGED_LINES = rf"""
+CHECKED_LINES = rf"""
 WITH files AS (SELECT *, regexp_split_to_array(content, '\r?\n') AS lines FROM city_files),
 lines AS (
     SELECT file_id, city, delivered_at, string_split(lines[1], ',') AS header,
@@ -56,7 +56,7 @@ GOOD_LINES = f"""
 SELECT file_id, city, time::TIMESTAMP AS time,
        {each("nullif(try_cast({0} AS DOUBLE), 'NaN') AS {0}", RAW_MEASURES)},
        {calendar_of("time::TIMESTAMP")}, delivered_at, line_no
-FROM ({JUDGED_LINES}) WHERE reason IS NULL
+FROM ({CHECKED_LINES}) WHERE reason IS NULL
 """
 
 LATEST_LINES = f"""
@@ -66,7 +66,7 @@ QUALIFY row_number() OVER (PARTITION BY city, time ORDER BY delivered_at DESC, f
 
 INGEST_CITY_FILES = f"SELECT * EXCLUDE (delivered_at, line_no) FROM ({GOOD_LINES})"
 
-CITY_FILE_REJECTS = f"SELECT file_id, city, line_no, reason, line FROM ({JUDGED_LINES}) WHERE reason NOT NULL"
+CITY_FILE_REJECTS = f"SELECT file_id, city, line_no, reason, line FROM ({CHECKED_LINES}) WHERE reason NOT NULL"
 
 CONFORM_FILE_HEADERS = rf"""
 WITH firsts AS (SELECT *, regexp_split_to_array(content, '\r?\n')[1] AS line FROM city_files),

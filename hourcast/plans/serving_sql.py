@@ -19,7 +19,7 @@ def _number(path: str) -> str:
     return f"if(json_type(body, '$.{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), body ->> '$.{path}', NULL)::DOUBLE"
 
 
-JUDGED_PAYLOADS = f"""
+CHECKED_PAYLOADS = f"""
 WITH bodies AS (
     SELECT payload_id, city, {utc("fetched_at")} AS fetched_at, {utc("landed_at")} AS landed_at, payload,
            if(json_valid(payload), payload, NULL) AS body
@@ -48,11 +48,11 @@ FROM numbers
 """
 
 PARSE_LIVE_PAYLOADS = f"""
-SELECT DISTINCT payload_id, city, fetched_at, {each("{0}", MEASURES)} FROM ({JUDGED_PAYLOADS}) WHERE reason IS NULL
+SELECT DISTINCT payload_id, city, fetched_at, {each("{0}", MEASURES)} FROM ({CHECKED_PAYLOADS}) WHERE reason IS NULL
 """
 
 LIVE_PAYLOAD_REJECTS = f"""
-SELECT DISTINCT payload_id, city, fetched_at, reason, payload FROM ({JUDGED_PAYLOADS}) WHERE reason NOT NULL
+SELECT DISTINCT payload_id, city, fetched_at, reason, payload FROM ({CHECKED_PAYLOADS}) WHERE reason NOT NULL
 """
 
 BUILD_SERVING_ROWS = f"""

@@ -52,6 +52,12 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str, version: str = SER
     return predictions.DailyAccuracy(spark, *paths, version).catch_up()
 
 
+def stream_keep_ledger(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> DataFrame:
+    """The ledger that the live service builds up: a prediction for every reading, checked against later ones."""
+    paths = _paths(spark, data_dir, "live_payloads", "model_weights")
+    return predictions.KeepLedger(spark, *paths, version).catch_up()
+
+
 def stream_record_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading that was current when each pending prediction fell due."""
     return predictions.RecordActuals(spark, *_paths(spark, data_dir, "prediction_log", "live_payloads")).catch_up()

@@ -48,7 +48,7 @@ def header_layout(header: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type every non-empty data line and judge it. Divide the result with `good_lines` and `bad_lines`."""
+    """Type every non-empty data line and validate it. Divide the result with `good_lines` and `bad_lines`."""
     fields = (
         lines.where("line_no > 1 AND line != ''")
         .withColumn("fields", F.split("line", ","))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourcast.schemas import TABLES
@@ -48,6 +52,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read(spark, table_path(data_dir, name), TABLES[name])
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few local rows as a DataFrame. Handed over through Arrow, they need no Python worker to be read."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, ahead of costly work per row.
 

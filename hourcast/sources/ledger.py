@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.functions.times import iso_seconds, issue_date, utc_clock
+from hourcast.functions.values import all_null
+from hourcast.operators import actuals
 from hourcast.operators.grouping import keep_greatest
 from hourcast.operators.ordering import number_rows
 from hourcast.schemas import ACTUAL_COLUMNS, LEDGER
@@ -16,21 +18,24 @@ from hourcast.sources import formats
 from hourcast.sources.files import Location
 from hourcast.sources.stored_table import StoredTable
 
-# A ledger row, the payload it was predicted from, and the payload or update that gave its actuals.
+# A ledger row, the payload that it was predicted from with its exact due time, the reading matched with it,
+# and its latest update.
 STORED_LEDGER = schemas.struct(
     **schemas.columns_of(LEDGER),
+    predicted_from=schemas.LONG,
+    due_at=schemas.INSTANT,
+    observed_at=schemas.INSTANT,
     payload_id=schemas.LONG,
-    actual_payload_id=schemas.LONG,
-    update_id=schemas.LONG,
     recorded_at=schemas.INSTANT,
+    update_id=schemas.LONG,
 )
 
+_MATCH_ORDER = ("observed_at", "payload_id")
+_UPDATE_ORDER = ("recorded_at", "update_id")
+
 # The most ids that one run may use up, gaps included.
 _WIDEST_ID_SPAN = 2**42
 
-_UPDATE_ORDER = ("recorded_at", "update_id")
-_OUTCOME = (*ACTUAL_COLUMNS, "actual_payload_id", *_UPDATE_ORDER)
-
 
 class Ledger:
     """The ledger kept in `folder`. Each change is atomic and can be repeated without effect."""
@@ -54,34 +59,50 @@ class Ledger:
         New ids lie above all earlier ones, in the order of the payload ids. Those normally are serial numbers
         and only need shifting; if they are spread too widely for that, they are ranked by a sort.
         """
-        rows = predictions.withColumn("timestamp", iso_seconds(utc_clock("issued_at")))
+        rows = predictions.withColumnRenamed("payload_id", "predicted_from")
+        rows = rows.withColumn("timestamp", iso_seconds(utc_clock("issued_at")))
         logged, (low, high), (last_id,) = run_together(
             self.spark,
             [
-                lambda: self.table.matching(rows, ["payload_id"]),
-                rows.agg(F.min("payload_id"), F.max("payload_id")).fillna(0).first,
+                lambda: self.table.matching(rows, ["predicted_from"]),
+                rows.agg(F.min("predicted_from"), F.max("predicted_from")).fillna(0).first,
                 self.read().agg(F.max("id")).fillna(0).first,
             ],
         )
-        rows = rows.join(logged, "payload_id", "left_anti")
+        rows = rows.join(logged, "predicted_from", "left_anti")
         if high - low < _WIDEST_ID_SPAN:
-            rows = rows.withColumn("position", F.col("payload_id") - low + 1)
+            rows = rows.withColumn("position", F.col("predicted_from") - low + 1)
         else:
-            rows, _ = number_rows(rows, ["payload_id"])
+            rows, _ = number_rows(rows, ["predicted_from"])
         return self.table.append(rows.withColumn("id", F.col("position") + last_id).to(STORED_LEDGER))
 
+    def fill_actuals(self, rows: DataFrame, observations: DataFrame) -> None:
+        """Give the pending ones among some of the ledger's rows the observation current when they fell due.
+
+        A match made from an incomplete feed is provisional: a better one replaces it. Actuals that came from
+        elsewhere stay.
+        """
+        # `timestamp` is cut to seconds. Going by it, a prediction's own reading could pass for a later one.
+        candidates = (
+            rows.where(all_null(ACTUAL_COLUMNS) | F.isnotnull("payload_id"))
+            .withColumn("due_at", F.coalesce("due_at", actuals.due_by_timestamp()))
+            .withColumn("_held", F.struct(*_MATCH_ORDER))
+            .drop(*ACTUAL_COLUMNS, *_MATCH_ORDER)
+        )
+        improved = actuals.match(candidates, observations).where(F.struct(*_MATCH_ORDER) > F.col("_held"))
+        self.table.put(improved)
+
     def apply_updates(self, updates: DataFrame) -> None:
         """Merge fetched actuals by id. The latest update wins, also over one that was merged earlier.
 
         An update replaces all four actuals, nulls included. One for an unknown id changes nothing.
         """
-        latest = keep_greatest(updates.withColumnRenamed("prediction_id", "id"), ["id"], _UPDATE_ORDER)
-        latest = materialize(latest)
+        latest = materialize(keep_greatest(updates.withColumnRenamed("prediction_id", "id"), ["id"], _UPDATE_ORDER))
         # Ids grow with time, so their range lets the scan skip all but the files of recent days.
         low, high = latest.agg(F.min("id"), F.max("id")).first()
-        stored = self.read().where(F.col("id").between(low, high))
-        merged = stored.withColumn("_applied", F.struct(*_UPDATE_ORDER)).drop(*_OUTCOME).join(latest, "id")
-        self.table.put(merged.where(F.struct(*_UPDATE_ORDER) > F.col("_applied")).to(STORED_LEDGER))
+        stored = self.read().where(F.col("id").between(low, high)).withColumn("_held", F.struct(*_UPDATE_ORDER))
+        merged = stored.drop(*ACTUAL_COLUMNS, *_MATCH_ORDER, *_UPDATE_ORDER).join(latest, "id")
+        self.table.put(merged.where(F.struct(*_UPDATE_ORDER) > F.col("_held")).to(STORED_LEDGER))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

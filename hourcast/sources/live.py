@@ -34,8 +34,7 @@ REJECTS = schemas.struct(**_FETCH, reason=schemas.TEXT, payload=schemas.TEXT)
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add the measures and, where they can't be had, the first `reason` that applies. Works on streams too.
 
-    Only rejected rows keep their text, so what gets shuffled or stored afterwards is narrow. Redeliveries
-    stay; being exact copies, they go with `distinct`.
+    Only rejected rows keep their text, so what gets shuffled or stored afterwards is narrow.
     """
     reason = (
         F.when(F.isnull("payload"), "no_body")
@@ -57,9 +56,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def parse_distinct(payloads: DataFrame) -> DataFrame:
+    """One parsed row per payload of a scan or batch. A redelivery is an exact copy of its original."""
+    return parse_payloads(formats.use_all_cores(payloads.drop("landed_at"))).distinct()
+
+
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed payloads of a Parquet table, redeliveries included."""
-    return parse_payloads(formats.use_all_cores(formats.read(spark, path, schemas.LIVE_PAYLOADS).drop("landed_at")))
+    """One parsed row per payload of a Parquet table."""
+    return parse_distinct(formats.read(spark, path, schemas.LIVE_PAYLOADS))
 
 
 def readings(parsed: DataFrame) -> DataFrame:

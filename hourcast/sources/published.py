@@ -51,7 +51,9 @@ def publish(
         return dict(zip(tables, run_together(spark, writes)))
 
 
-def publish_judged(output: str, rows: DataFrame, name: str, kept: Sequence[str], rejected: Sequence[str]) -> DataFrame:
+def publish_with_rejects(
+    output: str, rows: DataFrame, name: str, kept: Sequence[str], rejected: Sequence[str]
+) -> DataFrame:
     """Publish rows with a `reason` as the table `rejects` and the others under `name`, in a single pass.
 
     `kept` and `rejected` are the columns that each table needs. Returns the accepted rows as read back.

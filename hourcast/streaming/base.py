@@ -8,13 +8,15 @@ batch after a stop; every step of `process` is safe to repeat, which makes the j
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourcast.scratch import discarding_intermediates
 from hourcast.sources.files import Location
+from hourcast.sources.stored_table import StoredTable
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
@@ -42,6 +44,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the main table holds now."""
 
+    def table(self, name: str, schema: StructType, key: Sequence[str], day: Column | None = None) -> StoredTable:
+        """One of the tables in `output`."""
+        return StoredTable(self.spark, f"{self.output}/{name}", schema, key, day)
+
     def files(self, path: str, schema: StructType) -> DataFrame:
         """The rows of the Parquet files that appear in a folder, or of a single file."""
         location = Location(self.spark, path)

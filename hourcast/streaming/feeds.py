@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hourcast import schemas
 from hourcast.functions.times import due_time, hour_start, utc_date
 from hourcast.functions.weather import condition_label
 from hourcast.operators.grouping import keep_greatest
-from hourcast.schemas import TARGETS
+from hourcast.schemas import BOOLEAN, DATE, INSTANT, LONG, MEASURES, TARGETS, TEXT, each, struct
 from hourcast.scratch import materialize
 from hourcast.session import run_together
 from hourcast.sources import forecasts, live
+from hourcast.sources.forecasts import DAILY
 from hourcast.sources.formats import use_all_cores
 from hourcast.sources.history import bad_lines_table, history_table, merge_files
-from hourcast.sources.stored_table import StoredTable
 from hourcast.streaming.base import StreamJob
 from hourcast.streaming.hours import CityHours
 
+_FETCH = {"city": TEXT, "payload_id": LONG, "fetched_at": INSTANT}
 _FETCH_ORDER = ("fetched_at", "payload_id")
 
 
@@ -53,8 +53,7 @@ class CurrentConditions(StreamJob):
     def __init__(self, spark: SparkSession, payloads: str, output: str):
         super().__init__(spark, output)
         self.payloads = payloads
-        schema = schemas.struct(**schemas.columns_of(live.READINGS), condition=schemas.TEXT)
-        self.conditions = StoredTable(spark, f"{output}/conditions", schema, ["city"])
+        self.conditions = self.table("conditions", struct(**_FETCH, **each(MEASURES), condition=TEXT), ["city"])
 
     def source(self) -> DataFrame:
         readings = live.readings(live.parse_payloads(self.files(self.payloads, schemas.LIVE_PAYLOADS)))
@@ -64,34 +63,31 @@ class CurrentConditions(StreamJob):
         self.conditions.put(batch)
 
     def result(self) -> DataFrame:
-        return self.conditions.read().select("city", "payload_id", "fetched_at", *schemas.MEASURES, "condition")
+        return self.conditions.read()
 
 
 class HourlyReadings(StreamJob):
     """Condense the live feed into one row per city and UTC hour; a late reading revises its hour."""
 
+    _READINGS = struct(**_FETCH, **each(TARGETS))
+    _HOURS = struct(city=TEXT, hour_start=INSTANT, n_readings=LONG, **each(["temp_min", "temp_max", *TARGETS]))
+
     def __init__(self, spark: SparkSession, payloads: str, output: str):
         super().__init__(spark, output)
         self.payloads = payloads
-        schema = schemas.struct(
-            city=schemas.TEXT,
-            hour_start=schemas.INSTANT,
-            n_readings=schemas.LONG,
-            **schemas.each(("temp_min", "temp_max", *TARGETS)),
-        )
-        kept = StructType([live.READINGS[name] for name in ("city", *_FETCH_ORDER, *TARGETS)])
-        self.readings = StoredTable(spark, f"{output}/readings", kept, ["payload_id"], utc_date("fetched_at"))
-        self.hours = StoredTable(spark, f"{output}/hours", schema, ["city", "hour_start"], utc_date("hour_start"))
+        self.readings = self.table("readings", self._READINGS, ["payload_id"], utc_date("fetched_at"))
+        self.hours = self.table("hours", self._HOURS, ["city", "hour_start"], utc_date("hour_start"))
 
     def source(self) -> DataFrame:
         return self.files(self.payloads, schemas.LIVE_PAYLOADS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(live.readings(live.parse_payloads(use_all_cores(batch))).to(self.readings.schema).distinct())
-        self.readings.insert_new(arrived)
+        arrived = materialize(live.readings(live.parse_distinct(batch)).select(*self._READINGS.names))
+        touched, _ = run_together(
+            self.spark, [lambda: CityHours(arrived, "fetched_at"), lambda: self.readings.insert_new(arrived)]
+        )
         revised = (
-            CityHours(arrived, "fetched_at")
-            .rows_of(self.readings, "fetched_at")
+            touched.rows_of(self.readings, "fetched_at")
             .groupBy("city", hour_start("fetched_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("n_readings"),
@@ -114,15 +110,14 @@ class FeedHealth(StreamJob):
     """
 
     _COUNTS = ("n_rows", "n_payloads", "n_invalid", "n_late")
+    _SEEN = struct(payload_id=LONG, fetch_date=DATE, batch_id=LONG, invalid=BOOLEAN, late=BOOLEAN)
+    _DAYS = struct(fetch_date=DATE, batch_id=LONG, **each(_COUNTS, LONG))
 
     def __init__(self, spark: SparkSession, payloads: str, output: str):
         super().__init__(spark, output)
         self.payloads = payloads
-        day = {"fetch_date": schemas.DATE, "batch_id": schemas.LONG}
-        seen = schemas.struct(payload_id=schemas.LONG, **day, invalid=schemas.BOOLEAN, late=schemas.BOOLEAN)
-        counts = schemas.struct(**day, **schemas.each(self._COUNTS, schemas.LONG))
-        self.seen = StoredTable(spark, f"{output}/seen", seen, ["payload_id"], F.col("fetch_date"))
-        self.days = StoredTable(spark, f"{output}/days", counts, ["fetch_date"])
+        self.seen = self.table("seen", self._SEEN, ["payload_id"], F.col("fetch_date"))
+        self.days = self.table("days", self._DAYS, ["fetch_date"])
 
     def source(self) -> DataFrame:
         return self.files(self.payloads, schemas.LIVE_PAYLOADS)
@@ -148,8 +143,8 @@ class FeedHealth(StreamJob):
         )
         so_far = self.days.read().join(rows, "fetch_date", "left_semi")
         totals = (
-            so_far.unionByName(rows, True)
-            .unionByName(payloads, True)
+            so_far.unionByName(rows, allowMissingColumns=True)
+            .unionByName(payloads, allowMissingColumns=True)
             .groupBy("fetch_date")
             .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTS))
         )
@@ -162,28 +157,23 @@ class FeedHealth(StreamJob):
 class LatestDailyForecast(StreamJob):
     """Keep the provider's newest forecast for every place and day."""
 
+    _FORECASTS = struct(place_id=LONG, date=DATE, response_id=LONG, fetched_at=INSTANT, **each(DAILY.variables))
+
     def __init__(self, spark: SparkSession, payloads: str, output: str):
         super().__init__(spark, output)
         self.payloads = payloads
-        schema = schemas.struct(
-            place_id=schemas.LONG,
-            date=schemas.DATE,
-            response_id=schemas.LONG,
-            fetched_at=schemas.INSTANT,
-            **schemas.each(schemas.DAILY_VARIABLES),
-        )
-        self.forecasts = StoredTable(spark, f"{output}/forecasts", schema, ["place_id", "date"], F.col("date"))
-        self.rejects = StoredTable(spark, f"{output}/rejects", forecasts.REJECTS, ["response_id"], utc_date("fetched_at"))
+        self.forecasts = self.table("forecasts", self._FORECASTS, ["place_id", "date"], F.col("date"))
+        self.rejects = self.table("rejects", forecasts.REJECTS, ["response_id"], utc_date("fetched_at"))
 
     def source(self) -> DataFrame:
-        return self.files(self.payloads, schemas.FORECAST_PAYLOADS).where(F.col("kind") == forecasts.DAILY.name)
+        return self.files(self.payloads, schemas.FORECAST_PAYLOADS).where(F.col("kind") == DAILY.name)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(forecasts.parse_responses(batch, forecasts.DAILY))
+        parsed = materialize(forecasts.parse_responses(batch, DAILY))
         run_together(
             self.spark,
             [
-                lambda: self.forecasts.upsert(forecasts.flatten(parsed, forecasts.DAILY), ["fetched_at", "response_id"]),
+                lambda: self.forecasts.upsert(forecasts.flatten(parsed, DAILY), ["fetched_at", "response_id"]),
                 lambda: self.rejects.insert_new(forecasts.rejects(parsed)),
             ],
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.times import add_hours, hour_start, utc_date
@@ -29,7 +29,7 @@ class CityHours:
         self._cells = Lookup(cells, ["city", "_hour"])
         self._days = [day for (day,) in self._cells.table.select(utc_date("_hour")).distinct().collect()]
 
-    def rows_of(self, table: StoredTable, instant: str) -> DataFrame:
+    def rows_of(self, table: StoredTable, instant: Column | str) -> DataFrame:
         """The rows in these hours, with the flag `revised`, of a table filed by the UTC date of `instant`."""
         rows = table.read(self._days).withColumn("_hour", hour_start(instant))
-        return self._cells.attach(rows, spread_by=table.key, how="inner").drop("_hour")
+        return self._cells.attach(rows, how="inner").drop("_hour")

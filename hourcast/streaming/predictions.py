@@ -7,29 +7,37 @@ from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.functions import metrics
-from hourcast.functions.times import hour_start, utc_date
+from hourcast.functions.times import hour_start, utc_date, utc_instant
 from hourcast.models import scoring, store
+from hourcast.models.store import LATEST
 from hourcast.operators import actuals
 from hourcast.operators.grouping import aggregate_each
 from hourcast.schemas import ACTUAL_COLUMNS, LEDGER_NAMES, METRICS, PREDICTED_COLUMNS, TARGETS
 from hourcast.scratch import materialize
 from hourcast.session import run_together
 from hourcast.sources import live
-from hourcast.sources.formats import use_all_cores
 from hourcast.sources.ledger import Ledger
-from hourcast.sources.stored_table import StoredTable
 from hourcast.streaming.base import StreamJob
 from hourcast.streaming.hours import CityHours
 
+_DUE = {"id": schemas.LONG, "city": schemas.TEXT, "due_at": schemas.INSTANT}
+_MATCH = {"payload_id": schemas.LONG, "observed_at": schemas.INSTANT, **schemas.each(ACTUAL_COLUMNS)}
+_OBSERVATIONS = schemas.struct(city=schemas.TEXT, **_MATCH)
+
+_COUNTS = schemas.each(("n_predictions", "n_matched"), schemas.LONG)
+_ERROR_SUMS = schemas.each(f"squared_errors_{metric}" for metric in METRICS)
+_HOURLY_ERRORS = schemas.struct(city=schemas.TEXT, issue_hour=schemas.INSTANT, **_COUNTS, **_ERROR_SUMS)
+_DAILY_ERRORS = schemas.struct(issue_date=schemas.DATE, target=schemas.TEXT, **_COUNTS, rmse=schemas.DOUBLE)
+
 
 class PredictAndLog(StreamJob):
     """Parse, score and log each live payload once, however late or often it arrives."""
 
-    def __init__(self, spark: SparkSession, payloads: str, models: str, output: str, version: str = store.LATEST):
+    def __init__(self, spark: SparkSession, payloads: str, models: str, output: str, version: str = LATEST):
         super().__init__(spark, output)
         self.payloads = payloads
         self.models = store.load(spark, models, version)
-        self.log = StoredTable(spark, f"{output}/log", scoring.PREDICTIONS, ["payload_id"], utc_date("issued_at"))
+        self.log = self.table("log", scoring.PREDICTIONS, ["payload_id"], utc_date("issued_at"))
         self.rejects = live.rejects_table(spark, output)
 
     def source(self) -> DataFrame:
@@ -40,7 +48,7 @@ class PredictAndLog(StreamJob):
 
     def log_predictions(self, batch: DataFrame) -> DataFrame:
         """Log a batch's predictions and rejects, and return its valid readings."""
-        parsed = materialize(live.parse_payloads(use_all_cores(batch.drop("landed_at"))).distinct())
+        parsed = materialize(live.parse_distinct(batch))
         run_together(
             self.spark,
             [
@@ -61,32 +69,33 @@ class DailyAccuracy(PredictAndLog):
     then adds up the days of those hours again.
     """
 
-    def __init__(self, spark: SparkSession, payloads: str, models: str, output: str, version: str = store.LATEST):
+    def __init__(self, spark: SparkSession, payloads: str, models: str, output: str, version: str = LATEST):
         super().__init__(spark, payloads, models, output, version)
-        counts = schemas.each(("n_predictions", "n_matched"), schemas.LONG)
-        sums = schemas.each(f"squared_errors_{metric}" for metric in METRICS)
-        hours = schemas.struct(city=schemas.TEXT, issue_hour=schemas.INSTANT, **counts, **sums)
-        days = schemas.struct(issue_date=schemas.DATE, target=schemas.TEXT, **counts, rmse=schemas.DOUBLE)
-        self.hours = StoredTable(spark, f"{output}/hours", hours, ["city", "issue_hour"], utc_date("issue_hour"))
-        self.days = StoredTable(spark, f"{output}/days", days, ["issue_date", "target"])
+        self.hours = self.table("hourly_errors", _HOURLY_ERRORS, ["city", "issue_hour"], utc_date("issue_hour"))
+        self.days = self.table("daily_errors", _DAILY_ERRORS, ["issue_date", "target"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A reading is a prediction of its own hour, and may be the actual for that hour and the one before.
         hours = CityHours(self.log_predictions(batch), "fetched_at", revised=(-1, 0), context=(1,))
-        logged = hours.rows_of(self.log, "issued_at").withColumnsRenamed({f"current_{m}": f"actual_{m}" for m in METRICS})
-        logged = materialize(logged.drop(*schemas.CURRENT_COLUMNS))
+        revised = self.hours.put(self._hourly_errors(hours))
+        self.days.put(self._daily_errors(self.hours.read(self.hours.days_of(revised))))
+
+    def _hourly_errors(self, hours: CityHours) -> DataFrame:
+        seen = [f"current_{metric} AS actual_{metric}" for metric in METRICS]
+        needed = ["payload_id", "city", "issued_at", "due_at", "revised", *PREDICTED_COLUMNS, *seen]
+        logged = materialize(hours.rows_of(self.log, "issued_at").selectExpr(*needed))
         predictions = logged.where("revised").drop(*ACTUAL_COLUMNS).withColumnRenamed("payload_id", "id")
         observations = logged.selectExpr("city", "payload_id", "issued_at AS observed_at", *ACTUAL_COLUMNS)
-        revised = self.hours.put(
+        sums = map(metrics.squared_error_sum, PREDICTED_COLUMNS, ACTUAL_COLUMNS)
+        return (
             actuals.match(predictions, observations)
-            .groupBy("city", hour_start("issued_at").alias("issue_hour"))
-            .agg(
-                F.count("*").alias("n_predictions"),
-                F.count("payload_id").alias("n_matched"),
-                *(metrics.squared_error_sum(f"pred_{m}", f"actual_{m}").alias(f"squared_errors_{m}") for m in METRICS),
-            )
+            .groupBy("city", hour_start("issued_at"))
+            .agg(F.count("*"), F.count("payload_id"), *sums)
+            .toDF(*_HOURLY_ERRORS.names)
         )
 
+    @staticmethod
+    def _daily_errors(hourly: DataFrame) -> DataFrame:
         def figures(target: str) -> dict[str, Column]:
             return {
                 "n_predictions": F.sum("n_predictions"),
@@ -94,13 +103,58 @@ class DailyAccuracy(PredictAndLog):
                 "rmse": metrics.rmse_from_sums(F.sum(f"squared_errors_{LEDGER_NAMES[target]}"), F.sum("n_matched")),
             }
 
-        days = self.hours.read(self.hours.days_of(revised)).groupBy(utc_date("issue_hour").alias("issue_date"))
-        self.days.put(aggregate_each(days, "target", TARGETS, figures))
+        return aggregate_each(hourly.groupBy(utc_date("issue_hour").alias("issue_date")), "target", TARGETS, figures)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
+class KeepLedger(StreamJob):
+    """Run the service on the ledger: log a prediction for each reading and fill in actuals from later ones.
+
+    It is the continuous form of the jobs `predict_and_log` and `backfill_actuals`, and shares their ledger.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        payloads: str,
+        models: str,
+        ledger: str,
+        version: str = LATEST,
+        earlier_log: str | None = None,
+    ):
+        super().__init__(spark, ledger)
+        self.payloads = payloads
+        self.models = store.load(spark, models, version)
+        self.ledger = Ledger(spark, ledger).start_from(earlier_log)
+        self.observed = self.table("observed", _OBSERVATIONS, ["payload_id"], utc_date("observed_at"))
+        self.rejects = live.rejects_table(spark, ledger)
+
+    def source(self) -> DataFrame:
+        return self.files(self.payloads, schemas.LIVE_PAYLOADS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(live.parse_distinct(batch))
+        readings = live.readings(parsed)
+        hours, *_ = run_together(
+            self.spark,
+            [
+                lambda: CityHours(readings, "fetched_at", revised=(-1, 0), context=(1,)),
+                lambda: self.ledger.log(scoring.predictions_to_log(readings, self.models)),
+                lambda: self.observed.insert_new(actuals.as_observations(readings)),
+                lambda: self.rejects.insert_new(live.rejects(parsed)),
+            ],
+        )
+        affected = hours.rows_of(self.ledger.table, utc_instant("timestamp")).where("revised")
+        self.ledger.fill_actuals(materialize(affected), hours.rows_of(self.observed, "observed_at").drop("revised"))
+
+    def result(self) -> DataFrame:
+        """The rows predicted from live payloads. Their ids depend on the order of arrival and are left out."""
+        logged = self.ledger.read().where("predicted_from IS NOT NULL")
+        return logged.selectExpr("predicted_from AS payload_id", *schemas.LEDGER.names).drop("id")
+
+
 class RecordActuals(StreamJob):
     """Hold each pending prediction and record the reading that is current when it falls due.
 
@@ -111,29 +165,29 @@ class RecordActuals(StreamJob):
     def __init__(self, spark: SparkSession, predictions: str, payloads: str, output: str):
         super().__init__(spark, output)
         self.predictions, self.payloads = predictions, payloads
-        waiting = {"id": schemas.LONG, "city": schemas.TEXT, "due_at": schemas.INSTANT}
-        match = {"payload_id": schemas.LONG, "observed_at": schemas.INSTANT, **schemas.each(ACTUAL_COLUMNS)}
-        observed = schemas.struct(city=schemas.TEXT, **match)
-        self.waiting = StoredTable(spark, f"{output}/waiting", schemas.struct(**waiting), ["id"], utc_date("due_at"))
-        self.observed = StoredTable(spark, f"{output}/observed", observed, ["payload_id"], utc_date("observed_at"))
-        self.actuals = StoredTable(spark, f"{output}/actuals", schemas.struct(**waiting, **match), ["id"], utc_date("due_at"))
+        self.waiting = self.table("waiting", schemas.struct(**_DUE), ["id"], utc_date("due_at"))
+        self.observed = self.table("observed", _OBSERVATIONS, ["payload_id"], utc_date("observed_at"))
+        self.actuals = self.table("actuals", schemas.struct(**_DUE, **_MATCH), ["id"], utc_date("due_at"))
 
     def source(self) -> DataFrame:
         """Both streams in one, so that a single checkpoint covers them. Only predictions have an `id`."""
-        pending = actuals.pending(self.files(self.predictions, schemas.LEDGER)).select(*self.waiting.schema.names)
+        pending = actuals.pending(self.files(self.predictions, schemas.LEDGER)).select(*_DUE)
         return pending.unionByName(self.files(self.payloads, schemas.LIVE_PAYLOADS), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(live.parse_payloads(use_all_cores(batch.drop("landed_at"))).distinct())
-        predictions = parsed.where("id IS NOT NULL").select(*self.waiting.schema.names)
+        parsed = materialize(live.parse_distinct(batch))
+        predictions = parsed.where("id IS NOT NULL").select(*_DUE)
         observations = actuals.as_observations(live.readings(parsed))
-        run_together(
-            self.spark, [lambda: self.waiting.insert_new(predictions), lambda: self.observed.insert_new(observations)]
-        )
-
-        # A reading can settle predictions that fall due in its own hour or the next.
         times = predictions.select("city", "due_at").union(observations.select("city", "observed_at"))
-        hours = CityHours(times, "due_at", revised=(0, 1), context=(-1,))
+        hours, *_ = run_together(
+            self.spark,
+            [
+                # A reading can settle predictions that fall due in its own hour or the next.
+                lambda: CityHours(times, "due_at", revised=(0, 1), context=(-1,)),
+                lambda: self.waiting.insert_new(predictions),
+                lambda: self.observed.insert_new(observations),
+            ],
+        )
         due = hours.rows_of(self.waiting, "due_at").where("revised")
         matches = actuals.match(due, hours.rows_of(self.observed, "observed_at").drop("revised"))
         self.actuals.upsert(matches.where("payload_id IS NOT NULL"), ["observed_at", "payload_id"])

@@ -148,8 +148,9 @@ def prediction_log(draw: random.Random) -> list[dict]:
     rows += [row(city, f"2024-12-31T23:{m}:00", **waiting) for city in (BUSY, QUOTED) for m in (10, 30, 59)]
     rows += [row(BUSY, (datetime(2023, 12, 25) + timedelta(hours=15 * n)).isoformat()) for n in range(40)]
     rows += [row("All", f"2025-01-01T00:{m}:00", pred_temp=0.1, actual_temp=0.1, actual_hum=0.1) for m in (10, 20, 30)]
-    rows += [row(QUOTED, "2024-04-01T00:00:00", **{name: None}) for name in ("current_dwpt", "current_temp", "pred_hum")]
-    rows += [row(QUOTED, "2024-04-08T00:00:00", current_coco=None, pred_temp=-0.125, pred_wspd=5.0, actual_wspd=3.0)] * 7
+    for lacking in ("current_dwpt", "current_temp", "pred_hum"):
+        rows.append(row(QUOTED, "2024-04-01T00:00:00", **{lacking: None}))
+    rows += [row(QUOTED, "2024-04-08T00:00:00", current_coco=None, pred_temp=-0.125)] * 7
     return [{"id": number, **values} for number, values in zip(draw.sample(range(1, 100), len(rows)), rows)]
 
 

@@ -46,6 +46,7 @@ def awkward_dir(tmp_path_factory) -> str:
 def as_if_huge(spark, monkeypatch):
     """Lower every size limit, so that small tables take the plans meant for large and skewed ones."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 2)
     monkeypatch.setattr(quantiles, "HISTOGRAM_VALUES", 2)
     with ExitStack() as stack:

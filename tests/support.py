@@ -32,12 +32,15 @@ def write_table(folder: str | os.PathLike, name: str, rows: Iterable[Mapping]) -
     return path
 
 
-def stopping_at_write(number: int, writes: Iterator[int] | None = None) -> AbstractContextManager:
-    """Make one write, counted from 0, fail after its data is on disk and before it is marked as finished."""
+def stopping_at_write(number: int, writes: Iterator[int] | None = None, under: str = "") -> AbstractContextManager:
+    """Make one write fail after its data is on disk and before it is marked as finished.
+
+    Writes are counted from 0, and only those to paths that contain `under`.
+    """
     writes, write_text = writes or count(), Location.write_text
 
     def write_or_stop(location: Location, text: str) -> None:
-        if next(writes) == number:
+        if under in location.qualified() and next(writes) == number:
             raise InterruptedError("stopped for the test")
         write_text(location, text)
 

@@ -47,10 +47,11 @@ def test_temperature_summary(spark, folder):
 
 def test_error_quantiles(spark, folder):
     log = pd.read_parquet(f"{folder}/prediction_log.parquet")
+    months = log.timestamp.str[:7]
     errors = {
         (month, metric): values
         for metric in METRICS
-        for month, values in (log[f"pred_{metric}"] - log[f"actual_{metric}"]).abs().dropna().groupby(log.timestamp.str[:7])
+        for month, values in (log[f"pred_{metric}"] - log[f"actual_{metric}"]).abs().dropna().groupby(months)
     }
     rows = ledger.approx_error_quantiles(spark, folder).collect()
     assert sorted((row.issue_month, row.metric) for row in rows) == sorted(errors)

@@ -4,9 +4,12 @@ import sys
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from hourcast import schemas
 from hourcast.functions import metrics, text, times, weather
+from hourcast.functions.json_bodies import read_object
+from hourcast.sources import live
 from tests.support import assert_rows, instant
 
 
@@ -79,3 +82,20 @@ def test_name_forms(spark):
     names = [" Öl  Ven\t", " ", None]
     assert _apply(spark, text.name_key("value"), "string", *names) == ["öl  ven", None, None]
     assert _apply(spark, text.plain_words("value"), "string", "L'Île-Zø, é?") == [["l", "ile", "zo", "e"]]
+
+
+def test_no_cut_off_or_extended_body_passes_as_json(spark):
+    # The corrupted bodies are made up for the test.
+    whole = '{"main": {"temp": 1, "humidity": 2, "pressure": 3}, "note": "]}", "weather": [{"id": 800}]}'
+    broken = [whole[:length] for length in range(len(whole))]
+    broken += [whole + tail for tail in ("]}", ",1", ',"x":1', '],"x":[1', "\0", "// note")]
+    found = _apply(spark, read_object("value", live.BODY), "string", whole, *broken)
+    assert found[0]["weather"] == [{"id": 800}] and not any(found[1:])
+
+
+def test_a_member_of_the_wrong_type_costs_only_itself(spark):
+    schema = schemas.struct(a=ArrayType(schemas.DOUBLE), b=schemas.struct(c=schemas.DOUBLE), d=schemas.DOUBLE)
+    bodies = ['{"a": [1, "2", true, [3], null, 4e-1], "b": [5], "d": -0.1}', '{"d": 1, "d": 2}']
+    found = _apply(spark, read_object("value", schema), "string", *bodies)
+    assert found[0] == {"a": [1, None, None, None, None, 0.4], "b": {"c": None}, "d": -0.1}
+    assert found[1]["d"] == 2

@@ -62,7 +62,8 @@ def test_most_damaged_names_of_a_real_gazetteer_are_recovered(spark, data_dir, t
     def damaged(name: str) -> str:
         at = draw.randrange(len(name) - 1)
         slip = draw.choice([name[at + 1], "q" + name[at + 1], "q" + name[at : at + 2], name[at + 1] + name[at]])
-        return draw.choice(["{}", "weather in {}", "will it rain near {} today?"]).format(name[:at] + slip + name[at + 2 :])
+        sentence = draw.choice(["{}", "weather in {}", "will it rain near {} today?"])
+        return sentence.format(name[:at] + slip + name[at + 2 :])
 
     names = [name.strip() for name in places.city]
     found = _search(spark, tmp_path, places.to_dict("records"), [damaged(name) for name in names])

@@ -86,15 +86,16 @@ def test_lookup_is_a_plain_join(spark, how):
     extras = {"hot": [1], "a": [2, 3]}
     expected = [(*row, extra) for row in values for extra in extras.get(row[0], [None] if how == "left" else [])]
     rows = spark.createDataFrame(values, "key string, value double")
-    assert_rows(Lookup(table, ["key"]).attach(rows, ["value"], how), expected)
+    assert_rows(Lookup(table, ["key"]).attach(rows, how), expected)
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark):
+@pytest.mark.parametrize("key", ["hot", None])
+def test_lookup_spreads_copies_of_one_row_when_it_cannot_broadcast(spark, key):
     table = Lookup(spark.createDataFrame([("hot", 1)], "key string, extra int"), ["key"])
+    copies = spark.range(0, 6400, 1, 64).select(F.lit(key).cast("string").alias("key"))
     with setting(spark, "spark.sql.shuffle.partitions", 8):
-        joined = table.attach(spark.range(8000).withColumn("key", F.lit("hot")), ["id"], "inner")
-        assert _largest_share(joined) < 0.2
+        assert _largest_share(table.attach(copies)) <= 0.25
 
 
 @pytest.mark.parametrize("within", [None, timedelta(minutes=20), timedelta(hours=1), timedelta(hours=5)])

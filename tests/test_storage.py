@@ -121,7 +121,8 @@ def test_only_complete_versions_load(spark, awkward_dir, tmp_path):
     weights, model_dir = table_path(awkward_dir, "model_weights"), str(tmp_path / "models")
     store.import_weights(load(spark, awkward_dir, "model_weights"), model_dir)
     rows = load(spark, awkward_dir, "training_rows")
-    assert_same(store.load(spark, model_dir, "copy of/v2").predict(rows), store.load(spark, weights, "v2").predict(rows))
+    imported, original = store.load(spark, model_dir, "copy of/v2"), store.load(spark, weights, "v2")
+    assert_same(imported.predict(rows), original.predict(rows))
 
     failures = [
         (model_dir, "v3", "temp lacks intercept, temp, dwpt;"),

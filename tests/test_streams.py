@@ -25,6 +25,11 @@ STREAMS = {
     "latest_daily_forecast": (feeds.LatestDailyForecast, {"payloads": "forecast_payloads"}, {}),
     "predict_and_log": (predictions.PredictAndLog, {"payloads": "live_payloads"}, {"models": "model_weights"}),
     "daily_accuracy": (predictions.DailyAccuracy, {"payloads": "live_payloads"}, {"models": "model_weights"}),
+    "keep_ledger": (
+        predictions.KeepLedger,
+        {"payloads": "live_payloads"},
+        {"models": "model_weights", "earlier_log": "prediction_log"},
+    ),
     "record_actuals": (predictions.RecordActuals, {"predictions": "prediction_log", "payloads": "live_payloads"}, {}),
     "apply_actual_updates": (
         predictions.ApplyActualUpdates,

@@ -1,4 +1,4 @@
-"""Tree ensembles are judged by held-out accuracy. The tests pass small ones, as the defaults take minutes."""
+"""Tree ensembles are tested by held-out accuracy. The tests pass small ones, as the defaults take minutes."""
 
 from __future__ import annotations
 
@@ -80,7 +80,8 @@ def test_the_comparison_ranks_all_models_on_one_split(spark, data_dir, tmp_path)
     assert list(errors) == ["boosted", "boosted_deep", "forest", "linear"]
     assert errors.linear.tolist() == pytest.approx(rmse(Fit(train).errors(test)))
     assert (errors.div(_error_of_the_mean(train, test), axis=0).mean() < 0.75).all()
-    assert sorted(result[result.is_best][["target", "model"]].itertuples(False)) == sorted(errors.idxmin(axis=1).items())
+    best = result[result.is_best]
+    assert sorted(zip(best.target, best.model)) == sorted(errors.idxmin(axis=1).items())
 
 
 def test_a_mixed_set_serves_trees_for_humidity_and_lines_for_the_rest(spark, data_dir, tmp_path):
