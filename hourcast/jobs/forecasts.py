@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast import schemas
 from hourcast.operators import provider_forecasts
-from hourcast.scratch import materialize
+from hourcast.scratch import discarding_intermediates, materialize
 from hourcast.sources import forecasts, formats, series
 from hourcast.sources.forecasts import KINDS
 from hourcast.sources.published import publish
@@ -16,6 +16,7 @@ def _parse(spark: SparkSession, payloads: str, kind: str) -> DataFrame:
     return materialize(forecasts.parse_responses(formats.read(spark, payloads, schemas.FORECAST_PAYLOADS), KINDS[kind]))
 
 
+@discarding_intermediates()
 def flatten_forecasts(spark: SparkSession, kind: str, payloads: str, output: str) -> DataFrame:
     """Publish the landed forecasts as one row per response and time, and the rejected responses."""
     parsed = _parse(spark, payloads, kind)
@@ -23,6 +24,7 @@ def flatten_forecasts(spark: SparkSession, kind: str, payloads: str, output: str
     return publish(output, tables)["forecasts"]
 
 
+@discarding_intermediates()
 def serve_forecasts(
     spark: SparkSession, kind: str, requests: str, places: str, payloads: str, output: str
 ) -> DataFrame:

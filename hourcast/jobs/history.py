@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourcast import schemas
 from hourcast.operators import cleaning, labels, profile
 from hourcast.operators.quantiles import approximate_quantiles, exact_quantiles
-from hourcast.scratch import materialize
+from hourcast.scratch import discarding_intermediates, materialize
 from hourcast.session import run_together
 from hourcast.sources import city_csv, city_files, formats
 from hourcast.sources.history import LINE_KEY, STORED_HISTORY, bad_lines_table, history_table, merge_files, read_history
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 CityFiles = str | Mapping[str, str | Sequence[str]]
 
 
+@discarding_intermediates()
 def ingest_city_files(spark: SparkSession, files: CityFiles, output: str) -> DataFrame:
     """Load the cities' CSV files into one history table, and their bad lines into a quarantine.
 
@@ -40,6 +41,7 @@ def ingest_city_files(spark: SparkSession, files: CityFiles, output: str) -> Dat
     return table.read().select("file_id", *schemas.HISTORY.names)
 
 
+@discarding_intermediates()
 def merge_deliveries(
     spark: SparkSession, deliveries: str, output: str, earlier_history: str | None = None
 ) -> DataFrame:
@@ -55,6 +57,7 @@ def merge_deliveries(
     return table.read().fillna({"action": "kept"}).select(*schemas.HISTORY.names, "action")
 
 
+@discarding_intermediates()
 def profile_history(spark: SparkSession, history: str, output: str) -> DataFrame:
     """Publish the exploration reports on raw history and return each city's temperature summary."""
     rows = read_history(spark, history)
@@ -68,6 +71,7 @@ def profile_history(spark: SparkSession, history: str, output: str) -> DataFrame
     return publish(output, reports)["temperature_summary"]
 
 
+@discarding_intermediates()
 def clean_history(
     spark: SparkSession, history: str, output: str, by_city: bool = False, approximate: bool = False
 ) -> DataFrame:
@@ -82,6 +86,7 @@ def clean_history(
     return cleaned
 
 
+@discarding_intermediates()
 def export_training_table(spark: SparkSession, files: CityFiles, output: str, strict: bool = False) -> DataFrame:
     """Load, clean and label the cities' CSV files, and publish the training table as CSV with the bad lines.
 

@@ -11,37 +11,36 @@ from hourcast import schemas
 from hourcast.functions.times import utc_date
 from hourcast.functions.values import all_null
 from hourcast.operators import actuals, dashboard
+from hourcast.operators.city_hours import CityHours
+from hourcast.operators.grouping import distinct_days
 from hourcast.schemas import ACTUAL_COLUMNS
-from hourcast.scratch import materialize
+from hourcast.scratch import discarding_intermediates, materialize
 from hourcast.session import run_together
 from hourcast.sources import formats, live
-from hourcast.sources.ledger import Ledger, read_ledger
+from hourcast.sources.ledger import Ledger, open_rows, read_ledger
 from hourcast.sources.published import publish
 
 
+@discarding_intermediates()
 def backfill_actuals(spark: SparkSession, payloads: str, ledger: str, earlier_log: str | None = None) -> DataFrame:
     """Fill pending predictions with the live reading that was current when they fell due.
 
     Returns every ledger row with its `status`: `filled` from the reading `payload_id`, still `pending`, or
     `kept` with the actuals that it had.
     """
-    # Redeliveries need no shuffle of their own here, as matching keeps one reading per instant anyway.
-    parsed = live.parse_payloads(formats.use_all_cores(formats.read(spark, payloads, schemas.LIVE_PAYLOADS)))
-    book, observations = run_together(
-        spark,
-        [
-            lambda: Ledger(spark, ledger).start_from(earlier_log),
-            lambda: materialize(actuals.as_observations(live.readings(parsed))),
-        ],
-    )
-    observed_days = [day for (day,) in observations.select(utc_date("observed_at")).distinct().collect()]
-    issue_days = {day - timedelta(days=back) for day in observed_days for back in (0, 1)}
-    book.fill_actuals(book.table.read(issue_days), observations)
+    book, feed = Ledger(spark, ledger).start_from(earlier_log), formats.read(spark, payloads, schemas.LIVE_PAYLOADS)
+    feed_days = distinct_days(feed, utc_date("fetched_at"))
+    waiting = open_rows(book.table.read({day - timedelta(days=back) for day in feed_days for back in (0, 1)}))
+
+    # Parsing is the costly part, so only payloads that lie near a due time get that far.
+    nearby = CityHours(waiting, "due_at", context=(-1,)).select(formats.use_all_cores(feed), "fetched_at")
+    book.fill_actuals(waiting, materialize(actuals.as_observations(live.readings(live.parse_payloads(nearby)))))
 
     status = F.when(F.isnotnull("payload_id"), "filled").when(all_null(ACTUAL_COLUMNS), "pending").otherwise("kept")
     return book.read().select("id", "city", "timestamp", status.alias("status"), "payload_id", *ACTUAL_COLUMNS)
 
 
+@discarding_intermediates()
 def apply_actual_updates(spark: SparkSession, updates: str, ledger: str, earlier_log: str | None = None) -> DataFrame:
     """Merge fetched actuals into the ledger by id, the latest update winning, and return the ledger."""
     book = Ledger(spark, ledger).start_from(earlier_log)
@@ -49,6 +48,7 @@ def apply_actual_updates(spark: SparkSession, updates: str, ledger: str, earlier
     return book.read().select(*schemas.LEDGER.names)
 
 
+@discarding_intermediates()
 def build_dashboard(spark: SparkSession, ledger: str, output: str) -> DataFrame:
     """Publish the ledger, newest first, and its filter lists as JSON records. No ledger gives empty ones."""
     rows = read_ledger(spark, ledger)

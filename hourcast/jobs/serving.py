@@ -10,7 +10,7 @@ from hourcast import schemas
 from hourcast.jobs.training import train_and_store
 from hourcast.models import linear, scoring, store
 from hourcast.models.store import LATEST
-from hourcast.scratch import materialize
+from hourcast.scratch import discarding_intermediates, materialize
 from hourcast.session import run_together
 from hourcast.sources import formats, live
 from hourcast.sources.history import read_history
@@ -24,6 +24,7 @@ def import_models(spark: SparkSession, weights: str, model_dir: str) -> DataFram
     return linear.check_weights(store.stored_weights(spark, model_dir))
 
 
+@discarding_intermediates()
 def score_history(spark: SparkSession, history: str, models: str, output: str, version: str = LATEST) -> DataFrame:
     """Publish a stored version's predictions for every row of raw history."""
     scored = scoring.score_history(read_history(spark, history), store.load(spark, models, version))
@@ -36,6 +37,7 @@ def parse_live_payloads(spark: SparkSession, payloads: str, output: str) -> Data
     return publish_with_rejects(output, parsed, "readings", live.READINGS.names, live.REJECTS.names)
 
 
+@discarding_intermediates()
 def predict_live(spark: SparkSession, payloads: str, models: str, output: str, version: str = LATEST) -> DataFrame:
     """Publish a prediction for every valid live payload, and the invalid payloads with their reasons."""
     model_set = store.load(spark, models, version)
@@ -52,6 +54,7 @@ def retrain_and_serve(
     return predict_live(spark, payloads, model_dir, output, version)
 
 
+@discarding_intermediates()
 def predict_and_log(
     spark: SparkSession,
     payloads: str,

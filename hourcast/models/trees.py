@@ -57,12 +57,15 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient-boosted trees with squared loss."""
+    """Settings of gradient-boosted trees with squared loss.
+
+    A label that spans a gap can be far off. Without a least leaf size, boosting learns such rows by heart.
+    """
 
     rounds: int = 200
     rate: float = 0.05
     depth: int = 6
-    min_leaf_rows: int = 1
+    min_leaf_rows: int = 20
     seed: int = SEED
 
     def estimator(self) -> GBTRegressor:
@@ -78,7 +81,7 @@ class Boosting:
 
 FOREST = Forest()
 BOOSTED = Boosting()
-BOOSTED_DEEP = Boosting(depth=8, min_leaf_rows=20)
+BOOSTED_DEEP = Boosting(depth=8)
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,19 +1,22 @@
-"""The part of a stored table that a batch can affect."""
+"""Narrowing large tables down to the cities and hours that some rows can affect."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.times import add_hours, hour_start, utc_date
+from hourcast.operators.grouping import distinct_days
 from hourcast.operators.joins import Lookup
 from hourcast.sources.stored_table import StoredTable
 
 
 class CityHours:
-    """The UTC hours, per city, around some rows. Recomputing only these keeps a batch's cost small.
+    """The UTC hours, per city, around some rows.
 
     Counted in hours from each row's own, those at the `revised` offsets need new results, and those at the
     `context` offsets are needed only as input for them.
@@ -27,9 +30,15 @@ class CityHours:
             .agg(F.bool_or(F.col("offset").isin(*revised)).alias("revised"))
         )
         self._cells = Lookup(cells, ["city", "_hour"])
-        self._days = [day for (day,) in self._cells.table.select(utc_date("_hour")).distinct().collect()]
+
+    @cached_property
+    def days(self) -> list[date]:
+        return distinct_days(self._cells.table, utc_date("_hour"))
+
+    def select(self, rows: DataFrame, instant: Column | str) -> DataFrame:
+        """The rows whose city and `instant` lie in these hours, with the flag `revised`."""
+        return self._cells.attach(rows.withColumn("_hour", hour_start(instant)), how="inner").drop("_hour")
 
     def rows_of(self, table: StoredTable, instant: Column | str) -> DataFrame:
-        """The rows in these hours, with the flag `revised`, of a table filed by the UTC date of `instant`."""
-        rows = table.read(self._days).withColumn("_hour", hour_start(instant))
-        return self._cells.attach(rows, how="inner").drop("_hour")
+        """`select` on a table that is filed by the UTC date of `instant`. Other days are not read."""
+        return self.select(table.read(self.days), instant)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -44,3 +45,8 @@ def aggregate_each(groups: GroupedData, label: str, names: Iterable[str], figure
 def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
     """The row count of the largest group."""
     return rows.groupBy(*by).agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0] or 0
+
+
+def distinct_days(rows: DataFrame, day: Column) -> list[date]:
+    """The days on which rows fall. The calendar bounds their number, however many rows there are."""
+    return [found for (found,) in rows.select(day).distinct().collect()]

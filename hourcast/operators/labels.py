@@ -19,6 +19,9 @@ SEED = 42
 TRAIN = "split = 'train'"
 TEST = "split = 'test'"
 
+# Rows of one city may share a time. Their measures then decide, so that labels don't depend on input order.
+_SERIES_ORDER = ("time", *MEASURES)
+
 
 def attach_labels(cleaned: DataFrame, strict: bool = False) -> DataFrame:
     """The training table: each cleaned row with the four targets of its city's next row.
@@ -27,7 +30,7 @@ def attach_labels(cleaned: DataFrame, strict: bool = False) -> DataFrame:
     gives labels. Rows without labels stay, with nulls.
     """
     sources = {"_next_time": "time", **{f"target_{target}": target for target in TARGETS}}
-    rows = with_next(cleaned, ["city"], ascending(["time", *MEASURES]), sources)
+    rows = with_next(cleaned, ["city"], ascending(_SERIES_ORDER), sources)
     if strict:
         on_time = F.col("_next_time") == due_time("time")
         rows = rows.withColumns({name: F.when(on_time, F.col(name)) for name in sources})
@@ -57,11 +60,22 @@ def ordered_split(
     return numbered.select("position", split.alias("split"), *rows.columns)
 
 
+def _side_by_position(count: Column, train_share: Fraction) -> Column:
+    return _side(F.col("position") * train_share.denominator <= count * train_share.numerator)
+
+
 def split_within_cities(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
     """Add `split`: each city trains on its earlier rows and is tested on its latest."""
     numbered = number_within(rows, ["city"], _total_order(rows.drop("city"), ["time"]))
-    trains = F.col("position") * train_share.denominator <= F.col("group_size") * train_share.numerator
-    return numbered.select(*rows.columns, _side(trains).alias("split"))
+    return numbered.select(*rows.columns, _side_by_position(F.col("group_size"), train_share).alias("split"))
+
+
+def label_and_split_within_cities(cleaned: DataFrame, target: str, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
+    """`attach_labels`, `labelled` and `split_within_cities` for one target that is never null, in a single sort."""
+    label = f"target_{target}"
+    numbered = number_within(cleaned, ["city"], ascending(_SERIES_ORDER), following={label: target})
+    split = _side_by_position(F.col("group_size") - 1, train_share)
+    return labelled(numbered, [target]).select(*cleaned.columns, label, split.alias("split"))
 
 
 def random_split(rows: DataFrame, train_share: Fraction = TRAIN_SHARE, seed: int = SEED) -> DataFrame:

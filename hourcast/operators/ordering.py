@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourcast.operators.grouping import largest_group
@@ -45,27 +45,37 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> tuple[
     return stored.withColumn(name, start + F.col(name) % 2**_ROW_BITS), sum(sizes.values())
 
 
-def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str = "position") -> DataFrame:
-    """Number each group's rows from 1 and add `group_size`. The `by` columns must not be null."""
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Order, name: str = "position", following: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 and add `group_size`. The `by` columns must not be null.
+
+    `following` adds next-row values as `with_next` does, from the same sort.
+    """
     if largest_group(rows, by) <= WINDOW_ROWS:
         group = Window.partitionBy(*by).orderBy(*order)
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns(
-            {name: F.row_number().over(group).cast("long"), "group_size": F.count("*").over(whole)}
-        )
+        numbers = {name: F.row_number().over(group).cast("long"), "group_size": F.count("*").over(whole)}
+        return rows.withColumns({**_next_by_window(group, following or {}), **numbers})
     numbered, _ = number_rows(rows, [*by, *order], name)
-    spans = numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
-    placed = Lookup(spans, by).attach(numbered)
+    spans = Lookup(numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size")), by)
+    placed = spans.attach(_next_by_number(numbered, name, by, following) if following else numbered)
     return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
 def with_next(rows: DataFrame, by: Sequence[str], order: Order, sources: Mapping[str, str]) -> DataFrame:
     """Add values of the group's next row, null on its last. `sources` maps new columns to existing ones."""
     if largest_group(rows, by) <= WINDOW_ROWS:
-        group = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumns({new: F.lead(old).over(group) for new, old in sources.items()})
+        return rows.withColumns(_next_by_window(Window.partitionBy(*by).orderBy(*order), sources))
     numbered, _ = number_rows(rows, [*by, *order], "_row")
-    following = numbered.select(
-        (F.col("_row") - 1).alias("_row"), *by, *(F.col(old).alias(new) for new, old in sources.items())
-    )
-    return numbered.join(following, ["_row", *by], "left").select(*rows.columns, *sources)
+    return _next_by_number(numbered, "_row", by, sources).drop("_row")
+
+
+def _next_by_window(group: WindowSpec, sources: Mapping[str, str]) -> dict[str, Column]:
+    return {new: F.lead(old).over(group) for new, old in sources.items()}
+
+
+def _next_by_number(numbered: DataFrame, number: str, by: Sequence[str], sources: Mapping[str, str]) -> DataFrame:
+    values = [F.col(old).alias(new) for new, old in sources.items()]
+    following = numbered.select((F.col(number) - 1).alias(number), *by, *values)
+    return numbered.join(following, [number, *by], "left").select(*numbered.columns, *sources)

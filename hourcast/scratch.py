@@ -14,7 +14,7 @@ from hourcast.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+_made_in_block: ContextVar[list[Location] | None] = ContextVar("made_in_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,24 +46,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     if (made := _made_in_block.get()) is not None:
-        made.append(path)
+        made.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the tables that `materialize` wrote inside it, and nothing else.
+def discarding_intermediates() -> Iterator[None]:
+    """When a block or decorated function ends, remove the tables that `materialize` wrote in it, and nothing else.
 
-    A stream would otherwise leave some behind for every batch. Frames that read them must not outlive the block.
+    Each job and each batch of a stream would otherwise leave some behind. Frames that read them must not
+    outlive the block.
     """
-    made: list[str] = []
+    made: list[Location] = []
     token = _made_in_block.set(made)
     try:
         yield
     finally:
         _made_in_block.reset(token)
-        for path in made:
-            Location(spark, path).remove()
+        for table in made:
+            table.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

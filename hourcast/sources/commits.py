@@ -69,4 +69,6 @@ def new_commit(spark: SparkSession, path: str, kind: str, first: int | None = No
     first = number if first is None else first
     name = f"{_PREFIX}{number:010d}-{first:010d}-{kind}-{uuid.uuid4().hex[:8]}"
     yield Commit(f"{path}/{name}", number, first, kind)
+    if live_commits(spark, path) != live:
+        raise RuntimeError(f"Another job wrote to {path} at the same time. This write was dropped; run it again.")
     Location(spark, f"{path}/{name}/{_MARKER}").write_text("")

@@ -61,12 +61,12 @@ class Ledger:
         """
         rows = predictions.withColumnRenamed("payload_id", "predicted_from")
         rows = rows.withColumn("timestamp", iso_seconds(utc_clock("issued_at")))
-        logged, (low, high), (last_id,) = run_together(
+        logged, (low, high), last_id = run_together(
             self.spark,
             [
                 lambda: self.table.matching(rows, ["predicted_from"]),
                 rows.agg(F.min("predicted_from"), F.max("predicted_from")).fillna(0).first,
-                self.read().agg(F.max("id")).fillna(0).first,
+                lambda: self.table.greatest("id") or 0,
             ],
         )
         rows = rows.join(logged, "predicted_from", "left_anti")
@@ -77,20 +77,9 @@ class Ledger:
         return self.table.append(rows.withColumn("id", F.col("position") + last_id).to(STORED_LEDGER))
 
     def fill_actuals(self, rows: DataFrame, observations: DataFrame) -> None:
-        """Give the pending ones among some of the ledger's rows the observation current when they fell due.
-
-        A match made from an incomplete feed is provisional: a better one replaces it. Actuals that came from
-        elsewhere stay.
-        """
-        # `timestamp` is cut to seconds. Going by it, a prediction's own reading could pass for a later one.
-        candidates = (
-            rows.where(all_null(ACTUAL_COLUMNS) | F.isnotnull("payload_id"))
-            .withColumn("due_at", F.coalesce("due_at", actuals.due_by_timestamp()))
-            .withColumn("_held", F.struct(*_MATCH_ORDER))
-            .drop(*ACTUAL_COLUMNS, *_MATCH_ORDER)
-        )
-        improved = actuals.match(candidates, observations).where(F.struct(*_MATCH_ORDER) > F.col("_held"))
-        self.table.put(improved)
+        """Give some `open_rows` the observation current when they fell due, unless they hold a later one."""
+        held = rows.withColumn("_held", F.struct(*_MATCH_ORDER)).drop(*ACTUAL_COLUMNS, *_MATCH_ORDER)
+        self.table.put(actuals.match(held, observations).where(F.struct(*_MATCH_ORDER) > F.col("_held")))
 
     def apply_updates(self, updates: DataFrame) -> None:
         """Merge fetched actuals by id. The latest update wins, also over one that was merged earlier.
@@ -105,6 +94,16 @@ class Ledger:
         self.table.put(merged.where(F.struct(*_UPDATE_ORDER) > F.col("_held")).to(STORED_LEDGER))
 
 
+def open_rows(stored: DataFrame) -> DataFrame:
+    """The stored rows that a reading may fill, with their `due_at`.
+
+    These are the pending ones, and those matched before, since the feed may have been incomplete then.
+    """
+    # `timestamp` is cut to seconds. Going by it, a prediction's own reading could pass for a later one.
+    due_at = F.coalesce("due_at", actuals.due_by_timestamp())
+    return stored.where(all_null(ACTUAL_COLUMNS) | F.isnotnull("payload_id")).withColumn("due_at", due_at)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a ledger folder or of a plain Parquet log; none if nothing has been logged there yet."""
     table = Ledger(spark, path).table

@@ -8,7 +8,7 @@ replace. Every write is atomic and may be repeated without effect.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourcast import schemas
-from hourcast.operators.grouping import keep_greatest
+from hourcast.operators.grouping import distinct_days, keep_greatest
 from hourcast.scratch import materialize
 from hourcast.sources.commits import COMMIT_COLUMN, Commit, live_commits, new_commit
 
@@ -41,6 +41,7 @@ class StoredTable:
     schema: StructType
     key: Sequence[str]
     day: Column | None = None
+    _greatest: dict = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(live_commits(self.spark, self.path))
@@ -49,9 +50,18 @@ class StoredTable:
         """What the table holds now, or just some days of it. Later writes don't affect the result."""
         return self._resolve(live_commits(self.spark, self.path), days)
 
+    def greatest(self, column: str) -> object | None:
+        """The greatest stored value of a column that no update changes. Each call scans only new commits."""
+        commits = live_commits(self.spark, self.path)
+        scanned, value = self._greatest.get(column, ((), None))
+        (newer,) = self._scan([c for c in commits if c not in scanned], None).agg(F.max(column)).first()
+        value = max((found for found in (value, newer) if found is not None), default=None)
+        self._greatest[column] = commits, value
+        return value
+
     def days_of(self, rows: DataFrame) -> list[date] | None:
-        """The days on which rows fall, for `read`. The calendar bounds their number."""
-        return None if self.day is None else [day for (day,) in rows.select(self.day).distinct().collect()]
+        """The days on which rows fall, for `read`."""
+        return None if self.day is None else distinct_days(rows, self.day)
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of `rows` in its day and the `on` columns.

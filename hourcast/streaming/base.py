@@ -75,5 +75,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        with discarding_intermediates(self.spark):
+        with discarding_intermediates():
             self.process(batch, batch_id)

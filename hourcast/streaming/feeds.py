@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourcast import schemas
 from hourcast.functions.times import due_time, hour_start, utc_date
 from hourcast.functions.weather import condition_label
+from hourcast.operators.city_hours import CityHours
 from hourcast.operators.grouping import keep_greatest
 from hourcast.schemas import BOOLEAN, DATE, INSTANT, LONG, MEASURES, TARGETS, TEXT, each, struct
 from hourcast.scratch import materialize
@@ -17,7 +18,6 @@ from hourcast.sources.forecasts import DAILY
 from hourcast.sources.formats import use_all_cores
 from hourcast.sources.history import bad_lines_table, history_table, merge_files
 from hourcast.streaming.base import StreamJob
-from hourcast.streaming.hours import CityHours
 
 _FETCH = {"city": TEXT, "payload_id": LONG, "fetched_at": INSTANT}
 _FETCH_ORDER = ("fetched_at", "payload_id")

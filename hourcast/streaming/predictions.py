@@ -11,14 +11,14 @@ from hourcast.functions.times import hour_start, utc_date, utc_instant
 from hourcast.models import scoring, store
 from hourcast.models.store import LATEST
 from hourcast.operators import actuals
+from hourcast.operators.city_hours import CityHours
 from hourcast.operators.grouping import aggregate_each
 from hourcast.schemas import ACTUAL_COLUMNS, LEDGER_NAMES, METRICS, PREDICTED_COLUMNS, TARGETS
 from hourcast.scratch import materialize
 from hourcast.session import run_together
 from hourcast.sources import live
-from hourcast.sources.ledger import Ledger
+from hourcast.sources.ledger import Ledger, open_rows
 from hourcast.streaming.base import StreamJob
-from hourcast.streaming.hours import CityHours
 
 _DUE = {"id": schemas.LONG, "city": schemas.TEXT, "due_at": schemas.INSTANT}
 _MATCH = {"payload_id": schemas.LONG, "observed_at": schemas.INSTANT, **schemas.each(ACTUAL_COLUMNS)}
@@ -146,7 +146,7 @@ class KeepLedger(StreamJob):
                 lambda: self.rejects.insert_new(live.rejects(parsed)),
             ],
         )
-        affected = hours.rows_of(self.ledger.table, utc_instant("timestamp")).where("revised")
+        affected = open_rows(hours.rows_of(self.ledger.table, utc_instant("timestamp")).where("revised"))
         self.ledger.fill_actuals(materialize(affected), hours.rows_of(self.observed, "observed_at").drop("revised"))
 
     def result(self) -> DataFrame:

@@ -16,10 +16,12 @@ from hourcast.jobs.upkeep import list_superseded
 from hourcast.models import store
 from hourcast.models.linear import LinearModels, ModelError
 from hourcast.models.store import ModelSet
+from hourcast.session import run_together
 from hourcast.sources import stored_table
 from hourcast.sources.commits import live_commits
+from hourcast.sources.files import Location
 from hourcast.sources.formats import load, table_path
-from hourcast.sources.published import current_release, locate, publish
+from hourcast.sources.published import current_release, locate, new_release, publish
 from hourcast.sources.stored_table import StoredTable
 from tests.support import assert_rows, assert_same, stopping_at_write
 
@@ -93,6 +95,12 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), [_row(1, 2)])
 
 
+def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="at the same time"), new_release(spark, str(tmp_path)):
+        publish(str(tmp_path), {"a": spark.range(2)})
+    assert spark.read.parquet(locate(spark, str(tmp_path), "a")).count() == 2
+
+
 def test_a_release_replaces_all_its_tables_or_none(spark, tmp_path):
     output = str(tmp_path)
     publish(output, {"a": spark.range(1), "b": spark.range(1)})
@@ -141,6 +149,14 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_discards_its_own_intermediates_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.discarding_intermediates():
+        (files,) = run_together(spark, [lambda: scratch.materialize(earlier).inputFiles()])
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
