@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from hourcast.plans.history_sql import RAW_HISTORY, each
 from hourcast.plans.serving_sql import utc
 from hourcast.schemas import DAILY_VARIABLES, HOURLY_VARIABLES
@@ -29,15 +31,15 @@ WHERE city NOT NULL AND place_id IS NULL GROUP BY name
 
 
 def _flattened(kind: str, variables: tuple[str, ...], time_pattern: str) -> str:
-    json_list = f"if(json_type(body, '$.{kind}.{{0}}') = 'ARRAY', body ->> '$.{kind}.{{0}}[*]', NULL) AS {{0}}"
+    shape = json.dumps({kind: {"time": ["VARCHAR"], **dict.fromkeys(variables, ["DOUBLE"])}})
     return f"""
     WITH bodies AS (
         SELECT DISTINCT response_id, place_id, fetched_at, if(json_valid(payload), payload, NULL) AS body
         FROM forecast_payloads WHERE kind = '{kind}'
     ),
-    lists AS (SELECT *, {each(json_list, ["time", *variables])} FROM bodies)
+    lists AS MATERIALIZED (SELECT * EXCLUDE (body), unnest(from_json(body, '{shape}').{kind}) FROM bodies)
     SELECT response_id, place_id, {utc("fetched_at")} AS fetched_at, try_cast(unnest(time) AS TIMESTAMP) AS datetime,
-           {each("try_cast(unnest({0}) AS DOUBLE) AS {0}", variables)}
+           {each("unnest({0}) AS {0}", variables)}
     FROM lists
     WHERE {each("len({0}) = len(time)", variables, " AND ")}
       AND len(time) = len([

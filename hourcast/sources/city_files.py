@@ -2,12 +2,13 @@
 
 Each source yields the same frame of numbered lines, which `hourcast.sources.city_csv` parses.
 
-A city folder holds the files under `files/` and the list `cities.csv`, with the header `city,file`. `file` is
-a name directly under `files/`. The list may go on with the columns `file_id` and `delivered_at`.
+A city folder holds the files under `files/` and the list `cities.csv`, with the columns `city` and `file`,
+a name directly under `files/`. The list may also have the columns `file_id` and `delivered_at`.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from hourcast.sources import formats
 from hourcast.sources.city_csv import FILE_COLUMNS, header_layout, header_of, without_carriage_return
 from hourcast.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 FILE_LIST = schemas.struct(
     city=schemas.TEXT, file=schemas.TEXT, file_id=schemas.LONG, delivered_at=schemas.INSTANT
 )
@@ -53,8 +56,10 @@ def file_lines(spark: SparkSession, files: str | Mapping[str, str | Sequence[str
 
 
 def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    listing = spark.read.csv(f"{folder}/cities.csv", FILE_LIST, header=True, escape='"', multiLine=True)
-    listing = listing.withColumn("file_id", F.coalesce("file_id", F.xxhash64("city", "file", "delivered_at")))
+    texts = spark.read.csv(f"{folder}/cities.csv", header=True, escape='"', multiLine=True)
+    listing = texts.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in FILE_LIST if f.name in texts.columns})
+    own_id = F.xxhash64("city", "file", "delivered_at")
+    listing = listing.to(FILE_LIST).withColumn("file_id", F.coalesce("file_id", own_id))
     root = Location(spark, f"{folder}/files").qualified()
     name = F.substring_index(F.substr("path", F.lit(len(root) + 2)), "/", 1)
     return _read_lines(spark, [root], listing, name)
@@ -112,6 +117,9 @@ def _read_lines(spark: SparkSession, paths: list[str], listing: DataFrame, liste
         )
         .join(listing, listed_as == F.col("file"))
         .select("uri", "block", "shift", *FILE_COLUMNS, header_layout(header_of("header")).alias("layout"))
+        .transform(materialize)
     )
+    if unread := listing.join(blocks, "file_id", "left_anti").count():
+        log.warning("%d of the listed files are missing or empty.", unread)
     line_no = (F.col("serial") + F.col("shift")).cast("int").alias("line_no")
-    return lines.join(materialize(blocks), ["uri", "block"]).select(*FILE_COLUMNS, "layout", "line", line_no)
+    return lines.join(blocks, ["uri", "block"]).select(*FILE_COLUMNS, "layout", "line", line_no)

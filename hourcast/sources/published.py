@@ -56,7 +56,8 @@ def publish_with_rejects(
 ) -> DataFrame:
     """Publish rows with a `reason` as the table `rejects` and the others under `name`, in a single pass.
 
-    `kept` and `rejected` are the columns that each table needs. Returns the accepted rows as read back.
+    `kept` and `rejected` are the columns that each table needs; a table without rows gets no folder. Returns
+    the accepted rows as read back.
     """
     table = F.when(F.isnull("reason"), name).otherwise("rejects").alias("table")
     with new_release(rows.sparkSession, output) as folder:

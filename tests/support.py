@@ -48,7 +48,7 @@ def stopping_at_write(number: int, writes: Iterator[int] | None = None, under: s
 
 
 def run_sql(sql: str, data_dir: str | os.PathLike) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
         for name in TABLES:
             if os.path.exists(path := os.path.join(data_dir, f"{name}.parquet")):
                 connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
