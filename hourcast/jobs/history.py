@@ -61,12 +61,20 @@ def merge_deliveries(
 def profile_history(spark: SparkSession, history: str, output: str) -> DataFrame:
     """Publish the exploration reports on raw history and return each city's temperature summary."""
     rows = read_history(spark, history)
+    missing, summary, correlations = run_together(
+        spark,
+        [
+            lambda: materialize(profile.missing_counts(rows, ["city"])),
+            lambda: profile.temperature_summary(rows),
+            lambda: profile.correlations(formats.use_all_cores(rows)),
+        ],
+    )
     reports = {
-        "missing_by_city": profile.missing_counts(rows, ["city"]),
-        "missing_overall": profile.missing_counts(rows),
-        "temperature_summary": profile.temperature_summary(rows),
+        "missing_by_city": missing.where("column_name != 'city'"),
+        "missing_overall": profile.total_missing(missing),
+        "temperature_summary": summary,
         "hourly_profile": profile.hourly_profile(rows),
-        "correlations": profile.correlations(formats.use_all_cores(rows)),
+        "correlations": correlations,
     }
     return publish(output, reports)["temperature_summary"]
 

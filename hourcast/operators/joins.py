@@ -9,15 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast import schemas
+from hourcast.operators.skew import SALT, HotKeys
 from hourcast.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A key is hot if it has more rows than this, and also more than one in this many of all rows. The second
-# condition bounds the number of hot keys.
-HOT_KEY_ROWS = 100_000
-_MOST_HOT_KEYS = 100_000
-
 _BUCKET = timedelta(hours=1)
 _SALTS_PER_INSTANT = 1024
 
@@ -44,25 +40,13 @@ class Lookup:
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's columns to `rows`, by a left or an inner join."""
-        joined = rows.join(F.broadcast(self.table), self.key, how) if self.is_small else self._salted_join(rows, how)
+        if self.is_small:
+            joined = rows.join(F.broadcast(self.table), self.key, how)
+        else:
+            hot = HotKeys(rows, self.key)
+            joined = hot.deal(rows).join(hot.copy(self.table), [*self.key, SALT], how)
         return joined.select(*rows.columns, *(name for name in self.table.columns if name not in self.key))
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        # Hot keys are known by their hash, which has a fixed size and covers a null key too.
-        key_hash = F.xxhash64(*self.key)
-        sizes = materialize(rows.groupBy(key_hash.alias("_hash")).count())
-        piece = max(HOT_KEY_ROWS, (sizes.agg(F.sum("count")).first()[0] or 0) / _MOST_HOT_KEYS)
-        hot = sizes.where(F.col("count") > piece).select("_hash", F.ceil(F.col("count") / piece).alias("_pieces"))
-
-        def with_pieces(side: DataFrame) -> DataFrame:
-            return side.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left").fillna({"_pieces": 1})
-
-        # Dealing by input partition also separates rows that are exact copies.
-        dealt = with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
-        table = self.table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in self.key})
-        copied = with_pieces(table).withColumn("_salt", F.expr("explode(sequence(0, _pieces - 1))"))
-        return dealt.join(copied, [*self.key, "_salt"], how)
-
 
 def as_of_join(
     probes: DataFrame,
@@ -86,9 +70,9 @@ def as_of_join(
     values = [event_time, event_id, *(c for c in events.columns if c not in (key, event_time, event_id))]
     bucket = F.floor(F.unix_seconds("_at") / _BUCKET.total_seconds())
     salt = F.pmod(F.hash(probe_id), F.lit(_SALTS_PER_INSTANT))
-    probes = probes.withColumns({"_at": F.col(probe_time), "_salt": salt})
+    probes = probes.withColumns({"_at": F.col(probe_time), SALT: salt})
 
-    asked = probes.select(key, "_at", "_salt").distinct().withColumn("_bucket", bucket)
+    asked = probes.select(key, "_at", SALT).distinct().withColumn("_bucket", bucket)
     seen = (
         events.groupBy(key, F.col(event_time).alias("_at"))
         .agg(F.max(F.struct(*values)).alias("_event"))
@@ -101,11 +85,11 @@ def as_of_join(
     # Carried events have no `_at`, which sorts them ahead of everything in their bucket.
     timeline = seen.unionByName(carried, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
     sweep = Window.partitionBy(key, "_bucket").orderBy("_at")
-    answers = timeline.withColumn("_event", F.max("_event").over(sweep)).where(F.isnotnull("_salt"))
+    answers = timeline.withColumn("_event", F.max("_event").over(sweep)).where(F.isnotnull(SALT))
     if within is not None:
         answers = answers.where(F.col("_event")[event_time] > F.col("_at") - F.lit(within))
-    answers = answers.select(key, "_at", "_salt", "_event.*")
-    return probes.join(answers, [key, "_at", "_salt"], "left").drop("_at", "_salt")
+    answers = answers.select(key, "_at", SALT, "_event.*")
+    return probes.join(answers, [key, "_at", SALT], "left").drop("_at", SALT)
 
 
 def _carry_over_empty_buckets(carried: DataFrame, asked: DataFrame, key: str) -> DataFrame:

@@ -15,6 +15,7 @@ from hourcast.functions.weather import condition_label
 from hourcast.operators.grouping import aggregate_each
 from hourcast.operators.ordering import ascending, number_within
 from hourcast.operators.quantiles import exact_quantiles, sketched
+from hourcast.operators.skew import gather_if_scattered
 
 NUMERIC_COLUMNS = schemas.RAW_MEASURES + schemas.CALENDAR
 
@@ -27,13 +28,20 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 
 def missing_counts(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each group and each other column: `n_rows`, `n_missing` and `missing_share`."""
+    """For each group and each column: `n_rows`, `n_missing` and `missing_share`."""
 
     def figures(name: str) -> dict[str, Column]:
         return {"n_rows": F.count("*"), "n_missing": F.count_if(F.isnull(name))}
 
-    columns = [name for name in history.columns if name not in by]
-    counts = aggregate_each(without_nan(history).groupBy(*by), "column_name", columns, figures)
+    return _with_share(aggregate_each(without_nan(history).groupBy(*by), "column_name", history.columns, figures))
+
+
+def total_missing(counts: DataFrame) -> DataFrame:
+    """The `missing_counts` of all groups together, without reading the history again."""
+    return _with_share(counts.groupBy("column_name").agg(*(F.sum(n).alias(n) for n in ("n_rows", "n_missing"))))
+
+
+def _with_share(counts: DataFrame) -> DataFrame:
     return counts.withColumn("missing_share", F.try_divide("n_missing", "n_rows"))
 
 
@@ -92,7 +100,7 @@ def correlations(history: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -
     first, second = F.expr(f"int(cell DIV {width})"), F.expr(f"cell % {width}")
 
     pairs = (
-        without_nan(history)
+        without_nan(gather_if_scattered(history, ["city"], len(cells)))
         .select("city", F.array(*numbers).cast("array<double>").alias("numbers"))
         .select("*", F.expr(f"explode(array({', '.join(map(str, cells))})) AS cell"))
         .select("city", "cell", F.get("numbers", first).alias("a"), F.get("numbers", second).alias("b"))

@@ -46,7 +46,8 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nulls_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each column every city misses."""
-    return profile.missing_counts(load(spark, data_dir, "hourly_obs"), ["city"]).drop("missing_share")
+    counts = profile.missing_counts(load(spark, data_dir, "hourly_obs"), ["city"])
+    return counts.where("column_name != 'city'").drop("missing_share")
 
 
 def nulls_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def file_lines(spark: SparkSession, files: str | Mapping[str, str | Sequence[str
 
 
 def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    texts = spark.read.csv(f"{folder}/cities.csv", header=True, escape='"', multiLine=True)
+    texts = formats.read(spark, f"{folder}/cities.csv", None, "csv")
     listing = texts.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in FILE_LIST if f.name in texts.columns})
     own_id = F.xxhash64("city", "file", "delivered_at")
     listing = listing.to(FILE_LIST).withColumn("file_id", F.coalesce("file_id", own_id))

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourcast.schemas import TABLES
+from hourcast.sources.files import Location
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -23,13 +24,19 @@ _READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
     # A CSV schema binds by position. Checking the header keeps reordered columns from swapping silently.
-    "csv": {**_CSV, "enforceSchema": False, "mode": "FAILFAST"},
+    # With a null marker that never occurs, an empty field is still null but a quoted empty text is not.
+    "csv": {**_CSV, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"},
     "text": {},
 }
 
 
-def read(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    return spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
+def read(spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet") -> DataFrame:
+    """Read a table. Without a schema, CSV gives the columns of its header as text."""
+    options = _READ_OPTIONS[file_format]
+    if file_format == "csv":
+        # Allowing line breaks in values makes a file unsplittable, which only Spark's own part files can afford.
+        options = {**options, "multiLine": Location(spark, f"{path}/_SUCCESS").exists()}
+    return spark.read.load(path, file_format, schema, **options)
 
 
 def write(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

@@ -21,6 +21,9 @@ from hourcast.sources.stored_table import StoredTable
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
+# By default Spark passes over a file that is dated a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A stream of Parquet files that keeps the tables in `output` current."""
@@ -54,7 +57,8 @@ class StreamJob(ABC):
         if location.exists() and not location.is_folder():
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self._files_per_batch).parquet(path)
+        options = {"maxFilesPerTrigger": self._files_per_batch, "maxFileAge": _ANY_AGE}
+        return self.spark.readStream.schema(schema).options(**options).parquet(path)
 
     def start(self, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Start or resume the stream. It ends once it has caught up, unless `every` is an interval."""

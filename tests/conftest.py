@@ -1,13 +1,12 @@
 from __future__ import annotations
 
 import os
-from contextlib import ExitStack
 
 import pytest
 
-from hourcast.operators import joins, ordering, quantiles
-from hourcast.session import build_session, setting
+from hourcast.session import build_session
 from tests import awkward_tables
+from tests.support import in_foreign_time_zone, with_tiny_limits
 
 
 @pytest.fixture(scope="session")
@@ -43,21 +42,12 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Lower every size limit, so that small tables take the plans meant for large and skewed ones."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(ordering, "WINDOW_ROWS", 2)
-    monkeypatch.setattr(quantiles, "HISTOGRAM_VALUES", 2)
-    with ExitStack() as stack:
-        stack.enter_context(setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1))
-        stack.enter_context(setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False))
-        stack.enter_context(setting(spark, "spark.sql.shuffle.partitions", 3))
+def as_if_huge(spark):
+    with with_tiny_limits(spark):
         yield
 
 
 @pytest.fixture
 def foreign_time_zone(spark):
-    """A session zone with daylight saving and an offset of half an hour."""
-    with setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
+    with in_foreign_time_zone(spark):
         yield

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from itertools import count
 from unittest import mock
@@ -13,10 +13,12 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hourcast.operators import joins, ordering, quantiles, skew
 from hourcast.schemas import TABLES
+from hourcast.session import setting
 from hourcast.sources.files import Location
 
 
@@ -32,6 +34,26 @@ def write_table(folder: str | os.PathLike, name: str, rows: Iterable[Mapping]) -
     return path
 
 
+@contextmanager
+def with_tiny_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that small tables take the plans meant for large and skewed ones."""
+    with (
+        mock.patch.object(joins, "BROADCAST_BYTES", -1),
+        mock.patch.object(skew, "HOT_KEY_ROWS", 5),
+        mock.patch.object(ordering, "WINDOW_ROWS", 2),
+        mock.patch.object(quantiles, "HISTOGRAM_VALUES", 2),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        setting(spark, "spark.sql.shuffle.partitions", 3),
+    ):
+        yield
+
+
+def in_foreign_time_zone(spark: SparkSession) -> AbstractContextManager:
+    """A session zone with daylight saving and an offset of half an hour."""
+    return setting(spark, "spark.sql.session.timeZone", "America/St_Johns")
+
+
 def stopping_at_write(number: int, writes: Iterator[int] | None = None, under: str = "") -> AbstractContextManager:
     """Make one write fail after its data is on disk and before it is marked as finished.
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 from itertools import groupby
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.operators import ordering
+from hourcast.operators import ordering, skew
 from hourcast.operators.joins import Lookup, as_of_join
 from hourcast.operators.quantiles import exact_quantiles
 from hourcast.session import setting
@@ -98,6 +99,18 @@ def test_lookup_spreads_copies_of_one_row_when_it_cannot_broadcast(spark, key):
         assert _largest_share(table.attach(copies)) <= 0.25
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@mock.patch.object(skew, "HOT_KEY_ROWS", 100)
+def test_only_scattered_keys_are_gathered_and_a_hot_one_stays_spread(spark):
+    numbers = spark.range(0, 6400, 1, 16)
+    clustered = numbers.selectExpr("id DIV 100 AS key")
+    assert skew.gather_if_scattered(clustered, ["key"], 50) is clustered
+
+    scattered = numbers.selectExpr("if(id % 3 = 0, -1, id % 200) AS key")
+    placed = skew.gather_if_scattered(scattered, ["key"], 50).withColumn("task", F.spark_partition_id())
+    assert_rows(placed.distinct().groupBy("key").count().where("count > 1"), [(-1, 3)])
+
+
 @pytest.mark.parametrize("within", [None, timedelta(minutes=20), timedelta(hours=1), timedelta(hours=5)])
 def test_as_of_join_finds_the_latest_event(spark, within):
     draw = random.Random(2)

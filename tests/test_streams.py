@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections.abc import Iterator
 from itertools import count
 
@@ -44,13 +46,14 @@ QUARANTINES = {
 
 
 def _arrivals(source: str, inbox, tables, parts: int) -> Iterator[None]:
-    """Deliver a random share of each table at every step."""
+    """Deliver a random share of each table at every step, in a file dated a month before the last."""
     for part in range(parts):
         for name in tables:
             rows = pq.read_table(table_path(source, name))
             order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
             (inbox / name).mkdir(exist_ok=True)
             pq.write_table(rows.take(order[part::parts]), inbox / name / f"{part}.parquet")
+            os.utime(inbox / name / f"{part}.parquet", (0, time.time() - part * 30 * 86400))
         yield
 
 
