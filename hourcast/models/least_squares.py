@@ -50,14 +50,14 @@ def solve(rows: Moments, width: int) -> np.ndarray:
     return _with_intercept(slopes, rows.mean)
 
 
-def solve_with_offsets(rows: Moments, between: np.ndarray, groups: Moments, width: int) -> np.ndarray:
+def solve_with_offsets(rows: Moments, within: np.ndarray, groups: Moments, width: int) -> np.ndarray:
     """Like `solve`, for a model that also has one offset per group.
 
-    The offsets absorb all variation between groups, so the slopes follow from what is left within them (the
-    Frisch-Waugh-Lovell theorem). `between` is the part of the scatter due to the group means; `groups` holds
-    the moments of those means, each counted once. The intercept is chosen so that the offsets sum to zero.
+    The offsets absorb all variation between groups, so the slopes follow from `within`, the scatter about each
+    group's own means (the Frisch-Waugh-Lovell theorem). `groups` holds the moments of those means, each counted
+    once. The intercept is chosen so that the offsets sum to zero.
     """
-    slopes = _smallest_slopes(rows.scatter - between, rows.scatter, groups.scatter, width)
+    slopes = _smallest_slopes(within, rows.scatter, groups.scatter, width)
     return _with_intercept(slopes, groups.mean)
 
 

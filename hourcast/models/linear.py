@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -163,15 +164,19 @@ def fit_with_city_offsets(
     This equals a fit with one indicator column per city, but needs only each city's means.
     """
     spark, columns = rows.sparkSession, model_columns(features, targets)
-    city_means = rows.groupBy(CITY).agg(F.count("*").alias("_n"), *(F.avg(c).alias(c) for c in columns))
+    varies = F.expr(f"array({', '.join(f'min(`{name}`) < max(`{name}`)' for name in columns)})").alias("_varies")
+    city_means = rows.groupBy(CITY).agg(F.count("*").alias("_n"), varies, *(F.avg(c).alias(c) for c in columns))
     total, cities = run_together(spark, [lambda: _overall_moments(rows, columns), lambda: materialize(city_means)])
 
     centres = map(double_sql, total.mean)
     spread = cities.selectExpr(*(f"sqrt(_n) * (`{c}` - {centre}) AS `{c}`" for c, centre in zip(columns, centres)))
-    weighted, unweighted = run_together(
-        spark, [lambda: _overall_moments(spread, columns), lambda: _overall_moments(cities, columns)]
+    anywhere = cities.selectExpr(*(f"bool_or(_varies[{index}])" for index in range(len(columns))))
+    weighted, unweighted, varies_within = run_together(
+        spark, [lambda: _overall_moments(spread, columns), lambda: _overall_moments(cities, columns), anywhere.first]
     )
-    weights = least_squares.solve_with_offsets(total, weighted.about_zero(), unweighted, len(features))
+    # For a column that is constant in every city, the subtraction leaves only rounding noise.
+    within = (total.scatter - weighted.about_zero()) * np.outer(list(varies_within), list(varies_within))
+    weights = least_squares.solve_with_offsets(total, within, unweighted, len(features))
 
     shared = LinearModels(features, dict(zip(targets, weights.tolist())))
     residuals = [(F.col(f"target_{t}") - shared.prediction(t)).alias(f"_offset_{t}") for t in targets]

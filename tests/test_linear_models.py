@@ -113,6 +113,16 @@ def test_a_constant_feature_gets_no_weight(spark):
     assert linear.fit(examples, ["temp"], ["temp"]).weights == {"temp": [3.0, 0.0]}
 
 
+@pytest.mark.parametrize("pressures", [(1013.2, 1013.3, 1013.7), (1013.3, 1013.2, 1013.1)])
+def test_a_feature_that_varies_only_between_cities_shares_its_effect_with_the_offsets(spark, pressures):
+    draw = np.random.default_rng(5)
+    rows = pd.DataFrame({"city": list("ABC") * 20_000, "pres": pressures * 20_000, "temp": draw.normal(size=60_000)})
+    rows["target_temp"] = rows.temp + rows.city.map({"A": 0, "B": 3, "C": 4}) + draw.normal(size=60_000)
+    expected = Fit(rows, ["temp", "pres"], ["target_temp"], by_city=True)
+    models = linear.fit_with_city_offsets(spark.createDataFrame(rows).coalesce(1), ["temp", "pres"], ["temp"])
+    assert models.weights["temp"][1:] == pytest.approx(expected.weights[:2, 0], abs=1e-7)
+
+
 def test_fitting_nothing_fails_clearly(spark):
     with pytest.raises(ValueError, match="no rows"):
         linear.fit(spark.createDataFrame([], "temp double, target_temp double"), ["temp"], ["temp"])
