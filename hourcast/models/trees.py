@@ -52,6 +52,8 @@ class Forest:
             minInstancesPerNode=5,
             maxBins=_BINS // 2,
             cacheNodeIds=True,
+            # A quarter of the default, since four targets are fitted at once.
+            maxMemoryInMB=64,
         )
 
 
