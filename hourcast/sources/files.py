@@ -33,6 +33,13 @@ class Location:
         matches = self._system.globStatus(self._path.suffix(f"/{prefix}*"))
         return [status.getPath().getName() for status in matches]
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files in a folder whose names end in one suffix to end in another."""
+        for status in self._system.globStatus(self._path.suffix(f"/*{old}")):
+            name = status.getPath().getName()
+            if not self._system.rename(status.getPath(), self._path.suffix(f"/{name.removesuffix(old)}{new}")):
+                raise OSError(f"Could not rename {name} in {self.qualified()}.")
+
     def write_text(self, text: str) -> None:
         """Create a small file. It must not exist yet."""
         stream = self._system.create(self._path, False)
