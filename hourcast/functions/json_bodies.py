@@ -2,62 +2,72 @@
 
 `from_json` alone is too forgiving in one way and too harsh in another. It returns the readable part of a
 cut-off body and ignores text after the first value; yet one member of the wrong type can cost the members
-around it. So a body is read as the first element of a list whose second is an end marker, which is found in
-its place only if the body was exactly one value. The few bodies that `from_json` then complains of are read
-again as a variant, which is several times slower but tells bad syntax from an unexpected type.
+around it. So a body is read as the first element of a list whose second and last is an end marker, which is
+found in its place only if the body was exactly one value. The few bodies that `from_json` then complains of are
+read again level by level as text, which is several times slower but tells bad syntax from an unexpected type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from hourcast import schemas
-from hourcast.functions.values import as_column, once
+from hourcast.functions.values import as_column, let, once
 
-_END = "hourcast_end_of_body"
+# No body can know these names, and so none can imitate the list or its end.
+_ITEMS, _END = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("items", "end"))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "complaint"}
 
+# Read as text, the string "12" and the number 12 look alike. Every string is therefore given this first character.
+_QUOTED = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def read_object(text: Column | str, schema: StructType) -> Column:
     """The members of `schema`, or null unless the text is one well-formed JSON object.
 
-    A member that is absent or of another type is null; text such as "12" is not a number. Select the result
-    as a column of its own; see `once`.
+    A member that is absent or of another type is null; text such as "12" is not a number. Of a repeated key, the
+    last value counts. Select the result as a column of its own; see `once`.
     """
     text = as_column(text)
-    marked = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    item = schemas.struct(**schemas.columns_of(schema), **{_END: schemas.BOOLEAN})
-    envelope = schemas.struct(items=ArrayType(item), complaint=schemas.TEXT)
 
-    def read_carefully(variant: Column) -> Column:
-        ends_there = F.try_variant_get(variant, f"$.items[1].{_END}", "boolean")
-        body = F.try_variant_get(variant, "$.items[0]", "variant")
-        return F.when(ends_there & text.rlike(r"\A\s*\{"), _from_variant(body, schema))
+    def read_carefully(syntax: Column) -> Column:
+        is_object = F.isnull(syntax["complaint"]) & _ends_in_place(syntax) & text.rlike(r"\A\s*\{")
+        return F.when(is_object, _from_text(F.regexp_replace(text, _STRING, f'"{_QUOTED}$1"'), schema))
 
     def read(parsed: Column) -> Column:
-        body = F.when(F.get(parsed["items"], 1)[_END], F.get(parsed["items"], 0).dropFields(_END))
-        return F.when(F.isnull(parsed["complaint"]), body).otherwise(_let(F.try_parse_json(marked), read_carefully))
+        body = F.when(_ends_in_place(parsed), F.get(parsed[_ITEMS], 0).dropFields(_END))
+        return F.when(F.isnull(parsed["complaint"]), body).otherwise(let(_in_list(text, StructType()), read_carefully))
+
+    return once(let(_in_list(text, schema), read))
 
-    return once(_let(F.from_json(marked, envelope, _STRICT), read))
+
+def _in_list(text: Column, schema: StructType) -> Column:
+    marked = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    item = schemas.struct(**schemas.columns_of(schema), **{_END: schemas.BOOLEAN})
+    return F.from_json(marked, schemas.struct(**{_ITEMS: ArrayType(item)}, complaint=schemas.TEXT), _STRICT)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed only once."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _ends_in_place(parsed: Column) -> Column:
+    return (F.array_size(parsed[_ITEMS]) == 2) & F.get(parsed[_ITEMS], 1)[_END]
 
 
-def _from_variant(variant: Column, kind: DataType) -> Column:
+def _from_text(text: Column, kind: DataType) -> Column:
+    """A well-formed value whose strings are marked, as the type `kind`, or null if it is of another."""
     if isinstance(kind, StructType):
-        members = {field: F.try_variant_get(variant, f"$.{field.name}", "variant") for field in kind}
-        return F.struct(*(_from_variant(member, f.dataType).alias(f.name) for f, member in members.items()))
+        fields = {_QUOTED + field.name: field for field in kind}
+        return let(
+            F.from_json(text, schemas.struct(**schemas.each(fields, schemas.TEXT))),
+            lambda members: F.struct(
+                *(_from_text(members[key], f.dataType).alias(f.name) for key, f in fields.items())
+            ),
+        )
     if isinstance(kind, ArrayType):
-        elements = F.try_variant_get(variant, "$", "array<variant>")
-        return F.transform(elements, lambda element: _from_variant(element, kind.elementType))
-    if kind == schemas.DOUBLE:
-        # Of all JSON values, only a number is spelled like one.
-        return F.to_json(variant).try_cast("double")
-    return F.try_variant_get(variant, "$", kind.simpleString())
+        return F.transform(F.from_json(text, ArrayType(schemas.TEXT)), lambda item: _from_text(item, kind.elementType))
+    if kind == schemas.TEXT:
+        return F.when(text.startswith(_QUOTED), F.substr(text, F.lit(2)))
+    return text.try_cast(kind)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,11 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row however often it is read, as for each element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def once(value: Column) -> Column:
     """A costly value as a one-row generator, which Catalyst will not copy into the filters that use it.
 

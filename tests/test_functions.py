@@ -89,6 +89,7 @@ def test_no_cut_off_or_extended_body_passes_as_json(spark):
     whole = '{"main": {"temp": 1, "humidity": 2, "pressure": 3}, "note": "]}", "weather": [{"id": 800}]}'
     broken = [whole[:length] for length in range(len(whole))]
     broken += [whole + tail for tail in ("]}", ",1", ',"x":1', '],"x":[1', "\0", "// note")]
+    broken += [whole + ',{"hourcast_end_of_body":true}', f'1],"items":[{whole}', f"[{whole}]", f"{whole},{whole}"]
     found = _apply(spark, read_object("value", live.BODY), "string", whole, *broken)
     assert found[0]["weather"] == [{"id": 800}] and not any(found[1:])
 
@@ -99,3 +100,16 @@ def test_a_member_of_the_wrong_type_costs_only_itself(spark):
     found = _apply(spark, read_object("value", schema), "string", *bodies)
     assert found[0] == {"a": [1, None, None, None, None, 0.4], "b": {"c": None}, "d": -0.1}
     assert found[1]["d"] == 2
+
+
+def test_a_repeated_key_and_a_member_of_the_wrong_type_are_fine_together(spark):
+    main = '"main": {"temp": 1.5, "humidity": 2, "pressure": 3e2, "x": 0, "x": 0}, "weather": [{"id": 800}]'
+    oddities = [
+        '"wind": {"speed": "calm", "deg": 90}', '"wind": "{\\"speed\\": 4}"', '"wind": [{"speed": 4}], "rain": 1'
+    ]
+    bodies = [f'{{"name": "a\\\\", "name": "b", {oddity}, {main}}}' for oddity in oddities]
+    bodies.append(bodies[0].replace("1.5", '"1.5"'))
+    payloads = spark.createDataFrame(enumerate(bodies), "payload_id long, payload string")
+    parsed = live.parse_payloads(payloads).select("payload_id", "reason", "temp", "pres", "wspd", "wdir")
+    calm = [(0, None, 1.5, 300.0, 0.0, 90.0), (1, None, 1.5, 300.0, 0.0, 0.0), (2, None, 1.5, 300.0, 0.0, 0.0)]
+    assert_rows(parsed, [*calm, (3, "no_measures", None, 300.0, 0.0, 90.0)])
