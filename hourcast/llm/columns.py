@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once per row even if the body reads it for every element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def word_count(text: Column | str) -> Column:
     """The number of runs without ASCII white space; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")

@@ -174,7 +174,9 @@ class _Block:
         queries = np.flatnonzero(length)
         items = owners(self.bounds, queries)
         found = {"n_words": length[queries], "doc_id": doc_id[queries], "doc_word": doc_word[queries]}
-        yield pa.record_batch({"item_id": self.item_ids.take(items), "item_word": queries - self.bounds[items], **found})
+        yield pa.record_batch(
+            {"item_id": self.item_ids.take(items), "item_word": queries - self.bounds[items], **found}
+        )
 
 
 def _occurrences(index: SuffixArray, matches: Matches, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

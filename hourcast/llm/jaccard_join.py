@@ -243,5 +243,7 @@ def _links_by_tree(rows: pa.Table, limit: Fraction, all_links: bool) -> pa.Table
         for a, b, _ in pairs:
             earlier, later = sorted((groups[a], groups[b]))
             groups[groups == later] = earlier
-        links = [{"a": components[leaf], "b": components[groups[leaf]]} for leaf in first_leaves if groups[leaf] != leaf]
+        links = [
+            {"a": components[leaf], "b": components[groups[leaf]]} for leaf in first_leaves if groups[leaf] != leaf
+        ]
     return pa.Table.from_pylist(links, _LINKS)

@@ -99,14 +99,19 @@ class LanguageModel:
 
 
 def codewords(n_languages: int) -> np.ndarray:
-    """A row of +1 and -1 per language: every split in two for a few languages, else the best of some random codes."""
+    """A row of +1 and -1 per language: every split in two for a few languages, else about 8 log2(n) even splits.
+
+    Each of those is the one among some random splits that best parts the codewords that are most alike so far.
+    """
     if n_languages <= 5:
         splits = np.arange(1, 2 ** max(n_languages - 1, 0))
         return (splits >> np.arange(n_languages)[:, None] & 1) * 2 - 1
-    halves = np.tile(np.resize([1, -1], (n_languages, 1)), math.ceil(8 * math.log2(n_languages)))
-    generator = np.random.default_rng(0)
-    candidates = (generator.permuted(halves, axis=0) for _ in range(200))
-    return min(candidates, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
+    generator, halves = np.random.default_rng(0), np.tile(np.resize([1, -1], n_languages), (200, 1))
+    code = np.empty((n_languages, 0), np.int64)
+    while code.shape[1] < 8 * math.log2(n_languages):
+        splits, alike = generator.permuted(halves, axis=1), np.triu(np.exp(code @ code.T / 2), 1)
+        code = np.column_stack([code, splits[((splits @ alike) * splits).sum(axis=1).argmin()]])
+    return code
 
 
 @discarding_intermediates()

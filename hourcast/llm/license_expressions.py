@@ -51,7 +51,7 @@ def family_of(identifier: str) -> str:
 
 
 def to_postfix(expression: str) -> list[str]:
-    """Reorder an expression's tokens, in lower case, by the shunting-yard method. Raises ValueError if it is malformed."""
+    """The tokens in lower case and postfix order, by the shunting-yard method. Raises ValueError if malformed."""
     output, waiting, wants_operand = [], [], True
     for token in _TOKEN.findall(expression.lower()):
         if wants_operand and token == "(":

@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.columns import let, restore_row, whole_row
+from hourcast.functions.values import let
+from hourcast.llm.columns import restore_row, whole_row
 from hourcast.llm.shards import settle
 
 MIN_SITES = 10

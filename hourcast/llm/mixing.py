@@ -125,7 +125,9 @@ class Mixture:
 
     def _cutoffs(self, units: DataFrame, strata: Lookup) -> DataFrame:
         """The ranking value of the last document drawn in each stratum."""
-        ranked = strata.attach(units).where("n_drawn > 0").select(*_STRATUM, "n_drawn", self._ranking().alias("ranking"))
+        ranked = strata.attach(units).where("n_drawn > 0").select(
+            *_STRATUM, "n_drawn", self._ranking().alias("ranking")
+        )
         numbered, _ = number_rows(ranked, [*_STRATUM, "ranking"])
         starts = Lookup(numbered.groupBy(*_STRATUM).agg(F.min("position").alias("start")), _STRATUM)
         drawn = starts.attach(numbered).where("position - start < n_drawn")

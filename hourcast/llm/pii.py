@@ -1,8 +1,9 @@
 """Finding and redacting personal data, with a conditional random field over word shapes.
 
-Patterns find what has a fixed form. The field adds what only shape and context give away, such as a name after a title,
-a street address, or a key after `token =`. It knows no names or words, apart from a short list of cues, so it learns
-from a small labelled table and carries over to any vocabulary. Documents are tagged where they are read, with no shuffle.
+Patterns find what has a fixed form. The field adds what only shape and context give away, such as a name after a
+title, a street address, or a key after `token =`. It knows no names or words, apart from a short list of cues, so it
+learns from a small labelled table and carries over to any vocabulary. Documents are tagged where they are read, with
+no shuffle.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.functions.values import let
 from hourcast.llm import pii_patterns
 from hourcast.llm.batches import WHITE_SPACE, Words, map_texts, owners, ranges, run_heads
-from hourcast.llm.columns import let
 from hourcast.llm.crf import Crf
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -38,10 +39,8 @@ CUES = (
     "account iban ssn passport card konto compte cuenta",
     "password passwd secret token key apikey api_key secret_key access_token bearer",
     "commit checksum hash sha256 md5 isbn version order",
-    "at",
     "dot",
     "com org net edu",
-    "is on of",
 )
 
 _CUE_WORDS = pa.array([word for line in CUES for word in line.split()])
@@ -58,8 +57,14 @@ _DIGIT = _BYTE_KINDS.index(string.digits)
 _SIZE_CLASS = np.searchsorted([1, 2, 3, 4, 5, 7, 9, 12, 20], np.arange(21), side="right").astype(np.uint8)
 
 # Each attribute of a word is a feature of the words at these distances from it. Its values are below `_NO_WORD`.
-_TEMPLATES = {"kinds": (-1, 0, 1), "edges": (-1, 0, 1), "sizes": (0,), "digits": (-1, 1), "cue": (-3, -2, -1, 0, 1, 2, 3)}
 _REACH = 3
+_TEMPLATES = {
+    "kinds": (-1, 0, 1),
+    "edges": (-1, 0, 1),
+    "sizes": (0,),
+    "digits": (-1, 1),
+    "cue": range(-_REACH, _REACH + 1),
+}
 _NO_WORD = 256
 _N_FEATURES = sum(map(len, _TEMPLATES.values())) * (_NO_WORD + 1)
 

@@ -23,7 +23,8 @@ PERSONAL = (
     "{Dear|Regards,|Sincerely,|Signed,|Attn:} <name:%W{| %W| %W}>{,|.|}",
     "{my name is|My name is|Name:|named|Surname:|Nom:} <name:%W{| %W| %W}>{||,|.}",
     "<address:{#|##|###|####} %W{|| %W} {Street|Road|Avenue|Lane|Drive|Boulevard|Rd|Ave}>{||,|.}",
-    "{born|born on|date of birth:|DOB:|birthday is} <birth_date:{19##-0#-1#|1#/0#/19##|1#.0#.19##|1# %M 19##|%M 1#, 19##}>",
+    "{born|born on|date of birth:|DOB:|birthday is} "
+    "<birth_date:{19##-0#-1#|1#/0#/19##|1#.0#.19##|1# %M 19##|%M 1#, 19##}>",
     "{call|Phone:|tel.|mobile|fax:|||} <contact:{(###) ###-####|###-###-####|###.###.####|0### #######}>{||,|.}",
     "<contact:+{# (###) ###-####|## ### ### ####|###########}>{||,|.|!!|***}",
     "<contact:{%w|%w.%w|%w.##|%w_%w}@{%w|%w#.%w}.{com|org|net}>{||,|.|!!|***}",
@@ -32,7 +33,8 @@ PERSONAL = (
     "{IBAN|IBAN:|account|} <account:%A%A##{##################| #### #### #### #### ##}>{||,|.}",
     "{SSN|SSN:|} <account:###-##-####>{||,|.}",
     "{passport|Passport:|account} <account:{%A########|#########}>{||,|.}",
-    "{token|api_key|secret|key|access_token|SECRET_KEY}{ =|:| is} {<secret:%H>|<secret:%K>|\"<secret:%H>\"|\"<secret:%K>\"}",
+    "{token|api_key|secret|key|access_token|SECRET_KEY}{ =|:| is} "
+    "{<secret:%H>|<secret:%K>|\"<secret:%H>\"|\"<secret:%K>\"}",
     "{password|Password|passwd}{ =|:| is} {<secret:%P>|\"<secret:%P>\"}",
     "{Bearer |}<secret:%K>",
 )
@@ -42,7 +44,7 @@ HARMLESS = (
     "%U{|!!|,|.} %U{|!!|,|.} %U{|!!|,|.}",
     "{%w|%W}{***|$$$|&&&|.***|,$$$} %w{***|$$$|&&&}",
     "%w {=|-|*|&|/} {%w|\"%w\"|(%w)|%w-%w|%w_%w}",
-    "{at|At|is|on|of} {%w|%W|at|is|of} {at|on|%w}",
+    "{at|At|is|on|Of|Of.|In.|A.} {%w|%W|at|Is|Of} {at|On|%w|%W}",
     "{#|##|###|####|#####|##.##|#,###|#,###,###|$##.##|##:##|(19##)|[##]|19##-19##|###-###}{||,|.}",
     "{#|##|###|####} {%W|%W %W|##|###|####}",
     "{on|in|since|} {20##-0#-1#|1#/0#/20##|1#.0#.20##|1# %M 20##|%M 1#, 20##}{||,|.}",

@@ -1,7 +1,8 @@
 """Ready-made reports on the corpus in a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text) and `pages` (page_id,
-url, html), each as `<name>.parquet`. Long outputs are reported as SHA-256 digests, so that two runs are easy to compare.
+url, html), each as `<name>.parquet`. Long outputs are reported as SHA-256 digests, so that two runs are easy to
+compare.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, and list what the archives then hold of each: its payload, and the page that a revisit repeats."""
+    """Archive all pages, and list what the archives hold of each: its payload, and the page that a revisit repeats."""
     folder = scratch_folder(spark, "archives")
     warc.write_pages(use_all_cores(load(spark, data_dir, "pages")), folder, datetime.now(UTC))
     captures = warc.resolve_revisits(warc.assemble_captures(read_records(spark, folder), payloads=False))
@@ -81,7 +82,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS == 0
     docs = use_all_cores(load(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out")))
     identified = language_id.fit(docs.where("NOT held_out")).identify(docs)
-    return identified.selectExpr("doc_id", "held_out", "language.code AS lang_pred", "language.score", "language.ambiguous")
+    return identified.selectExpr(
+        "doc_id", "held_out", "language.code AS lang_pred", "language.score", "language.ambiguous"
+    )
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +112,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the pattern matches, and all spans as kind:start:end."""
+    """Each document's personal data: counts and a digest of the pattern matches, and all spans as kind:start:end."""
     docs = use_all_cores(load(spark, data_dir).select("doc_id", "text"))
     found = pii.fit(starter_examples(spark)).with_personal_data(docs)
     matches = F.filter("personal_data", lambda span: span["by_pattern"])
@@ -136,7 +139,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence labels and terms. The `base` columns and the word positions cover `MAIN_LICENSE_NAMES`."""
+    """Each document's licence labels and terms. The `base` columns and positions cover `MAIN_LICENSE_NAMES`."""
     scanned = licenses.with_licenses(use_all_cores(load(spark, data_dir).select("doc_id", "text")))
     main = F.filter("licenses.findings", lambda finding: finding["phrase"].isin(*MAIN_LICENSE_NAMES))
     return scanned.select(

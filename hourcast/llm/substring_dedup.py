@@ -72,7 +72,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     def rows() -> DataFrame:
         return shards.assign(docs).withColumn("row", F.xxhash64("text", "doc_id"))
 
-    def per_shard(step: Callable[[_Shard, pa.Table], pa.Table], notes: DataFrame, schema: StructType | str) -> DataFrame:
+    def per_shard(
+        step: Callable[[_Shard, pa.Table], pa.Table], notes: DataFrame, schema: StructType | str
+    ) -> DataFrame:
         """Run a step on each shard and the notes for it. Spark shuffles the texts once for all three uses."""
         both = rows().groupBy("shard").cogroup(notes.groupBy("shard"))
         return both.applyInArrow(lambda texts, own_notes: step(_Shard(texts), own_notes), schema)
@@ -193,7 +195,9 @@ def _distinct_pieces(shard: _Shard, starts: np.ndarray, lengths: np.ndarray, rou
     doc_ids = shard.doc_ids[owners(shard.texts.bounds, starts)]
     later = doc_ids > doc_ids[firsts][codes]
     places = lists(bounds_of(np.bincount(codes[~later])), starts[~later][np.argsort(codes[~later], kind="stable")])
-    distinct = _piece_rows(shard.number, routes[firsts], doc_id=doc_ids[firsts], piece=encoded.dictionary, starts=places)
+    distinct = _piece_rows(
+        shard.number, routes[firsts], doc_id=doc_ids[firsts], piece=encoded.dictionary, starts=places
+    )
     return [distinct, _known_cuts(shard, starts[later], lengths[later])]
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.columns import let
+from hourcast.functions.values import let
 from hourcast.llm.shards import settle
 
 # Thai, Lao, Myanmar, Khmer, kana and ideographs are written without spaces, so each of their characters is a word.

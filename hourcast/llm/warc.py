@@ -24,8 +24,8 @@ _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-
 def write_pages(pages: DataFrame, folder: str, captured_at: datetime, min_revisit: int = MIN_REVISIT_BYTES) -> None:
     """Archive rows of `page_id`, `url` and `html` in a new folder, as a request, a response and a metadata record each.
 
-    The payload is the HTML in UTF-8, whole. Of pages with the same payload of at least `min_revisit` bytes, the one with
-    the least id is the response, and the others are revisits that refer to it. The metadata holds the `page-id`.
+    The payload is the HTML in UTF-8, whole. Of pages with the same payload of at least `min_revisit` bytes, the one
+    with the least id is the response, and the others are revisits that refer to it. The metadata holds the `page-id`.
 
     A null `html` is an empty payload, a null `url` leaves the target out, and a null id sorts last. Record ids follow
     from the row, so repeated rows write equal records, which assemble into one capture. No rows write no records.
@@ -91,14 +91,15 @@ def _record_id(capture: str, role: str) -> Column:
 def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
     """Join the rows of `read_records` into one row per capture: `capture_id`, `response`, `requests` and `metadata`.
 
-    A capture is named by its response or revisit record. A request or metadata record belongs to it if either of the two
-    names the other as concurrent, and so does a record that names such a record. One that could belong to several
-    captures goes to the one with the least id. One that belongs to none is a capture of its own, with a null response.
+    A capture is named by its response or revisit record. A request or metadata record belongs to it if either of the
+    two names the other as concurrent, and so does a record that names such a record. One that could belong to several
+    captures goes to the one with the least id. One that belongs to none is a capture of its own, with a null
+    response.
 
-    `response` has `type`, `target_uri`, `date`, `status`, `http_head`, `refers_to` and `archive`, and the `payload_bytes`,
-    `payload_sha256` and (unless `payloads` is false) the `payload` that the record itself holds. Requests and metadata
-    are lists in the order of their ids. Records with the same id count once. Records of other types, without an id
-    or with an error are left out. No records give no rows.
+    `response` has `type`, `target_uri`, `date`, `status`, `http_head`, `refers_to` and `archive`, and the
+    `payload_bytes`, `payload_sha256` and (unless `payloads` is false) the `payload` that the record itself holds.
+    Requests and metadata are lists in the order of their ids. Records with the same id count once. Records of other
+    types, without an id or with an error are left out. No records give no rows.
     """
     parts = settle(_parts(records, payloads))
     is_main = F.col("response").isNotNull()

@@ -70,7 +70,7 @@ def _members_less_last_byte(records: pa.Array) -> pa.Array:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archives at a path: `archive`, `headers` (names in lower case), `http_head`, `payload`, `error`.
+    """The records at a path: `archive`, `headers` (names in lower case), `http_head`, `payload` and `error`.
 
     `http_head` is null unless the record holds an HTTP message, and `payload` is the rest of its content, as stored.
     A record whose header or length is broken gives a row with an `error`, and reading goes on at the next record.
@@ -122,7 +122,7 @@ def _parse(pieces: Iterable[bytes]) -> Iterator[dict]:
 
 
 def _headers(piece: bytes) -> dict[str, str]:
-    """The fields of a record's header; none if the piece is no header. Values of a repeated field are joined by spaces."""
+    """A header's fields; none if the piece is no header. The values of a repeated field are joined by spaces."""
     fields: dict[str, str] = {}
     if piece.startswith(b"WARC/"):
         for line in _FOLD.sub(" ", piece.decode(errors="replace")).split(LINE_END)[1:]:
