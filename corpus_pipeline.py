@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)`, where the folder `sf_dir` holds `documents.parquet` and `benchmark.parquet`. It
-keeps the columns of `docs`, extra ones included; the last stage adds `copy`. The operators that the stages call say
-what becomes of nulls, empty texts and repeated rows. No stage fails on them, and no rows give no rows.
+Each stage takes `(spark, docs, sf_dir)`, where the folder `sf_dir` holds `documents.parquet` and `benchmark.parquet`.
+It keeps the columns of `docs`, extra ones included; the last stage adds `copy`. The operators that the stages call
+say what becomes of nulls, empty texts and repeated rows. No stage fails on them, and no rows give no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared storage and read by the next stage."""
+    """Apply all stages to the folder's documents. Each result is written to shared storage for the next."""
     docs = load(spark, sf_dir)
     for name, stage in STAGES:
         with discarding_intermediates():
