@@ -17,10 +17,7 @@ from hourcast.operators.joins import Lookup
 from hourcast.operators.places import gazetteer, prominence
 from hourcast.scratch import materialize
 
-# Shorter phrases are one slip away from too many names to mean any of them.
-SHORTEST_MISSPELT = 5
-
-# A match scores the letters that it explains, less this many for a slip.
+# A match scores the letters that phrase and name share, less this many for a slip.
 SLIP_PENALTY = 2
 
 _PLACE = ["place_id", "place_name", "latitude", "longitude"]
@@ -35,8 +32,12 @@ def search(requests: DataFrame, places: DataFrame) -> DataFrame:
     """One row per request: the place it most likely means and how that was found, or nulls.
 
     `match` is `exact` if the text is the name, `phrase` if it holds the name apart from accents, spacing and
-    punctuation, and `misspelt` if it takes a slip. The match that explains most of the text wins; among
-    equals, the place most often asked for by its exact name, then the most prominent.
+    punctuation, and `misspelt` if it takes a slip. A name spelled right beats a slip on other words of the
+    text. Otherwise the match that explains most of the text wins; among equals, the place most often asked for
+    by its exact name, then the most prominent.
+
+    Words that fill many different requests, such as "weather", count for less. A slip that leaves a match no
+    score at all, as on a name of two letters, finds nothing.
     """
     named = requests.withColumn("name", name_key("city_text"))
     asked = materialize(named.groupBy("name").agg(F.count("*").alias("times_asked")))
@@ -80,17 +81,26 @@ def _best_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
     own_patterns = F.array_append(_variants("letters", _WILDCARD_INSTEAD), F.col("letters"))
     patterns = names.select(F.explode(own_patterns).alias("pattern"), "letters", "times_asked", "importance", *_PLACE)
     slips = _variants("phrase", _WILDCARD_INSTEAD, _WILDCARD_BEFORE, _LETTER_REMOVED, _LETTERS_SWAPPED)
-    tried = F.when(F.length("phrase") >= SHORTEST_MISSPELT, slips).otherwise(F.array())
+    shared = F.least(F.length("phrase"), F.length("letters")) - SLIP_PENALTY * F.col("slipped").cast("int")
+    # A letter less for each doubling of the texts that hold a phrase, beyond the requests for the place itself.
+    filler = F.greatest(F.log2(F.col("n_texts") / (F.zeroifnull("times_asked") + 1)), F.lit(0))
     hits = (
-        phrases.select("phrase")
-        .distinct()
-        .select("phrase", F.explode(F.array_union(tried, F.array("phrase"))).alias("pattern"))
+        phrases.groupBy("phrase")
+        .agg(F.count("*").alias("n_texts"))
+        .withColumn("pattern", F.explode(F.array_union(slips, F.array("phrase"))))
         .join(keep_greatest(patterns, ["pattern"], _preference()), "pattern")
         .withColumn("slipped", F.col("phrase") != F.col("letters"))
-        .withColumn("score", F.length("phrase") - SLIP_PENALTY * F.col("slipped").cast("int"))
-        .drop("pattern", "letters")
+        .withColumn("score", shared - F.floor(filler))
+        .where("score > 0 OR NOT slipped")
+        .drop("pattern", "letters", "n_texts")
     )
     ranking = ["score", *_preference()]
-    candidates = Lookup(keep_greatest(hits, ["phrase"], ranking), ["phrase"]).attach(phrases, how="inner")
+    meanings = Lookup(keep_greatest(hits, ["phrase"], [~F.col("slipped"), *ranking]), ["phrase"])
+    candidates = materialize(meanings.attach(phrases, how="inner"))
+
+    # A phrase that has lost half its score as a filler rules out no other, even if it is a name.
+    spelled_right = keep_greatest(candidates.where("NOT slipped AND 2 * score > length(phrase)"), ["name"], ranking)
+    rivals = candidates.join(spelled_right.selectExpr("name", "phrase AS certain"), "name", "left")
+    fitting = rivals.where("certain IS NULL OR contains(phrase, certain)")
     how = F.when(F.col("slipped"), "misspelt").otherwise("phrase").alias("match")
-    return keep_greatest(candidates, ["name"], ranking).select("name", *_PLACE, how)
+    return keep_greatest(fitting, ["name"], ranking).select("name", *_PLACE, how)

@@ -52,6 +52,21 @@ def test_an_ambiguous_slip_goes_to_the_place_in_demand_then_to_the_prominent_one
     assert [row.place_name for row in found] == ["Malton", "Malton", "Belford"]
 
 
+def test_short_names_are_found_despite_a_slip(spark, tmp_path):
+    found = _search(spark, tmp_path, _places(["Dubai", "Tokyo", "Oslo"]), ["Dubi", "Toky", "Olso", "Osl"])
+    assert [row.place_name for row in found] == ["Dubai", "Tokyo", "Oslo", "Oslo"]
+
+
+def test_a_name_spelled_right_beats_a_slip_on_another_word(spark, tmp_path):
+    assert _search(spark, tmp_path, _places(["Weathers", "Oslo"]), ["weather in Oslo"])[0].place_name == "Oslo"
+
+
+def test_words_that_fill_many_requests_count_for_less(spark, tmp_path):
+    texts = ["weather forecast for Olso", "forecast Oslo", *(f"weather forecast {number}" for number in range(200))]
+    found = _search(spark, tmp_path, _places(["Weathers", "Forecast", "Oslo"]), texts)
+    assert [row.place_name for row in found[:2]] == ["Oslo", "Oslo"]
+
+
 def test_an_empty_gazetteer_finds_nothing(spark, tmp_path):
     assert _search(spark, tmp_path, [], ["Quenlow"])[0].place_id is None
 
