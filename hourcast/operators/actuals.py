@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.times import HORIZON, due_time, utc_instant
 from hourcast.functions.values import all_null
-from hourcast.operators.joins import as_of_join
+from hourcast.operators.as_of import as_of_join
 from hourcast.schemas import ACTUAL_COLUMNS, TARGETS
 
 

@@ -1,19 +1,18 @@
-"""Row numbers and next-row values that never put a whole table, or a very large group, into one task.
+"""Row numbers, next-row values and running maxima that never put a table, or a very large group, into one task.
 
 A window function sends each group to a single task. That is the cheapest plan for ordinary cities and is
-used after measuring the largest group. Beyond `WINDOW_ROWS`, the same result comes from a distributed sort,
-whose range partitions cut through large groups.
+used after measuring the groups. For those beyond `WINDOW_ROWS`, and only for those, the same result comes
+from a distributed sort, whose range partitions cut through them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourcast.operators.grouping import largest_group
 from hourcast.operators.joins import Lookup
 from hourcast.scratch import materialize
 
@@ -24,6 +23,7 @@ WINDOW_ROWS = 100_000
 _ROW_BITS = 33
 
 Order = Sequence[Column | str]
+_Step = Callable[[DataFrame], DataFrame]
 
 
 def ascending(names: Sequence[str]) -> list[Column]:
@@ -52,23 +52,62 @@ def number_within(
 
     `following` adds next-row values as `with_next` does, from the same sort.
     """
-    if largest_group(rows, by) <= WINDOW_ROWS:
+
+    def by_window(small: DataFrame) -> DataFrame:
         group = Window.partitionBy(*by).orderBy(*order)
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         numbers = {name: F.row_number().over(group).cast("long"), "group_size": F.count("*").over(whole)}
-        return rows.withColumns({**_next_by_window(group, following or {}), **numbers})
-    numbered, _ = number_rows(rows, [*by, *order], name)
-    spans = Lookup(numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size")), by)
-    placed = spans.attach(_next_by_number(numbered, name, by, following) if following else numbered)
-    return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+        return small.withColumns({**_next_by_window(group, following or {}), **numbers})
+
+    def by_sort(large: DataFrame) -> DataFrame:
+        numbered, _ = number_rows(large, [*by, *order], name)
+        spans = Lookup(numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size")), by)
+        placed = spans.attach(_next_by_number(numbered, name, by, following) if following else numbered)
+        return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+    return _by_group_size(rows, by, by_window, by_sort)
 
 
 def with_next(rows: DataFrame, by: Sequence[str], order: Order, sources: Mapping[str, str]) -> DataFrame:
     """Add values of the group's next row, null on its last. `sources` maps new columns to existing ones."""
-    if largest_group(rows, by) <= WINDOW_ROWS:
-        return rows.withColumns(_next_by_window(Window.partitionBy(*by).orderBy(*order), sources))
-    numbered, _ = number_rows(rows, [*by, *order], "_row")
-    return _next_by_number(numbered, "_row", by, sources).drop("_row")
+
+    def by_window(small: DataFrame) -> DataFrame:
+        return small.withColumns(_next_by_window(Window.partitionBy(*by).orderBy(*order), sources))
+
+    def by_sort(large: DataFrame) -> DataFrame:
+        numbered, _ = number_rows(large, [*by, *order], "_row")
+        return _next_by_number(numbered, "_row", by, sources).drop("_row")
+
+    return _by_group_size(rows, by, by_window, by_sort)
+
+
+def running_max(rows: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
+    """Replace `value` by its maximum over the group's rows up to and including those equal in `order`.
+
+    A large group is cut into ranges, each of which starts from one extra row with the maximum of those before it.
+    """
+
+    def sweep(some: DataFrame, *pieces: str) -> DataFrame:
+        return some.withColumn(value, F.max(value).over(Window.partitionBy(*by, *pieces).orderBy(order)))
+
+    def by_ranges(large: DataFrame) -> DataFrame:
+        cut = materialize(large.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+        earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        maxima = cut.groupBy(*by, "_range").agg(F.max(value).alias(value))
+        starts = maxima.withColumns({value: F.max(value).over(earlier), "_is_start": F.lit(True)})
+        swept = sweep(cut.unionByName(starts, allowMissingColumns=True), "_range")
+        return swept.where(F.isnull("_is_start")).drop("_range", "_is_start")
+
+    return _by_group_size(rows, by, sweep, by_ranges)
+
+
+def _by_group_size(rows: DataFrame, by: Sequence[str], for_small: _Step, for_large: _Step) -> DataFrame:
+    large = rows.groupBy(*by).count().where(F.col("count") > WINDOW_ROWS)
+    if large.isEmpty():
+        return for_small(rows)
+    flagged = Lookup(large.select(*by, F.lit(True).alias("_large")), by).attach(rows)
+    small_rows, large_rows = (flagged.where(test("_large")).drop("_large") for test in (F.isnull, F.isnotnull))
+    return for_small(small_rows).unionByName(for_large(large_rows))
 
 
 def _next_by_window(group: WindowSpec, sources: Mapping[str, str]) -> dict[str, Column]:

@@ -9,8 +9,9 @@ from hourcast.functions import metrics
 from hourcast.functions.times import hour_minute, parse_date
 from hourcast.functions.values import nan_to_null
 from hourcast.functions.weather import dominant_direction
+from hourcast.operators.as_of import as_of_join
 from hourcast.operators.grouping import aggregate_each
-from hourcast.operators.joins import Lookup, as_of_join
+from hourcast.operators.joins import Lookup
 from hourcast.operators.places import resolve
 from hourcast.scratch import materialize
 from hourcast.sources.forecasts import DAILY, HOURLY, ForecastKind, flatten

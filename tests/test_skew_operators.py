@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.operators import ordering, skew
-from hourcast.operators.joins import Lookup, as_of_join
+from hourcast.operators import as_of, ordering, skew
+from hourcast.operators.as_of import as_of_join
+from hourcast.operators.joins import Lookup
 from hourcast.operators.quantiles import exact_quantiles
 from hourcast.session import setting
 from tests.support import assert_rows, instant
@@ -111,6 +112,7 @@ def test_only_scattered_keys_are_gathered_and_a_hot_one_stays_spread(spark):
     assert_rows(placed.distinct().groupBy("key").count().where("count > 1"), [(-1, 3)])
 
 
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("within", [None, timedelta(minutes=20), timedelta(hours=1), timedelta(hours=5)])
 def test_as_of_join_finds_the_latest_event(spark, within):
     draw = random.Random(2)
@@ -139,3 +141,21 @@ def test_as_of_join_finds_the_latest_event(spark, within):
         within=within,
     )
     assert_rows(joined.select("probe", "event"), [(number, latest(key, time)) for key, time, number in probes])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_one_busy_hour_is_swept_by_several_tasks_and_null_keys_by_none(spark):
+    ticks = spark.range(6000).selectExpr("if(id % 5 = 0, NULL, 'hot') AS key", "timestamp_millis(id) AS at", "id")
+    swept = []
+
+    def recording(*arguments):
+        swept.append(ordering.running_max(*arguments))
+        return swept[-1]
+
+    with mock.patch.object(as_of, "running_max", recording):
+        events = ticks.where("id % 2500 = 1").toDF("key", "seen", "event")
+        joined = as_of_join(
+            ticks, events, key="key", probe_time="at", probe_id="id", event_time="seen", event_id="event"
+        )
+    assert _largest_share(swept[0]) <= 0.7 and swept[0].where("key IS NULL").isEmpty()
+    assert_rows(joined.select("id", "event"), [(n, n // 2500 * 2500 + 1 if n % 5 else None) for n in range(6000)])
