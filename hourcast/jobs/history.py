@@ -3,42 +3,34 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourcast import schemas
+from hourcast.functions.times import calendar_features
 from hourcast.operators import cleaning, labels, profile
 from hourcast.operators.quantiles import approximate_quantiles, exact_quantiles
 from hourcast.scratch import discarding_intermediates, materialize
 from hourcast.session import run_together
 from hourcast.sources import city_csv, city_files, formats
-from hourcast.sources.history import LINE_KEY, STORED_HISTORY, bad_lines_table, history_table, merge_files, read_history
+from hourcast.sources.city_files import CityFiles
+from hourcast.sources.history import STORED_HISTORY, history_table, lines_table, merge_files, read_history
 from hourcast.sources.published import publish
 
 log = logging.getLogger(__name__)
 
-CityFiles = str | Mapping[str, str | Sequence[str]]
-
 
 @discarding_intermediates()
 def ingest_city_files(spark: SparkSession, files: CityFiles, output: str) -> DataFrame:
     """Load the cities' CSV files into one history table, and their bad lines into a quarantine.
 
     `files` maps each city to its file or files, or names a city folder. Every good line is kept, also where
-    files overlap. Lines that an earlier run stored are not added again.
+    files overlap. A file that an earlier run stored is not added again unless its lines have changed.
     """
-    parsed = materialize(city_csv.parse_lines(city_files.file_lines(spark, files)))
-    table = history_table(spark, output, LINE_KEY)
-    run_together(
-        spark,
-        [
-            lambda: table.insert_new(city_csv.good_lines(parsed).withColumn("action", F.lit("inserted"))),
-            lambda: bad_lines_table(spark, output).insert_new(city_csv.bad_lines(parsed)),
-        ],
-    )
-    return table.read().select("file_id", *schemas.HISTORY.names)
+    table = lines_table(spark, output)
+    with city_files.parsed_files(spark, files) as parsed:
+        table.insert_new(parsed.withColumns(calendar_features("time")))
+    return table.read().where("reason IS NULL").select("file_id", *schemas.HISTORY.names)
 
 
 @discarding_intermediates()
@@ -100,7 +92,8 @@ def export_training_table(spark: SparkSession, files: CityFiles, output: str, st
 
     With `strict`, a label that would span a gap is left empty.
     """
-    parsed = materialize(city_csv.parse_lines(city_files.file_lines(spark, files)))
+    with city_files.parsed_files(spark, files) as lines:
+        parsed = materialize(lines)
     history = city_csv.good_lines(parsed).select(*schemas.HISTORY.names)
     tables = {
         "training": labels.attach_labels(cleaning.clean(history), strict),

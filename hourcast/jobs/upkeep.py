@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.sources.commits import superseded_folders
-from hourcast.sources.history import history_table
+from hourcast.sources.history import stored_history
 from hourcast.sources.ledger import Ledger
 
 
@@ -16,7 +16,7 @@ def compact_ledger(spark: SparkSession, ledger: str) -> None:
 
 def compact_history(spark: SparkSession, history: str) -> None:
     """Rewrite the stored history with all its revisions applied, so that reading it is a plain scan again."""
-    history_table(spark, history).compact()
+    stored_history(spark, history).compact()
 
 
 def list_superseded(spark: SparkSession, path: str) -> DataFrame:

@@ -29,10 +29,11 @@ RAW_HISTORY = f"""
 SELECT city, time, {each("if(isnan({0}), NULL, {0}) AS {0}", RAW_MEASURES)}, {each("{0}", CALENDAR)} FROM hourly_obs
 """
 
-_NUMBER = r"|NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?"
+_NUMBER = r"|NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_LINES = r"regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')"
 
 CHECKED_LINES = rf"""
-WITH files AS (SELECT *, regexp_split_to_array(content, '\r?\n') AS lines FROM city_files),
+WITH files AS (SELECT *, {_LINES} AS lines FROM city_files),
 lines AS (
     SELECT file_id, city, delivered_at, string_split(lines[1], ',') AS header,
            unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no
@@ -48,6 +49,7 @@ SELECT *, CASE
     WHEN try_cast(time AS TIMESTAMP) IS NULL
         OR NOT regexp_full_match(time, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d') THEN 'bad_time'
     WHEN {each(f"NOT regexp_full_match({{0}}, '{_NUMBER}')", RAW_MEASURES, " OR ")} THEN 'bad_number'
+    WHEN {each("isinf(try_cast({0} AS DOUBLE))", RAW_MEASURES, " OR ")} THEN 'bad_number'
 END AS reason
 FROM fields
 """
@@ -68,8 +70,8 @@ INGEST_CITY_FILES = f"SELECT * EXCLUDE (delivered_at, line_no) FROM ({GOOD_LINES
 
 CITY_FILE_REJECTS = f"SELECT file_id, city, line_no, reason, line FROM ({CHECKED_LINES}) WHERE reason NOT NULL"
 
-CONFORM_FILE_HEADERS = rf"""
-WITH firsts AS (SELECT *, regexp_split_to_array(content, '\r?\n')[1] AS line FROM city_files),
+CONFORM_FILE_HEADERS = f"""
+WITH firsts AS (SELECT *, {_LINES}[1] AS line FROM city_files),
 headers AS (SELECT *, if(line = '', [], string_split(line, ',')) AS header FROM firsts),
 checked AS (
     SELECT *, [name FOR name IN {list(FEATURES)} IF NOT list_contains(header, name)] AS missing,
@@ -211,3 +213,5 @@ LABEL_STRICT_NEXT_HOUR = f"""
 """
 
 EXPORT_TRAINING_TABLE = f"SELECT * EXCLUDE (next_time) FROM ({_labelled(_cleaned(GOOD_LINES))})"
+
+MERGED_TRAINING_TABLE = f"SELECT * EXCLUDE (next_time) FROM ({_labelled(_cleaned(UPSERT_HISTORY))})"

@@ -7,6 +7,7 @@ of its own file's header, and files of all layouts are parsed in one pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.functions.times import calendar_features, parse_time
-from hourcast.functions.values import as_column
+from hourcast.functions.values import as_column, let
 from hourcast.schemas import CITY_CSV, FEATURES, RAW_MEASURES
 
 FILE_COLUMNS = ("file_id", "city", "delivered_at")
@@ -27,7 +28,9 @@ BAD_LINES = schemas.struct(
 )
 
 # A decimal number, NaN or nothing. A cast alone would also take "Infinity", "1d" and padded numbers.
-_MEASURE = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d\d?)?|NaN|)"
+_MEASURE = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|)"
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def without_carriage_return(line: Column | str) -> Column:
@@ -35,47 +38,57 @@ def without_carriage_return(line: Column | str) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def without_byte_order_mark(line: Column) -> Column:
+    return F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+
+
 def header_of(content: Column | str) -> Column:
     """The column names in the first line of a file; none if that line is empty."""
-    first_line = without_carriage_return(F.substring_index(content, "\n", 1))
+    first_line = without_byte_order_mark(without_carriage_return(F.substring_index(content, "\n", 1)))
     return F.when(first_line != "", F.split(first_line, ",")).otherwise(F.array())
 
 
 def header_layout(header: Column) -> Column:
     """The header's `width` and, for each declared column, its position from 0, or -1 if it is absent."""
-    positions = [(F.array_position(header, name) - 1).cast("int").alias(name) for name in CITY_CSV.names]
-    return F.struct(F.size(header).alias("width"), *positions)
+
+    def layout(names: Column) -> Column:
+        positions = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in CITY_CSV.names]
+        return F.struct(F.size(names).alias("width"), *positions)
+
+    return let(header, layout)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type every non-empty data line and validate it. Divide the result with `good_lines` and `bad_lines`."""
+    """Type every non-empty data line and validate it. Divide the result with `good_lines` and `bad_lines`.
+
+    A number too large for a double is a bad one.
+    """
+    place = [name for name in lines.columns if name not in ("line", "layout")]
     fields = (
         lines.where("line_no > 1 AND line != ''")
         .withColumn("fields", F.split("line", ","))
         .selectExpr(
-            *FILE_COLUMNS,
-            "line_no",
+            *place,
             "line",
             # A generator keeps later filters from splitting the line again for every field.
             "inline(array(struct(size(fields) = layout.width AS fits, {})))".format(
                 ", ".join(f"get(fields, layout.{name}) AS {name}" for name in CITY_CSV.names)
             ),
         )
-        .withColumn("time", parse_time("time"))
     )
+    numbers = {
+        name: F.expr(f"try_cast(nullif(nullif({name}, ''), 'NaN') AS {CITY_CSV[name].dataType.simpleString()})")
+        for name in RAW_MEASURES
+    }
     numeric = F.concat_ws(",", *RAW_MEASURES).rlike(rf"\A{_MEASURE}(?:,{_MEASURE})*\z")
-    reason = F.when(~F.col("fits"), "field_count").when(F.isnull("time"), "bad_time").when(~numeric, "bad_number")
-    return fields.withColumn("reason", reason).selectExpr(
-        *FILE_COLUMNS,
-        "line_no",
-        "reason",
-        "nvl2(reason, line, NULL) AS line",
-        "time",
-        *(
-            f"try_cast(nullif(nullif({name}, ''), 'NaN') AS {CITY_CSV[name].dataType.simpleString()}) AS {name}"
-            for name in RAW_MEASURES
-        ),
+    overflows = F.greatest(*map(F.abs, RAW_MEASURES)) == math.inf
+    reason = (
+        F.when(~F.col("fits"), "field_count")
+        .when(F.isnull("time"), "bad_time")
+        .when(~F.col("numeric") | overflows, "bad_number")
     )
+    typed = fields.withColumns({"numeric": numeric, "time": parse_time("time"), **numbers}).withColumn("reason", reason)
+    return typed.selectExpr(*place, "reason", "nvl2(reason, line, NULL) AS line", *CITY_CSV.names)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

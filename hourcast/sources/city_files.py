@@ -1,43 +1,56 @@
 """Where the cities' CSV files come from: a folder, a list of paths, or a table of deliveries.
 
-Each source yields the same frame of numbered lines, which `hourcast.sources.city_csv` parses.
-
 A city folder holds the files under `files/` and the list `cities.csv`, with the columns `city` and `file`,
 a name directly under `files/`. The list may also have the columns `file_id` and `delivered_at`.
+
+Unless the list gives its id, a file is known by its city, its name and a digest of its lines. Copying it again
+thus makes no new file. Its modification time only serves as the time of delivery.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import posixpath
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast import schemas
-from hourcast.scratch import materialize
+from hourcast.operators.joins import Lookup
 from hourcast.session import run_together, setting
 from hourcast.sources import formats
-from hourcast.sources.city_csv import FILE_COLUMNS, header_layout, header_of, without_carriage_return
+from hourcast.sources.city_csv import (
+    FILE_COLUMNS,
+    header_layout,
+    header_of,
+    parse_lines,
+    without_byte_order_mark,
+    without_carriage_return,
+)
 from hourcast.sources.files import Location
 
 log = logging.getLogger(__name__)
 
+CityFiles = str | Mapping[str, str | Sequence[str]]
+
 FILE_LIST = schemas.struct(
     city=schemas.TEXT, file=schemas.TEXT, file_id=schemas.LONG, delivered_at=schemas.INSTANT
 )
 
+# A task reads a file up to this size whole, which is decades of hourly rows. Larger ones are shared between tasks.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def delivery_lines(deliveries: DataFrame) -> DataFrame:
-    """The lines of files that were delivered as table rows. Works on batches and streams."""
-    return (
-        deliveries.select(*FILE_COLUMNS, "content", header_layout(header_of("content")).alias("layout"))
-        .select(*FILE_COLUMNS, "layout", F.posexplode(F.split("content", "\n")).alias("index", "line"))
-        .withColumns({"line_no": F.col("index") + 1, "line": without_carriage_return("line")})
-        .drop("index")
-    )
+    """The numbered lines of files that were delivered as table rows. Works on batches and streams."""
+    return _numbered_lines(deliveries.select(*FILE_COLUMNS, "content"))
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:
@@ -50,76 +63,112 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     )
 
 
-def file_lines(spark: SparkSession, files: str | Mapping[str, str | Sequence[str]]) -> DataFrame:
-    """The lines of a city folder, or of the files in a mapping from each city to its path or paths."""
-    return _folder_lines(spark, files) if isinstance(files, str) else _mapped_lines(spark, files)
-
+@contextmanager
+def parsed_files(spark: SparkSession, files: CityFiles) -> Iterator[DataFrame]:
+    """The parsed lines of a city folder, or of the files in a mapping from each city to its path or paths.
 
-def _folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    texts = formats.read(spark, f"{folder}/cities.csv", None, "csv")
+    Lines are parsed as they are read, so their text is neither copied nor shuffled. Use the frame within the block:
+    there every scan splits large files alike, even if the cluster changes size, and line numbers rely on that.
+    """
+    roots, listing, listed_as = _folder(spark, files) if isinstance(files, str) else _mapping(spark, files)
+    cores = spark.sparkContext.defaultParallelism
+    with setting(spark, _LISTING_TASKS, cores), setting(spark, _SCAN_TASKS, cores):
+        found = _list_files(spark, roots, files)
+        if unread := listing.join(found.where("length > 0").select(listed_as), "file", "left_anti").count():
+            log.warning("%d of the listed files are missing or empty.", unread)
+        parsed = parse_lines(_file_lines(found)).select("*", listed_as)
+        own = {"file_id": F.xxhash64("city", "file", "digest"), "delivered_at": F.col("modified_at")}
+        tagged = Lookup(listing.distinct(), ["file"]).attach(parsed, how="inner")
+        identified = tagged.withColumns({name: F.coalesce(name, value) for name, value in own.items()})
+        yield identified.drop("path", "file", "digest", "modified_at")
+
+
+def _folder(spark: SparkSession, folder: str) -> tuple[list[str], DataFrame, Column]:
+    """The paths to read, the `FILE_LIST`, and how the column `path` gives that list's `file`."""
+    texts = formats.read(spark, f"{folder}/cities.csv", None, "csv", multi_line=True)
     listing = texts.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in FILE_LIST if f.name in texts.columns})
-    own_id = F.xxhash64("city", "file", "delivered_at")
-    listing = listing.to(FILE_LIST).withColumn("file_id", F.coalesce("file_id", own_id))
     root = Location(spark, f"{folder}/files").qualified()
     name = F.substring_index(F.substr("path", F.lit(len(root) + 2)), "/", 1)
-    return _read_lines(spark, [root], listing, name)
-
-
-def _mapped_lines(spark: SparkSession, files: Mapping[str, str | Sequence[str]]) -> DataFrame:
-    """A file counts as delivered when it was last modified, so a changed file is a new delivery."""
-    entries = []
-    for city, paths in files.items():
-        for path in [paths] if isinstance(paths, str) else paths:
-            location = Location(spark, path)
-            if not location.exists():
-                raise FileNotFoundError(f"The file of {city} does not exist: {path}")
-            entries.append((city, location.qualified(), location.modified_millis()))
-    listing = spark.createDataFrame(entries, "city string, file string, modified long").select(
-        "city",
-        "file",
-        F.xxhash64("city", "file", "modified").alias("file_id"),
-        F.timestamp_millis("modified").alias("delivered_at"),
+    return [root], listing.to(FILE_LIST), name.alias("file")
+
+
+def _mapping(spark: SparkSession, files: Mapping[str, str | Sequence[str]]) -> tuple[list[str], DataFrame, Column]:
+    qualified = cache(lambda folder: Location(spark, folder or ".").qualified())
+    entries = [
+        (city, posixpath.join(qualified(posixpath.dirname(path)), posixpath.basename(path)))
+        for city, path in _pairs(files)
+    ]
+    listing = formats.small_table(spark, entries, FILE_LIST)
+    return sorted({path for _, path in entries}), listing, F.col("path").alias("file")
+
+
+def _pairs(files: CityFiles) -> Iterator[tuple[str, str]]:
+    for city, paths in {} if isinstance(files, str) else files.items():
+        yield from ((city, path) for path in ([paths] if isinstance(paths, str) else paths))
+
+
+def _list_files(spark: SparkSession, roots: list[str], files: CityFiles) -> DataFrame:
+    """A row per file. Spark lists many paths in tasks, and opens a file only for its `content`."""
+    try:
+        return spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        for city, path in _pairs(files):
+            if posixpath.basename(path) in str(error) and not Location(spark, path).exists():
+                raise FileNotFoundError(f"The file of {city} does not exist: {path}") from None
+        raise
+
+
+def _file_lines(found: DataFrame) -> DataFrame:
+    """The numbered lines of files, each with its file's `path`, `modified_at` and `digest`."""
+    is_small, content = F.col("length") <= WHOLE_FILE_BYTES, F.col("content").cast("string")
+    digest = F.aggregate(F.split(content, "\n"), F.lit(0).cast("long"), lambda total, line: total + _line_hash(line))
+    whole = found.where(is_small).select(
+        "path", F.col("modificationTime").alias("modified_at"), digest.alias("digest"), content.alias("content")
     )
-    return _read_lines(spark, sorted({path for _, path, _ in entries}), listing, F.col("path"))
+    lines, large = _numbered_lines(whole), [path for (path,) in found.where(~is_small).select("path").collect()]
+    return lines.unionByName(_lines_by_block(found.sparkSession, large)) if large else lines
 
 
-def _read_lines(spark: SparkSession, paths: list[str], listing: DataFrame, listed_as: Column) -> DataFrame:
-    """Read files in blocks, so that a very large one is shared between tasks.
+def _line_hash(line: Column) -> Column:
+    return F.when(line != "", F.hash(without_byte_order_mark(line))).otherwise(0)
 
-    A block doesn't know its file's header or its own first line number. Both follow from a summary of one
-    row per block, which is then joined to the lines. Opening small files is the costly part, so that happens
-    once. `listed_as` turns the column `path` into the listing's `file`.
-    """
-    # By default Spark lists each folder in a task of its own.
-    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    lines = text.select(
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Replace each file's `content` by its header's `layout`, and a row for each `line` with its `line_no`."""
+    return (
+        files.withColumn("layout", header_layout(header_of("content")))
+        .select("*", F.posexplode_outer(F.split("content", "\n")).alias("index", "line"))
+        .withColumns({"line_no": F.col("index") + 1, "line": without_carriage_return("line")})
+        .drop("content", "index")
+    )
+
+
+def _lines_by_block(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A block knows neither its file's header nor its first line number. A narrow first pass finds both."""
+    lines = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("serial"),
-        without_carriage_return("value").alias("line"),
-    ).transform(materialize)
+        "value",
+    )
+    sums = lines.groupBy("uri", "block").agg(
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        F.min_by("value", "serial").alias("first_line"),
+        F.sum(_line_hash(F.col("value"))).alias("digest"),
+    )
     so_far = Window.partitionBy("uri").orderBy("block")
-    lines_before = F.sum("n_lines").over(so_far) - F.col("n_lines")
-    blocks = (
-        lines.groupBy("uri", "block")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("serial").alias("first_serial"),
-            F.min_by("line", "serial").alias("first_line"),
-        )
-        .select(
-            "uri",
-            "block",
-            F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"),
-            F.first("first_line").over(so_far).alias("header"),
-            (lines_before + 1 - F.col("first_serial")).alias("shift"),
-        )
-        .join(listing, listed_as == F.col("file"))
-        .select("uri", "block", "shift", *FILE_COLUMNS, header_layout(header_of("header")).alias("layout"))
-        .transform(materialize)
+    blocks = sums.select(
+        "uri",
+        "block",
+        F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.sum("digest").over(Window.partitionBy("uri")).alias("digest"),
+        F.first("first_line").over(so_far).alias("header"),
+        (F.sum("n_lines").over(so_far) - F.col("n_lines") + 1 - F.col("first_serial")).alias("shift"),
     )
-    if unread := listing.join(blocks, "file_id", "left_anti").count():
-        log.warning("%d of the listed files are missing or empty.", unread)
+    placed = Lookup(blocks.withColumn("layout", header_layout(header_of("header"))), ["uri", "block"]).attach(lines)
     line_no = (F.col("serial") + F.col("shift")).cast("int").alias("line_no")
-    return lines.join(blocks, ["uri", "block"]).select(*FILE_COLUMNS, "layout", "line", line_no)
+    return placed.select(
+        "path", "modified_at", "digest", "layout", without_carriage_return("value").alias("line"), line_no
+    )

@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourcast.schemas import TABLES
-from hourcast.sources.files import Location
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -30,19 +29,21 @@ _READ_OPTIONS = {
 }
 
 
-def read(spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet") -> DataFrame:
-    """Read a table. Without a schema, CSV gives the columns of its header as text."""
-    options = _READ_OPTIONS[file_format]
-    if file_format == "csv":
-        # Allowing line breaks in values makes a file unsplittable, which only Spark's own part files can afford.
-        options = {**options, "multiLine": Location(spark, f"{path}/_SUCCESS").exists()}
+def read(
+    spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet", multi_line: bool = False
+) -> DataFrame:
+    """Read a table. Without a schema, CSV gives the columns of its header as text.
+
+    `multi_line` allows line breaks in the values of a CSV file, which then cannot be shared between tasks.
+    """
+    options = _READ_OPTIONS[file_format] | ({"multiLine": multi_line} if file_format == "csv" else {})
     return spark.read.load(path, file_format, schema, **options)
 
 
 def write(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write rows to a new folder and return them as read back from it."""
+    """Write rows to a new folder and return them as read back from it. Each file is what one task wrote."""
     rows.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
-    return read(rows.sparkSession, path, rows.schema, file_format)
+    return read(rows.sparkSession, path, rows.schema, file_format, multi_line=True)
 
 
 def is_parquet(path: str) -> bool:

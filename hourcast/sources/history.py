@@ -1,8 +1,8 @@
-"""The stored table of hourly history."""
+"""Stored hourly history. A folder holds either ingested lines or merged hours, never both, as their keys differ."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,49 @@ STORED_HISTORY = schemas.struct(
     action=schemas.TEXT,
 )
 
+# A line of a loaded file: a history row, or else the text of a bad line and the reason.
+STORED_LINES = schemas.struct(**schemas.columns_of(STORED_HISTORY[:-1]), reason=schemas.TEXT, line=schemas.TEXT)
+
 HOUR_KEY = ("city", "time")
 LINE_KEY = ("file_id", "line_no")
 
+# Bad lines are filed apart from all history, under this date.
+_QUARANTINE_DAY = date.max
+
+
+class HistoryKindError(ValueError):
+    """A job was pointed at a folder that holds the other kind of history."""
+
+
+def _by_hour(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/history", STORED_HISTORY, HOUR_KEY, F.col("time").cast("date"))
+
+
+def _by_line(spark: SparkSession, folder: str) -> StoredTable:
+    day = F.when(F.isnull("reason"), F.col("time").cast("date")).otherwise(F.lit(_QUARANTINE_DAY))
+    return StoredTable(spark, f"{folder}/lines", STORED_LINES, LINE_KEY, day)
 
-def history_table(spark: SparkSession, folder: str, key: Sequence[str] = HOUR_KEY) -> StoredTable:
-    return StoredTable(spark, f"{folder}/history", STORED_HISTORY, key, F.col("time").cast("date"))
+
+def history_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The merged history in a folder, in which a revision replaces its hour."""
+    if _by_line(spark, folder).exists():
+        raise HistoryKindError(
+            f"{folder} holds ingested files. Merge into another folder, and give this one as its earlier history."
+        )
+    return _by_hour(spark, folder)
+
+
+def lines_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The ingested history in a folder, in which every line of every file stays, the bad ones in quarantine."""
+    if _by_hour(spark, folder).exists():
+        raise HistoryKindError(f"{folder} holds a merged history. Merge the files into it, or ingest them elsewhere.")
+    return _by_line(spark, folder)
+
+
+def stored_history(spark: SparkSession, folder: str) -> StoredTable:
+    """Whichever kind of history the folder holds."""
+    lines = _by_line(spark, folder)
+    return lines if lines.exists() else _by_hour(spark, folder)
 
 
 def bad_lines_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -49,5 +86,16 @@ def merge_files(deliveries: DataFrame, folder: str) -> None:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """History from the output folder of an ingest or merge job, or from plain Parquet."""
-    table = history_table(spark, path)
-    return table.read().select(*schemas.HISTORY.names) if table.exists() else formats.read(spark, path, schemas.HISTORY)
+    table = stored_history(spark, path)
+    if not table.exists():
+        return formats.read(spark, path, schemas.HISTORY)
+    rows = table.read()
+    return (rows.where("reason IS NULL") if table.key == LINE_KEY else rows).select(*schemas.HISTORY.names)
+
+
+def read_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of an ingest or merge job: each line that was left out, with its file and the reason."""
+    table = stored_history(spark, folder)
+    if table.key == LINE_KEY:
+        return city_csv.bad_lines(table.read([_QUARANTINE_DAY]))
+    return bad_lines_table(spark, folder).read()
