@@ -134,7 +134,7 @@ FROM ({_scored(_READING_FEATURES)})
 
 PREDICT_AND_LOG = f"""
 SELECT payload_id,
-       (SELECT coalesce(max(id), 0) FROM prediction_log) + 1 + payload_id - min(payload_id) OVER () AS id,
+       (SELECT coalesce(max(id), 0) FROM prediction_log) + row_number() OVER (ORDER BY payload_id) AS id,
        city, {each("{0}", CURRENT_COLUMNS + PREDICTED_COLUMNS)}, {each("NULL::DOUBLE AS {0}", ACTUAL_COLUMNS)},
        strftime(issued_at, '%Y-%m-%dT%H:%M:%S') AS timestamp
 FROM ({LIVE_PREDICTIONS})

@@ -9,7 +9,7 @@ a time and any number of readers.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -58,17 +58,25 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     return [c.folder for c in _attempts(spark, path) if live and c.number <= live[-1].number and c not in live]
 
 
+def read_note(spark: SparkSession, commit: Commit) -> str:
+    return Location(spark, f"{commit.folder}/{_MARKER}").read_text()
+
+
 @contextmanager
-def new_commit(spark: SparkSession, path: str, kind: str, first: int | None = None) -> Iterator[Commit]:
+def new_commit(
+    spark: SparkSession, path: str, kind: str, first: int | None = None, note: Callable[[Commit], str] | None = None
+) -> Iterator[Commit]:
     """Yield a commit to write into, and mark it finished if the block ends without an error.
 
-    It stands in for the commits from number `first` on; by default for none.
+    It stands in for the commits from number `first` on; by default for none. Its marker holds the `note`.
     """
     live = live_commits(spark, path)
     number = live[-1].number + 1 if live else 0
     first = number if first is None else first
     name = f"{_PREFIX}{number:010d}-{first:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-    yield Commit(f"{path}/{name}", number, first, kind)
+    commit = Commit(f"{path}/{name}", number, first, kind)
+    yield commit
+    text = note(commit) if note else ""
     if live_commits(spark, path) != live:
         raise RuntimeError(f"Another job wrote to {path} at the same time. This write was dropped; run it again.")
-    Location(spark, f"{path}/{name}/{_MARKER}").write_text("")
+    Location(spark, f"{commit.folder}/{_MARKER}").write_text(text)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+from itertools import batched, pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import schemas
@@ -13,7 +17,6 @@ from hourcast.operators.grouping import keep_greatest
 from hourcast.operators.ordering import number_rows
 from hourcast.schemas import ACTUAL_COLUMNS, LEDGER
 from hourcast.scratch import materialize
-from hourcast.session import run_together
 from hourcast.sources import formats
 from hourcast.sources.files import Location
 from hourcast.sources.stored_table import StoredTable
@@ -33,8 +36,9 @@ STORED_LEDGER = schemas.struct(
 _MATCH_ORDER = ("observed_at", "payload_id")
 _UPDATE_ORDER = ("recorded_at", "update_id")
 
-# The most ids that one run may use up, gaps included.
-_WIDEST_ID_SPAN = 2**42
+# Ids grow with time, so a few ranges around the ids of a batch let a scan skip most files.
+_ID_BUCKETS = 4096
+_ID_RANGES = 32
 
 
 class Ledger:
@@ -42,7 +46,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = StoredTable(spark, f"{folder}/predictions", STORED_LEDGER, ["id"], issue_date())
+        self.table = StoredTable(spark, f"{folder}/predictions", STORED_LEDGER, ["id"], issue_date(), serial="id")
 
     def start_from(self, earlier_log: str | None) -> Ledger:
         """If the ledger doesn't exist yet, fill it from the Parquet table of an earlier log."""
@@ -53,28 +57,21 @@ class Ledger:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in some ranges of ids that hold every `id` of `rows`."""
+        return self.read().where(_id_ranges(rows, self.table.greatest_serial() or 0))
+
     def log(self, predictions: DataFrame) -> DataFrame:
         """Append the predictions whose payload isn't logged yet, and return the added rows.
 
-        New ids lie above all earlier ones, in the order of the payload ids. Those normally are serial numbers
-        and only need shifting; if they are spread too widely for that, they are ranked by a sort.
+        New ids count on from the greatest earlier one, in the order of the payload ids.
         """
         rows = predictions.withColumnRenamed("payload_id", "predicted_from")
         rows = rows.withColumn("timestamp", iso_seconds(utc_clock("issued_at")))
-        logged, (low, high), last_id = run_together(
-            self.spark,
-            [
-                lambda: self.table.matching(rows, ["predicted_from"]),
-                rows.agg(F.min("predicted_from"), F.max("predicted_from")).fillna(0).first,
-                lambda: self.table.greatest("id") or 0,
-            ],
-        )
-        rows = rows.join(logged, "predicted_from", "left_anti")
-        if high - low < _WIDEST_ID_SPAN:
-            rows = rows.withColumn("position", F.col("predicted_from") - low + 1)
-        else:
-            rows, _ = number_rows(rows, ["predicted_from"])
-        return self.table.append(rows.withColumn("id", F.col("position") + last_id).to(STORED_LEDGER))
+        unlogged = rows.join(self.table.matching(rows, ["predicted_from"]), "predicted_from", "left_anti")
+        numbered, _ = number_rows(unlogged, ["predicted_from"])
+        new_id = F.col("position") + (self.table.greatest_serial() or 0)
+        return self.table.append(numbered.withColumn("id", new_id).to(STORED_LEDGER))
 
     def fill_actuals(self, rows: DataFrame, observations: DataFrame) -> None:
         """Give some `open_rows` the observation current when they fell due, unless they hold a later one."""
@@ -87,13 +84,25 @@ class Ledger:
         An update replaces all four actuals, nulls included. One for an unknown id changes nothing.
         """
         latest = materialize(keep_greatest(updates.withColumnRenamed("prediction_id", "id"), ["id"], _UPDATE_ORDER))
-        # Ids grow with time, so their range lets the scan skip all but the files of recent days.
-        low, high = latest.agg(F.min("id"), F.max("id")).first()
-        stored = self.read().where(F.col("id").between(low, high)).withColumn("_held", F.struct(*_UPDATE_ORDER))
+        stored = self.read_around(latest).withColumn("_held", F.struct(*_UPDATE_ORDER))
         merged = stored.drop(*ACTUAL_COLUMNS, *_MATCH_ORDER, *_UPDATE_ORDER).join(latest, "id")
         self.table.put(merged.where(F.struct(*_UPDATE_ORDER) > F.col("_held")).to(STORED_LEDGER))
 
 
+def _id_ranges(rows: DataFrame, greatest: int) -> Column:
+    """A filter that the ids of `rows` up to `greatest` pass, and that leaves out the widest gaps between them."""
+    bucket = F.expr(f"if(id < 0, -1, id DIV {abs(greatest) // _ID_BUCKETS + 1})")
+    buckets = rows.where(F.col("id") <= greatest).groupBy(bucket).agg(
+        F.min("id").alias("low"), F.max("id").alias("high")
+    )
+    if not (spans := sorted(buckets.collect())):
+        return F.lit(False)
+    gaps = [(before.high, after.low) for before, after in pairwise(spans)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _ID_RANGES - 1]
+    edges = sorted([spans[0].low, spans[-1].high, *(edge for gap in widest for edge in gap)])
+    return F.expr(" OR ".join(f"id >= {first} AND id <= {last}" for first, last in batched(edges, 2)))
+
+
 def open_rows(stored: DataFrame) -> DataFrame:
     """The stored rows that a reading may fill, with their `due_at`.
 
@@ -104,8 +113,21 @@ def open_rows(stored: DataFrame) -> DataFrame:
     return stored.where(all_null(ACTUAL_COLUMNS) | F.isnotnull("payload_id")).withColumn("due_at", due_at)
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a ledger folder or of a plain Parquet log; none if nothing has been logged there yet."""
+def read_ledger(spark: SparkSession, path: str, days: Collection[date] | None = None) -> DataFrame:
+    """The rows of a ledger folder or of a plain Parquet log; none if nothing has been logged there yet.
+
+    With `days`, only the rows issued on those, for which only their months' folders are opened.
+    """
+    return read_with_sources(spark, path, days).select(*LEDGER.names)
+
+
+def read_with_sources(spark: SparkSession, path: str, days: Collection[date] | None = None) -> DataFrame:
+    """As `read_ledger`, with each row's `source` and `source_id`: `live` and its payload, or `log` and its own id."""
     table = Ledger(spark, path).table
-    is_plain = Location(spark, path).exists() and not Location(spark, table.path).exists()
-    return formats.read(spark, path, LEDGER) if is_plain else table.read().select(*LEDGER.names)
+    if Location(spark, path).exists() and not Location(spark, table.path).exists():
+        rows = formats.read(spark, path, LEDGER).withColumn("predicted_from", F.lit(None).cast("long"))
+        rows = rows if days is None else rows.where(issue_date().isin(*days))
+    else:
+        rows = table.read(days)
+    source = "nvl2(predicted_from, 'live', 'log') AS source", "nvl(predicted_from, id) AS source_id"
+    return rows.selectExpr(*source, *LEDGER.names)

@@ -7,8 +7,9 @@ replace. Every write is atomic and may be repeated without effect.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from hourcast import schemas
 from hourcast.operators.grouping import distinct_days, keep_greatest
 from hourcast.scratch import materialize
-from hourcast.sources.commits import COMMIT_COLUMN, Commit, live_commits, new_commit
+from hourcast.sources.commits import COMMIT_COLUMN, Commit, live_commits, new_commit, read_note
 
 # Every so many commits are folded into one, and likewise the folded ones, so reads open few folders.
 FOLD_EVERY = 16
@@ -41,7 +42,7 @@ class StoredTable:
     schema: StructType
     key: Sequence[str]
     day: Column | None = None
-    _greatest: dict = field(default_factory=dict, init=False, repr=False)
+    serial: str | None = None
 
     def exists(self) -> bool:
         return bool(live_commits(self.spark, self.path))
@@ -50,14 +51,13 @@ class StoredTable:
         """What the table holds now, or just some days of it. Later writes don't affect the result."""
         return self._resolve(live_commits(self.spark, self.path), days)
 
-    def greatest(self, column: str) -> object | None:
-        """The greatest stored value of a column that no update changes. Each call scans only new commits."""
-        commits = live_commits(self.spark, self.path)
-        scanned, value = self._greatest.get(column, ((), None))
-        (newer,) = self._scan([c for c in commits if c not in scanned], None).agg(F.max(column)).first()
-        value = max((found for found in (value, newer) if found is not None), default=None)
-        self._greatest[column] = commits, value
-        return value
+    def greatest_serial(self) -> int | None:
+        """The greatest value of the column `serial`, from what each commit has noted."""
+        notes = [read_note(self.spark, commit) or self._note(commit) for commit in live_commits(self.spark, self.path)]
+        return max((value for value in map(json.loads, notes) if value is not None), default=None)
+
+    def _note(self, commit: Commit) -> str:
+        return json.dumps(self._scan([commit], None).agg(F.max(self.serial)).first()[0]) if self.serial else ""
 
     def days_of(self, rows: DataFrame) -> list[date] | None:
         """The days on which rows fall, for `read`."""
@@ -139,7 +139,7 @@ class StoredTable:
                 .sortWithinPartitions("stored_month", "stored_day", *self.key)
                 .write.partitionBy("stored_month")
             )
-        with new_commit(self.spark, self.path, kind, first) as commit:
+        with new_commit(self.spark, self.path, kind, first, self._note) as commit:
             writer.parquet(commit.folder)
         return commit
 

@@ -17,6 +17,7 @@ from hourcast.schemas import ACTUAL_COLUMNS, LEDGER_NAMES, METRICS, PREDICTED_CO
 from hourcast.scratch import materialize
 from hourcast.session import run_together
 from hourcast.sources import live
+from hourcast.sources.formats import use_all_cores
 from hourcast.sources.ledger import Ledger, open_rows
 from hourcast.streaming.base import StreamJob
 
@@ -175,22 +176,24 @@ class RecordActuals(StreamJob):
         return pending.unionByName(self.files(self.payloads, schemas.LIVE_PAYLOADS), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(live.parse_distinct(batch))
+        """Only readings that a prediction waits for are matched. A redelivered one changes no match, so it may stay."""
+        parsed = materialize(live.parse_payloads(use_all_cores(batch)))
         predictions = parsed.where("id IS NOT NULL").select(*_DUE)
         observations = actuals.as_observations(live.readings(parsed))
-        times = predictions.select("city", "due_at").union(observations.select("city", "observed_at"))
-        hours, *_ = run_together(
-            self.spark,
-            [
-                # A reading can settle predictions that fall due in its own hour or the next.
-                lambda: CityHours(times, "due_at", revised=(0, 1), context=(-1,)),
-                lambda: self.waiting.insert_new(predictions),
-                lambda: self.observed.insert_new(observations),
-            ],
-        )
-        due = hours.rows_of(self.waiting, "due_at").where("revised")
-        matches = actuals.match(due, hours.rows_of(self.observed, "observed_at").drop("revised"))
-        self.actuals.upsert(matches.where("payload_id IS NOT NULL"), ["observed_at", "payload_id"])
+        due = predictions
+        if self.waiting.exists():
+            # A reading can settle predictions that fall due in its own hour or the next.
+            woken = CityHours(observations, "observed_at", revised=(0, 1)).rows_of(self.waiting, "due_at")
+            due = due.union(woken.drop("revised"))
+        hours = CityHours(due, "due_at", context=(-1,))
+        awaited = hours.select(observations.union(self.observed.read(hours.days)), "observed_at").drop("revised")
+
+        def record() -> None:
+            matches = actuals.match(due, awaited).where("payload_id IS NOT NULL")
+            self.actuals.upsert(matches, ["observed_at", "payload_id"])
+
+        keep = [lambda: self.waiting.insert_new(predictions), lambda: self.observed.insert_new(observations)]
+        run_together(self.spark, [record, *keep])
 
     def result(self) -> DataFrame:
         return self.actuals.read()

@@ -7,6 +7,7 @@ import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,15 @@ def test_folding_keeps_few_commits_and_changes_no_row(spark, table, monkeypatch)
     assert unused == {str(folder) for folder in Path(table.path).iterdir()} - {only.folder}
 
 
+def test_the_greatest_serial_is_known_without_reading_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], F.col("day"), serial="key")
+    assert table.greatest_serial() is None
+    for entries in ([(7, 0), (3, 0)], [], [(5, 0)]):
+        table.append(_rows(spark, *entries))
+    with mock.patch.object(StoredTable, "_scan", side_effect=AssertionError("scanned")):
+        assert table.greatest_serial() == 7
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     table.create(_rows(spark, (1, 0)))
     with stopping_at_write(0), pytest.raises(InterruptedError):
