@@ -47,10 +47,16 @@ def predict_live(spark: SparkSession, payloads: str, models: str, output: str, v
 
 
 def retrain_and_serve(
-    spark: SparkSession, training: str, payloads: str, model_dir: str, output: str, version: str = LATEST
+    spark: SparkSession,
+    training: str,
+    payloads: str,
+    model_dir: str,
+    output: str,
+    version: str = LATEST,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Start the service from scratch: train and store the models, then predict with what the store holds."""
-    train_and_store(spark, training, model_dir, version)
+    train_and_store(spark, training, model_dir, version, multi_line=multi_line)
     return predict_live(spark, payloads, model_dir, output, version)
 
 

@@ -56,6 +56,13 @@ def _version_path(model_dir: str, version: str) -> str:
     return f"{model_dir}/{_VERSION_PREFIX}{quote(version, safe='')}"
 
 
+def next_version(spark: SparkSession, model_dir: str, prefix: str) -> str:
+    """The prefix and a number above that of every such version in the store."""
+    names = Location(spark, model_dir).children(_VERSION_PREFIX + prefix)
+    numbers = [int(number) for name in names if (number := name.removeprefix(_VERSION_PREFIX + prefix)).isdecimal()]
+    return f"{prefix}{max(numbers, default=0) + 1}"
+
+
 def metrics_path(model_dir: str, version: str) -> str:
     """Where the holdout metrics of a version are published."""
     return f"{_version_path(model_dir, version)}/holdout"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from math import ceil
 
 from pyspark.ml.feature import VectorAssembler
@@ -28,10 +29,15 @@ TreeModel = RandomForestRegressionModel | GBTRegressionModel
 # The next hour is close to the present one, so accuracy hinges on how finely the present can be split.
 _BINS = 128
 
-# Every level of every tree is a Spark job, and tasks smaller than this cost more to launch than to run.
+# Every level of every tree is a Spark job, and smaller tasks cost more to launch than to run. Beyond some number of
+# such tasks, they grow instead, up to a size that still fits in memory.
 _FEWEST_ROWS_PER_TASK = 25_000
+_MOST_SMALL_TASKS = 256
 _MOST_ROWS_PER_TASK = 2_000_000
 
+# Each running fit caches its own binned copy of the rows.
+FITS_AT_ONCE = 6
+
 _VECTOR = "_features"
 
 
@@ -40,7 +46,7 @@ class Forest:
     """Settings of a random forest, in which every split may use every feature."""
 
     trees: int = 100
-    depth: int = 8
+    depth: int = 12
     seed: int = SEED
 
     def estimator(self) -> RandomForestRegressor:
@@ -50,9 +56,9 @@ class Forest:
             seed=self.seed,
             featureSubsetStrategy="all",
             minInstancesPerNode=5,
-            maxBins=_BINS // 2,
+            maxBins=_BINS,
             cacheNodeIds=True,
-            # A quarter of the default, since four targets are fitted at once.
+            # A quarter of the default, since several targets are fitted at once.
             maxMemoryInMB=64,
         )
 
@@ -83,7 +89,7 @@ class Boosting:
 
 FOREST = Forest()
 BOOSTED = Boosting()
-BOOSTED_DEEP = Boosting(depth=8)
+BOOSTED_DEEP = Boosting(depth=10)
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -113,21 +119,38 @@ def fit(
     features: Sequence[str] = CORE_FEATURES,
     targets: Sequence[str] = TARGETS,
 ) -> TreeModels:
-    """Fit one ensemble for each `target_<target>` column, all at the same time."""
-    spark, count = rows.sparkSession, rows.count()
-    if count == 0:
-        raise ValueError("There are no rows to train on.")
-    tasks = min(ceil(count / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(tasks, ceil(count / _MOST_ROWS_PER_TASK))
+    """Fit one ensemble for each `target_<target>` column."""
+    return fit_each(rows, [settings], features, targets)[0]
 
-    # MLlib's sampling follows partition and row order. Fixing both makes the seed decide the model, and the
-    # checkpoint lets a replacement executor draw the same samples.
-    ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-    labels = [f"target_{target}" for target in targets]
-    examples = checkpoint(_with_vector(ordered, features).select(_VECTOR, *labels))
 
-    def fit_one(label: str) -> TreeModel:
-        estimator = settings.estimator().setFeaturesCol(_VECTOR).setLabelCol(label)
+def fit_each(
+    rows: DataFrame,
+    ensembles: Sequence[Forest | Boosting],
+    features: Sequence[str] = CORE_FEATURES,
+    targets: Sequence[str] = TARGETS,
+) -> list[TreeModels]:
+    """`fit` for several settings. The rows are prepared once, and at most `FITS_AT_ONCE` fits run together."""
+    examples = _examples(rows, features, targets)
+
+    def fit_one(settings: Forest | Boosting, target: str) -> TreeModel:
+        estimator = settings.estimator().setFeaturesCol(_VECTOR).setLabelCol(f"target_{target}")
         return estimator.setPredictionCol("_prediction").fit(examples)
 
-    return TreeModels(features, dict(zip(targets, run_together(spark, [partial(fit_one, c) for c in labels]))))
+    fits = [partial(fit_one, settings, target) for settings in ensembles for target in targets]
+    models = run_together(rows.sparkSession, fits, FITS_AT_ONCE)
+    return [TreeModels(features, dict(zip(targets, own))) for own in batched(models, len(targets))]
+
+
+def _examples(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
+    """Feature vectors and labels, in partitions and an order that follow from the rows and not from the cluster.
+
+    MLlib's sampling follows both, so this makes the seed decide the model. The checkpoint lets a replacement
+    executor draw the same samples.
+    """
+    if not (count := rows.count()):
+        raise ValueError("There are no rows to train on.")
+    tasks = max(min(ceil(count / _FEWEST_ROWS_PER_TASK), _MOST_SMALL_TASKS), ceil(count / _MOST_ROWS_PER_TASK))
+    labels = [f"target_{target}" for target in targets]
+    needed = [*features, *labels]
+    ordered = rows.select(*needed).repartition(tasks, *needed).sortWithinPartitions(*needed)
+    return checkpoint(_with_vector(ordered, features).select(_VECTOR, *labels))

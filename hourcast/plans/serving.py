@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast.jobs import serving as jobs
 from hourcast.jobs.training import train_mixed
 from hourcast.models import rollout, scoring, store
+from hourcast.models.trees import BOOSTED, Boosting
 from hourcast.operators import features, labels
 from hourcast.scratch import scratch_folder
 from hourcast.sources import live
@@ -78,11 +79,12 @@ def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
         payloads=table_path(data_dir, "live_payloads"),
         model_dir=scratch_folder(spark, "models"),
         output=scratch_folder(spark, "predictions"),
+        multi_line=True,
     )
 
 
-def score_with_mixed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_mixed_models(spark: SparkSession, data_dir: str, boosting: Boosting = BOOSTED) -> DataFrame:
     """The ledger's inputs scored by a stored set with boosted trees for humidity and lines for the rest."""
     model_dir = scratch_folder(spark, "models")
-    train_mixed(spark, table_path(data_dir, "training_rows"), model_dir)
+    train_mixed(spark, table_path(data_dir, "training_rows"), model_dir, boosting=boosting)
     return scoring.score_ledger(load(spark, data_dir, "prediction_log"), store.load(spark, model_dir, store.LATEST))

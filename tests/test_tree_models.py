@@ -1,19 +1,25 @@
-"""Tree ensembles are tested by held-out accuracy. The tests pass small ones, as the defaults take minutes."""
+"""Tree ensembles are tested by held-out accuracy. Most tests pass small ones, as the defaults take minutes."""
 
 from __future__ import annotations
 
+import threading
+from dataclasses import replace
+from unittest import mock
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 
 from hourcast.jobs import training as jobs
-from hourcast.models import scoring, store, trees
+from hourcast.models import store, trees
 from hourcast.models.store import ModelSet
 from hourcast.models.trees import BOOSTED, BOOSTED_DEEP, FOREST, Boosting, Forest
 from hourcast.operators.labels import labelled
-from hourcast.plans import training
+from hourcast.plans import serving, training
 from hourcast.plans.serving_sql import LEDGER_FEATURES
 from hourcast.schemas import CORE_FEATURES, LABELS, TARGETS
-from hourcast.sources.formats import load, table_path
+from hourcast.sources.formats import load
 from hourcast.sources.published import locate
 from tests.brute_force import Fit, cut, read_labelled, rmse
 from tests.support import assert_rows, assert_same, run_sql, write_table
@@ -29,25 +35,80 @@ def _error_of_the_mean(train, test) -> np.ndarray:
 
 def test_default_settings_reach_the_estimators():
     forest, boosted, deep = FOREST.estimator(), BOOSTED.estimator(), BOOSTED_DEEP.estimator()
-    assert (forest.getNumTrees(), forest.getSeed()) == (100, 42)
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (100, 12, 42)
     for estimator in (boosted, deep):
         assert (estimator.getMaxIter(), estimator.getStepSize(), estimator.getSeed()) == (200, 0.05, 42)
         assert estimator.getLossType() == "squared"
-    assert boosted.getMaxDepth() == 6 < deep.getMaxDepth()
+    assert (boosted.getMaxDepth(), deep.getMaxDepth()) == (6, 10)
 
 
 @pytest.mark.parametrize(
     ("query", "settings"),
-    [(training.forest_four_targets, SMALL_FOREST), (training.boosted_deep, SMALL_BOOSTING)],
-    ids=["forest", "boosted"],
+    [
+        (training.forest_four_targets, replace(FOREST, trees=5)),
+        (training.boosted_depth_limited, replace(BOOSTED, rounds=8)),
+        (training.boosted_deep, replace(BOOSTED_DEEP, rounds=5)),
+    ],
+    ids=["forest", "boosted", "deep"],
 )
-def test_trees_beat_the_training_mean_on_the_ordered_holdout(spark, data_dir, query, settings):
-    train, test = cut(read_labelled(data_dir))
-    result = query(spark, data_dir, settings).toArrow().to_pandas().sort_values("position")
+def test_trees_of_full_depth_halve_the_error_of_the_training_mean_given_enough_rows(spark, large_dir, query, settings):
+    train, test = cut(read_labelled(large_dir))
+    assert len(train) >= 40_000
+    result = query(spark, large_dir, settings).toArrow().to_pandas().sort_values("position")
     assert result.position.tolist() == (test.index + 1).tolist()
     assert result[["city", *LABELS]].to_numpy().tolist() == test[["city", *LABELS]].to_numpy().tolist()
     errors = result[PREDICTIONS].to_numpy() - test[list(LABELS)].to_numpy()
-    assert np.mean(rmse(errors) / _error_of_the_mean(train, test)) < 0.75
+    assert np.mean(rmse(errors) / _error_of_the_mean(train, test)) < 0.5
+
+
+def test_boosting_lowers_the_held_out_error_with_more_rounds(spark):
+    def hills(first: int):
+        rows = spark.range(first, 6000, 2).selectExpr("id % 61 / 10D AS temp", "id % 97 / 10D AS rhum")
+        return rows.selectExpr("*", "sin(temp) + cos(rhum) AS target_temp")
+
+    def error(rounds: int) -> float:
+        models = trees.fit(hills(0), replace(BOOSTED, rounds=rounds, depth=3), ["temp", "rhum"], ["temp"])
+        return models.predict(hills(1)).selectExpr("sqrt(avg(pow(pred_temp - target_temp, 2)))").first()[0]
+
+    first, some, more = map(error, (1, 8, 24))
+    assert some < 0.8 * first and more < 0.6 * some
+
+
+def test_only_the_deep_booster_grows_beyond_depth_six(spark, data_dir):
+    rows = labelled(load(spark, data_dir, "training_rows"))
+    fitted = trees.fit_each(rows, [replace(BOOSTED, rounds=2), replace(BOOSTED_DEEP, rounds=2)], targets=["temp"])
+    assert [max(tree.depth for tree in own.models["temp"].trees) for own in fitted] == [6, 10]
+
+
+def test_a_seeded_forest_is_the_same_for_any_number_of_cores(spark, data_dir):
+    rows = labelled(load(spark, data_dir, "training_rows"))
+
+    def predictions(cores: int):
+        with (
+            mock.patch.object(SparkContext, "defaultParallelism", cores),
+            mock.patch.object(trees, "_FEWEST_ROWS_PER_TASK", 1000),
+        ):
+            return trees.fit(rows.repartition(cores), SMALL_FOREST, targets=["temp"]).predict(rows)
+
+    assert_same(predictions(2), predictions(4))
+
+
+def test_several_ensembles_share_their_prepared_rows_and_take_turns(spark, tiny_dir):
+    slots, fit = threading.Semaphore(2), GBTRegressor.fit
+
+    def fit_in_a_slot(estimator, examples):
+        assert slots.acquire(blocking=False)
+        model = fit(estimator, examples)
+        slots.release()
+        return model
+
+    with (
+        mock.patch.object(trees, "FITS_AT_ONCE", 2),
+        mock.patch.object(GBTRegressor, "fit", fit_in_a_slot),
+        mock.patch.object(trees, "checkpoint", wraps=trees.checkpoint) as prepared,
+    ):
+        fitted = trees.fit_each(labelled(load(spark, tiny_dir, "training_rows")), [Boosting(rounds=1, depth=1)] * 2)
+    assert prepared.call_count == 1 and [list(own.models) for own in fitted] == [list(TARGETS)] * 2
 
 
 def test_test_rows_never_reach_training(spark, awkward_dir, tmp_path):
@@ -69,9 +130,8 @@ def test_reloaded_trees_predict_like_a_refit_on_reshuffled_rows(spark, awkward_d
     assert_same(store.load(spark, str(tmp_path), "v1").predict(rows), refitted.predict(rows))
 
 
-def test_the_comparison_ranks_all_models_on_one_split(spark, data_dir, tmp_path):
-    path = table_path(data_dir, "training_rows")
-    table = jobs.compare_models(spark, path, str(tmp_path), SMALL_FOREST, SMALL_BOOSTING, SMALL_BOOSTING)
+def test_the_comparison_ranks_all_models_on_one_split(spark, data_dir):
+    table = training.compare_models(spark, data_dir, SMALL_FOREST, SMALL_BOOSTING, SMALL_BOOSTING)
     assert table.columns == ["target", "model", "n_train", "n_test", "rmse", "r2", "is_best"]
     result, (train, test) = table.toArrow().to_pandas(), cut(read_labelled(data_dir))
     assert set(zip(result.n_train, result.n_test)) == {(len(train), len(test))}
@@ -84,10 +144,8 @@ def test_the_comparison_ranks_all_models_on_one_split(spark, data_dir, tmp_path)
     assert sorted(zip(best.target, best.model)) == sorted(errors.idxmin(axis=1).items())
 
 
-def test_a_mixed_set_serves_trees_for_humidity_and_lines_for_the_rest(spark, data_dir, tmp_path):
-    jobs.train_mixed(spark, table_path(data_dir, "training_rows"), str(tmp_path), boosting=SMALL_BOOSTING)
-    models = store.load(spark, str(tmp_path), store.LATEST)
-    scored = scoring.score_ledger(load(spark, data_dir, "prediction_log"), models).toArrow().to_pandas()
+def test_a_mixed_set_serves_trees_for_humidity_and_lines_for_the_rest(spark, data_dir):
+    scored = serving.score_with_mixed_models(spark, data_dir, SMALL_BOOSTING).toArrow().to_pandas()
     rows, train = run_sql(LEDGER_FEATURES, data_dir).to_pandas().merge(scored, on="id"), read_labelled(data_dir)
 
     lines = Fit(train, labels=["target_temp", "target_pres", "target_wspd"]).predict(rows)
