@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +12,19 @@ from pyspark.sql import functions as F
 from hourcast import schemas
 from hourcast.functions.times import utc_date
 from hourcast.functions.values import all_null
-from hourcast.operators import actuals, dashboard
+from hourcast.operators import accuracy, actuals, dashboard
 from hourcast.operators.city_hours import CityHours
+from hourcast.operators.dashboard import ALL, Selection
 from hourcast.operators.grouping import distinct_days
 from hourcast.schemas import ACTUAL_COLUMNS
 from hourcast.scratch import discarding_intermediates, materialize
 from hourcast.session import run_together
 from hourcast.sources import formats, live
-from hourcast.sources.ledger import Ledger, open_rows, read_ledger
+from hourcast.sources.ledger import Ledger, open_rows, read_ledger, read_with_sources
 from hourcast.sources.published import publish
 
+WHOLE_LEDGER = {"everything": Selection()}
+
 
 @discarding_intermediates()
 def backfill_actuals(spark: SparkSession, payloads: str, ledger: str, earlier_log: str | None = None) -> DataFrame:
@@ -57,6 +62,47 @@ def build_dashboard(spark: SparkSession, ledger: str, output: str) -> DataFrame:
     return publish(output, tables, dict.fromkeys(tables, "json"))["records"]
 
 
+def serve_dashboard(
+    spark: SparkSession, ledger: str, output: str, city: str = ALL, year: str = ALL, month: str = ALL, date: str = ALL
+) -> DataFrame:
+    """Publish the ledger rows that pass the four filters and their chart series, as JSON records.
+
+    `month` is an English name and `date` is `yyyy-MM-dd`. With a year or a date, the rest of the ledger isn't read.
+    """
+    return serve_selections(spark, ledger, output, {"selected": Selection(city, year, month, date)})
+
+
+@discarding_intermediates()
+def serve_selections(
+    spark: SparkSession, ledger: str, output: str, selections: Mapping[str, Selection] = WHOLE_LEDGER
+) -> DataFrame:
+    """Publish the `records` and chart `series` of several named selections from one scan, and return the series.
+
+    Points are numbered from the newest and none is left out. No ledger gives empty tables.
+    """
+    rows = read_with_sources(spark, ledger, dashboard.days_needed(selections.values()))
+    records = materialize(dashboard.number_points(dashboard.select(rows, selections)))
+    point = ["point_no", "source", "source_id"]
+    series = dashboard.chart_series(records, ["selection", *point])
+    series = series.select("selection", "metric", *point, "city", "issued_at", "predicted", "actual")
+    tables = {"records": records, "series": series}
+    return publish(output, tables, dict.fromkeys(tables, "json"))["series"]
+
+
+@discarding_intermediates()
+def report_accuracy(spark: SparkSession, ledger: str, output: str) -> DataFrame:
+    """Publish the accuracy reports on one state of the ledger, and return a scorecard line per city and metric."""
+    rows = read_ledger(spark, ledger)
+    reports = {
+        "accuracy": accuracy.by_city(rows),
+        "skill": accuracy.skill_against_persistence(rows),
+        "rolling": accuracy.rolling(rows),
+        "worst_misses": accuracy.worst_misses(rows),
+    }
+    tables = run_together(spark, [partial(materialize, report) for report in reports.values()])
+    return publish(output, {**dict(zip(reports, tables)), "scorecard": accuracy.scorecard(*tables)})["scorecard"]
+
+
 def export_responses(spark: SparkSession, ledger: str, output: str) -> DataFrame:
     """Publish each logged prediction's response as a JSON line, and a table of its display values."""
     rows = dashboard.responses(formats.use_all_cores(read_ledger(spark, ledger)))

@@ -123,6 +123,16 @@ def worst_misses(ledger: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def scorecard(overall: DataFrame, skill: DataFrame, by_day: DataFrame, misses: DataFrame) -> DataFrame:
+    """One line per city and metric, from `by_city`, `skill_against_persistence`, `rolling` and `worst_misses`."""
+    key = ["city", "metric"]
+    latest = by_day.groupBy(*key).agg(
+        F.max("issue_date").alias("last_date"), F.max_by("rmse_week", "issue_date").alias("rmse_week")
+    )
+    worst = misses.where("miss_rank = 1").select(*key, F.abs("error").alias("worst_error"))
+    return overall.join(skill.select(*key, "skill"), key, "left").join(latest, key, "left").join(worst, key, "left")
+
+
 def error_quantiles(ledger: DataFrame) -> DataFrame:
     """Estimates of the typical and the tail size of absolute errors, per issue month and metric."""
 

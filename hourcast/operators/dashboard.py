@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +16,7 @@ from hourcast.functions.weather import condition_label
 from hourcast.operators.features import ledger_features
 from hourcast.operators.grouping import row_for_each
 from hourcast.operators.ordering import number_rows, number_within
-from hourcast.schemas import ACTUAL_COLUMNS, DISPLAY_NAMES, FEATURES, LEDGER, METRICS, PREDICTED_COLUMNS
+from hourcast.schemas import DISPLAY_NAMES, FEATURES, LEDGER, METRICS, PREDICTED_COLUMNS
 from hourcast.scratch import materialize
 
 ALL = "All"
@@ -69,14 +70,35 @@ class Selection:
         ]
         return reduce(operator.and_, (test for choice, test in tests if choice != ALL), F.lit(True))
 
+    def days(self) -> set[datetime.date] | None:
+        """The days that the date or year allows, so that a stored ledger need not be read whole; None for any day."""
+        try:
+            if self.date != ALL:
+                return {datetime.date.fromisoformat(self.date)}
+            if self.year != ALL:
+                first, last = (datetime.date(int(self.year), *day).toordinal() for day in ((1, 1), (12, 31)))
+                return set(map(datetime.date.fromordinal, range(first, last + 1)))
+        except (ValueError, OverflowError):
+            return set()
+        return None
+
+
+def days_needed(selections: Iterable[Selection]) -> set[datetime.date] | None:
+    days = [selection.days() for selection in selections]
+    return None if None in days else set().union(*days)
+
 
 def select(ledger: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
-    """The rows under each named selection, from one scan. A row may come under several."""
+    """The rows under each named `selection`, from one scan. A row may come under several."""
     conditions = {name: selection.condition() for name, selection in selections.items()}
     names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-    return ledger.where(reduce(operator.or_, conditions.values())).select(
-        F.explode(names).alias("selection"), "id", "city", "timestamp", *PREDICTED_COLUMNS, *ACTUAL_COLUMNS
-    )
+    return ledger.where(reduce(operator.or_, conditions.values())).select(F.explode(names).alias("selection"), "*")
+
+
+def number_points(selected: DataFrame) -> DataFrame:
+    """Add `point_no`, a row's place in its selection: newest first, `log` before `live`, then by `source_id`."""
+    order = [F.desc("timestamp"), F.col("source") == "live", "source_id"]
+    return number_within(selected, ["selection"], order, "point_no").drop("group_size")
 
 
 def metric_pairs() -> Column:
@@ -84,10 +106,10 @@ def metric_pairs() -> Column:
     return row_for_each("metric", METRICS, lambda m: {"predicted": F.col(f"pred_{m}"), "actual": F.col(f"actual_{m}")})
 
 
-def chart_series(ledger: DataFrame) -> DataFrame:
+def chart_series(ledger: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """Predicted and actual values against issue time. A pending actual is a gap in the line, so it stays."""
-    pairs = ledger.select("id", "city", utc_instant("timestamp").alias("issued_at"), metric_pairs())
-    return pairs.select("id", "metric", "city", "issued_at", "predicted", "actual")
+    pairs = ledger.select(*key, "city", utc_instant("timestamp").alias("issued_at"), metric_pairs())
+    return pairs.select(*key, "metric", "city", "issued_at", "predicted", "actual")
 
 
 def responses(ledger: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ from hourcast.jobs import ledger as jobs
 from hourcast.models import evaluation
 from hourcast.operators import accuracy, actuals, dashboard
 from hourcast.operators.dashboard import Selection
+from hourcast.plans.serving import SERVED_VERSION
+from hourcast.schemas import CURRENT_COLUMNS
 from hourcast.scratch import scratch_folder
 from hourcast.sources.formats import load, table_path
+from hourcast.streaming.predictions import KeepLedger
 
 SAVED_SELECTIONS = {
     "one_city": Selection(city="Vorrowmere"),
@@ -53,7 +56,7 @@ def dashboard_filter(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SAVED_SELECTIONS
 ) -> DataFrame:
     """The ledger rows under each named combination of the city, year, month and date filters."""
-    return dashboard.select(load(spark, data_dir, "prediction_log"), selections)
+    return dashboard.select(load(spark, data_dir, "prediction_log"), selections).drop(*CURRENT_COLUMNS)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,27 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.chart_series(load(spark, data_dir, "prediction_log"))
 
 
+def _service_ledger(spark: SparkSession, data_dir: str, version: str) -> str:
+    """The folder of the service's ledger: the earlier log, then all live predictions, with their actuals."""
+    payloads, weights, log = (
+        table_path(data_dir, name) for name in ("live_payloads", "model_weights", "prediction_log")
+    )
+    folder = scratch_folder(spark, "ledger")
+    KeepLedger(spark, payloads, weights, folder, version, log).catch_up()
+    return folder
+
+
+def serve_dashboard(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> DataFrame:
+    """The chart series of the saved selections and of everything, from the ledger that the service keeps."""
+    ledger, output = _service_ledger(spark, data_dir, version), scratch_folder(spark, "dashboard")
+    return jobs.serve_selections(spark, ledger, output, SAVED_SELECTIONS | jobs.WHOLE_LEDGER)
+
+
+def report_service_accuracy(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> DataFrame:
+    """A scorecard line per city and target, from the accuracy reports on the ledger that the service keeps."""
+    return jobs.report_accuracy(spark, _service_ledger(spark, data_dir, version), scratch_folder(spark, "accuracy"))
+
+
 def prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged prediction as its JSON response, with its condition label and display values."""
     return jobs.export_responses(spark, table_path(data_dir, "prediction_log"), scratch_folder(spark, "responses"))

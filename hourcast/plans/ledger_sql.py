@@ -7,6 +7,7 @@ from hourcast.plans.serving_sql import (
     CHECK_STORED_MODELS,
     COMPLETE_LEDGER_FEATURES,
     LEDGER_FEATURES,
+    LIVE_PREDICTIONS,
     PARSE_LIVE_PAYLOADS,
     WIDE_WEIGHTS,
     prediction_of,
@@ -41,6 +42,23 @@ FROM (SELECT *, {_IS_PENDING} AS waits FROM prediction_log) AS log
 LEFT JOIN ({matches_of(PENDING_PREDICTIONS)}) AS found USING (id)
 """
 
+CHECKED_PREDICTIONS = f"""
+WITH predictions AS (SELECT payload_id AS id, * EXCLUDE (payload_id) FROM ({LIVE_PREDICTIONS}))
+SELECT predictions.*, {each("{0}", ACTUAL_COLUMNS)}
+FROM predictions LEFT JOIN ({matches_of("FROM predictions")}) USING (id)
+"""
+
+SERVICE_LEDGER = f"""
+SELECT 'log' AS source, log.* REPLACE ({each("filled.{0} AS {0}", ACTUAL_COLUMNS)})
+FROM prediction_log AS log JOIN ({BACKFILL_ACTUALS}) AS filled USING (id)
+UNION ALL BY NAME
+SELECT 'live' AS source, * EXCLUDE (issued_at, due_at), strftime(issued_at, '%Y-%m-%dT%H:%M:%S') AS timestamp
+FROM ({CHECKED_PREDICTIONS})
+"""
+
+# Lets the statements that follow it read the service's ledger in place of the earlier log.
+_ON_SERVICE_LEDGER = f"service AS MATERIALIZED ({SERVICE_LEDGER}), prediction_log AS (FROM service)"
+
 UPDATED_LEDGER = f"""
 WITH latest AS (
     SELECT * FROM actual_updates
@@ -77,15 +95,17 @@ UNION SELECT 'month', month_name, dense_rank() OVER (ORDER BY month(issue_date))
 UNION SELECT 'date', issue_date::VARCHAR, dense_rank() OVER (ORDER BY issue_date DESC) FROM log
 """
 
+_SELECTED = """
+SELECT 'one_city' AS selection, * FROM log WHERE city = 'Vorrowmere'
+UNION ALL SELECT 'every_january', * FROM log WHERE month_name = 'January'
+UNION ALL SELECT 'city_month', * FROM log WHERE city = 'Vorrowmere' AND year = 2024 AND month_name = 'December'
+UNION ALL SELECT 'one_day', * FROM log WHERE issue_date = '2024-12-31'
+UNION ALL SELECT 'contradiction', * FROM log WHERE year = 2023 AND issue_date = '2024-12-31'
+"""
+
 DASHBOARD_FILTER = f"""
 WITH log AS ({DATED_LEDGER})
-SELECT selection, id, city, timestamp, {each("{0}", PREDICTED_COLUMNS + ACTUAL_COLUMNS)} FROM (
-    SELECT 'one_city' AS selection, * FROM log WHERE city = 'Vorrowmere'
-    UNION ALL SELECT 'every_january', * FROM log WHERE month_name = 'January'
-    UNION ALL SELECT 'city_month', * FROM log WHERE city = 'Vorrowmere' AND year = 2024 AND month_name = 'December'
-    UNION ALL SELECT 'one_day', * FROM log WHERE issue_date = '2024-12-31'
-    UNION ALL SELECT 'contradiction', * FROM log WHERE year = 2023 AND issue_date = '2024-12-31'
-)
+SELECT selection, id, city, timestamp, {each("{0}", PREDICTED_COLUMNS + ACTUAL_COLUMNS)} FROM ({_SELECTED})
 """
 
 _METRIC = "SELECT *, '{0}' AS metric, current_{0} AS present, pred_{0} AS predicted, actual_{0} AS actual FROM log"
@@ -132,6 +152,23 @@ SELECT city, metric, (row_number() OVER (PARTITION BY city, metric ORDER BY abs(
 FROM ({LEDGER_BY_METRIC}) WHERE error NOT NULL QUALIFY miss_rank <= 5
 """
 
+SERVE_DASHBOARD = f"""
+WITH {_ON_SERVICE_LEDGER}, log AS ({LEDGER_BY_METRIC})
+SELECT selection, metric,
+       row_number() OVER (PARTITION BY selection, metric ORDER BY timestamp DESC, source = 'live', id) AS point_no,
+       source, id AS source_id, city, timestamp::TIMESTAMP AS issued_at, predicted, actual
+FROM ({_SELECTED} UNION ALL SELECT 'everything', * FROM log)
+"""
+
+REPORT_SERVICE_ACCURACY = f"""
+WITH {_ON_SERVICE_LEDGER}
+SELECT overall.*, skill, issue_date AS last_date, rmse_week, abs(error) AS worst_error
+FROM ({LEDGER_ACCURACY}) AS overall
+LEFT JOIN ({SKILL_VS_PERSISTENCE}) USING (city, metric)
+LEFT JOIN (SELECT DISTINCT ON (city, metric) * FROM ({ROLLING_ACCURACY}) ORDER BY issue_date DESC) USING (city, metric)
+LEFT JOIN (FROM ({WORST_MISSES}) WHERE miss_rank = 1) USING (city, metric)
+"""
+
 BACKTEST_STORED_MODELS = f"""
 WITH models AS (
     SELECT * FROM ({WIDE_WEIGHTS})

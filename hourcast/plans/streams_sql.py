@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from hourcast.plans.forecasts_sql import PARSE_DAILY_FORECASTS
 from hourcast.plans.history_sql import LATEST_LINES, each, label_of
-from hourcast.plans.ledger_sql import PENDING_PREDICTIONS, UPDATED_LEDGER, matches_of
+from hourcast.plans.ledger_sql import CHECKED_PREDICTIONS, PENDING_PREDICTIONS, UPDATED_LEDGER, matches_of
 from hourcast.plans.serving_sql import CHECKED_PAYLOADS, LIVE_PREDICTIONS, PARSE_LIVE_PAYLOADS
 from hourcast.plans.training_sql import rmse_of
 from hourcast.schemas import ACTUAL_COLUMNS, DAILY_VARIABLES, MEASURES, PREDICTED_COLUMNS, TARGETS
@@ -38,22 +38,16 @@ QUALIFY row_number() OVER (PARTITION BY place_id, date ORDER BY fetched_at DESC,
 
 STREAM_PREDICT_AND_LOG = LIVE_PREDICTIONS
 
-_CHECKED_PREDICTIONS = f"""
-WITH predictions AS (SELECT payload_id AS id, * EXCLUDE (payload_id) FROM ({LIVE_PREDICTIONS}))
-SELECT predictions.*, {each("{0}", ACTUAL_COLUMNS)}
-FROM predictions LEFT JOIN ({matches_of("FROM predictions")}) USING (id)
-"""
-
 STREAM_KEEP_LEDGER = f"""
 SELECT id AS payload_id, * EXCLUDE (id, issued_at, due_at), strftime(issued_at, '%Y-%m-%dT%H:%M:%S') AS timestamp
-FROM ({_CHECKED_PREDICTIONS})
+FROM ({CHECKED_PREDICTIONS})
 """
 
 STREAM_DAILY_ACCURACY = f"""
 WITH pairs AS (
     SELECT issued_at::DATE AS issue_date, unnest({list(TARGETS)}) AS target,
            unnest([{each("{0}", PREDICTED_COLUMNS)}]) AS predicted, unnest([{each("{0}", ACTUAL_COLUMNS)}]) AS actual
-    FROM ({_CHECKED_PREDICTIONS})
+    FROM ({CHECKED_PREDICTIONS})
 )
 SELECT issue_date, target, count(*) AS n_predictions, count(actual) AS n_matched,
        {rmse_of("predicted", "actual")} AS rmse

@@ -10,9 +10,9 @@ import pytest
 from hourcast.operators.dashboard import Selection
 from hourcast.plans import forecasts, history, ledger, serving
 from hourcast.session import setting
-from hourcast.sources import live
+from hourcast.sources import city_files, live
 from hourcast.sources.formats import table_path
-from hourcast.sources.ledger import Ledger
+from hourcast.sources.ledger import Ledger, read_ledger
 
 
 @pytest.fixture
@@ -29,6 +29,18 @@ def _shuffles(text: str) -> int:
     return len(re.findall(r"\bExchange ", text))
 
 
+def _parses(text: str) -> int:
+    """How often a plan parses a body into typed members. Only odd bodies are then read again, as text."""
+    return len(re.findall(r"from_json\(StructField\(items_\w+,ArrayType\(StructType\(StructField\((?!end_)", text))
+
+
+@pytest.fixture(scope="module")
+def stored_ledger(spark, data_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("ledger"))
+    Ledger(spark, folder).start_from(table_path(data_dir, "prediction_log"))
+    return folder
+
+
 @pytest.mark.parametrize(
     "query",
     [serving.score_history, ledger.actual_vs_predicted, serving.build_serving_rows, history.city_file_rejects],
@@ -40,9 +52,9 @@ def test_row_wise_work_needs_neither_a_shuffle_nor_python(spark, tiny_dir, plan,
 
 def test_each_body_is_parsed_once(spark, tiny_dir, plan):
     readings = live.readings(live.read_payloads(spark, table_path(tiny_dir, "live_payloads")))
-    assert plan(readings).count("from_json") == 1
+    assert _parses(plan(readings)) == 1
     summary = plan(forecasts.daily_summary_from_hourly(spark, tiny_dir))
-    assert (summary.count("from_json"), _shuffles(summary)) == (1, 1)
+    assert (_parses(summary), _shuffles(summary)) == (1, 1)
     assert "EqualTo(kind,hourly)" in summary
 
 
@@ -62,6 +74,31 @@ def test_reading_some_days_of_a_stored_table_prunes_folders_and_row_groups(spark
     assert re.search(r"PartitionFilters: \[[^\]]*2024-03-01", text) and "EqualTo(stored_day,2024-03-10)" in text
 
 
+@pytest.mark.parametrize(
+    ("selection", "month"), [(Selection(year=2023), "2023-12"), (Selection(date="2024-03-10"), "2024-03")]
+)
+def test_a_year_or_date_prunes_the_folders_of_the_stored_ledger(spark, stored_ledger, plan, selection, month):
+    assert re.search(
+        rf"PartitionFilters: \[[^\]]*({month}-01|INSET)", plan(read_ledger(spark, stored_ledger, selection.days()))
+    )
+
+
+def test_one_old_and_one_unknown_id_do_not_widen_an_update_to_the_whole_ledger(spark, stored_ledger, plan):
+    book = Ledger(spark, stored_ledger)
+    newest = book.table.greatest_serial()
+    ids = [5, *range(newest - 99, newest + 1), 5_000_000_000, -(2**63)]
+    around = book.read_around(spark.createDataFrame([(number,) for number in ids], "id long"))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(id,5\)", plan(around))
+    assert {row.id for row in around.collect()} <= set(ids)
+
+
+def test_city_files_are_parsed_straight_from_one_scan(spark, tmp_path, plan):
+    (tmp_path / "ys.csv").write_text("time,temp\n2024-01-01 00:00:00,1")
+    with city_files.parsed_files(spark, {"Ys": str(tmp_path / "ys.csv")}) as parsed:
+        text = plan(parsed)
+    assert (text.count("FileScan binaryFile"), _shuffles(text)) == (1, 0)
+
+
 def test_worst_misses_are_limited_before_the_shuffle(spark, tiny_dir, plan):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan(ledger.worst_misses(spark, tiny_dir)), re.DOTALL)
 
