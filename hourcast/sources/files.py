@@ -23,8 +23,9 @@ class Location:
         """The absolute path with its scheme, not percent-encoded."""
         return self._system.makeQualified(self._path).toString()
 
-    def modified_millis(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
+    def uri(self) -> str:
+        """The absolute path with its scheme, percent-encoded."""
+        return self._system.makeQualified(self._path).toUri().toString()
 
     def children(self, prefix: str = "") -> list[str]:
         """The names inside a folder that start with a prefix; none if there is no such folder."""
@@ -41,10 +42,13 @@ class Location:
                 raise OSError(f"Could not rename {name} in {self.qualified()}.")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. It must not exist yet."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
