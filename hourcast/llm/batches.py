@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from hourcast.llm.workers import ship_library
+
 SLICE_BYTES = 2 * 1024 * 1024
 
 # The bytes between words, under the two definitions of a word in use.
@@ -133,7 +135,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 
-def map_texts(function: Callable[[pa.Array], pa.StructArray | list[dict]], text: Column | str, fields: str) -> Column:
+def map_texts(function: Callable[[pa.Array], pa.StructArray | list[dict]], text: str, fields: str) -> Column:
     """A struct column of `fields`, computed for each text by a function from a slice of texts to their results."""
     result_type = DataType.fromDDL(fields)
     arrow_type = to_arrow_type(result_type)
@@ -142,5 +144,6 @@ def map_texts(function: Callable[[pa.Array], pa.StructArray | list[dict]], text:
         pieces = [pa.array(function(texts[rows]), arrow_type) for rows in slices(texts)]
         return pa.concat_arrays(pieces or [pa.array([], arrow_type)])
 
+    ship_library()
     # Unless it is marked so, the optimizer repeats the call for a filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.col(text).cast("string"))

@@ -23,6 +23,7 @@ from hourcast.llm import batches
 from hourcast.llm.batches import NOT_ALPHANUMERIC, Words, lists, merge_spans, owners, ranges, structs
 from hourcast.llm.columns import restore_row, whole_row
 from hourcast.llm.suffixes import Matches, SuffixArray
+from hourcast.llm.workers import ship_library
 from hourcast.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -58,6 +59,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The columns are `item_id` (as a string), `item_word`, `n_words`, `doc_id` and `doc_word`; words count from 0. A word
     that no document has gives no row. Documents with a null id are no location and are skipped.
     """
+    ship_library()
     located = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
 
     def search(block: Broadcast) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.batches import bounds_of, lists, map_texts, slices, structs
 from hourcast.llm.columns import restore_row, whole_row
+from hourcast.llm.workers import ship_library
 from hourcast.scratch import discarding_intermediates, materialize
 
 UNDETERMINED = "und"
@@ -140,6 +141,7 @@ def fit(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
 
 def _log_odds(sample: DataFrame, code: np.ndarray) -> np.ndarray:
     """For each n-gram and bit, how much likelier it is in the languages that have the bit. Languages count alike."""
+    ship_library()
     partial = sample.mapInArrow(_count_features, "label int, feature int, n long")
     counted = partial.groupBy("label", "feature").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros((len(code), _FEATURES))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm import batches
 from hourcast.llm.batches import bounds_of, packed, run_heads, unpacked
+from hourcast.llm.workers import ship_library
 from hourcast.scratch import materialize
 from hourcast.session import setting
 
@@ -42,6 +43,7 @@ class Shards:
 
     @classmethod
     def sized_for(cls, docs: DataFrame) -> Shards:
+        ship_library()
         total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         return cls(max(docs.sparkSession.sparkContext.defaultParallelism, total // batches.SLICE_BYTES))
 

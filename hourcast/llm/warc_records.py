@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourcast.llm.batches import SLICE_BYTES
+from hourcast.llm.workers import ship_library
 from hourcast.sources.files import Location
 
 SUFFIX = ".warc.gz"
@@ -57,6 +58,7 @@ def write_records(rows: DataFrame, content: Column | str, folder: str) -> None:
     Spark's text writer does the writing, so a task that is lost or repeated leaves nothing behind. That writer ends
     each row with a separator. A zero byte serves, since the length that ends a gzip member ends in one.
     """
+    ship_library()
     members = rows.select(F.arrow_udf(_members_less_last_byte, "binary")(content).cast("string"))
     members.write.options(maxRecordsPerFile=RECORDS_PER_ARCHIVE).text(folder, compression="none", lineSep="\0")
     Location(rows.sparkSession, folder).change_suffixes(".txt", SUFFIX)
@@ -77,6 +79,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     A task streams each archive and holds little more than one record, so archives may have any size.
     """
+    ship_library()
     pieces = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter=f"*{SUFFIX}")
     located = pieces.select("_metadata.file_path", F.col("value").cast("binary"))
     return located.mapInArrow(_read_archives, from_arrow_schema(_RECORDS))

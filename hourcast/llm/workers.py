@@ -1,0 +1,35 @@
+"""Making this library importable in the executors' Python workers, whether or not it is installed there."""
+
+from __future__ import annotations
+
+import io
+from functools import cache
+from pathlib import Path
+from zipfile import ZipFile
+
+from pyspark.sql import SparkSession
+
+import hourcast
+from hourcast.scratch import scratch_folder
+from hourcast.sources.files import Location
+
+
+def ship_library() -> None:
+    """Send the library's sources to the executors, once per application. Call it before running its code in tasks."""
+    _ship(SparkSession.active().sparkContext.applicationId)
+
+
+@cache
+def _ship(application_id: str) -> None:
+    package = Path(hourcast.__file__).parent
+    if not package.is_dir():
+        # It was imported from an archive given to spark-submit, which the executors have too.
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    spark = SparkSession.active()
+    path = f"{scratch_folder(spark, 'library')}.zip"
+    Location(spark, path).write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(Location(spark, path).uri())
