@@ -11,7 +11,7 @@ from hourcast.models import evaluation
 from hourcast.operators import accuracy, actuals, dashboard
 from hourcast.operators.dashboard import Selection
 from hourcast.plans.serving import SERVED_VERSION
-from hourcast.schemas import CURRENT_COLUMNS
+from hourcast.schemas import ACTUAL_COLUMNS, PREDICTED_COLUMNS
 from hourcast.scratch import scratch_folder
 from hourcast.sources.formats import load, table_path
 from hourcast.streaming.predictions import KeepLedger
@@ -56,7 +56,8 @@ def dashboard_filter(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SAVED_SELECTIONS
 ) -> DataFrame:
     """The ledger rows under each named combination of the city, year, month and date filters."""
-    return dashboard.select(load(spark, data_dir, "prediction_log"), selections).drop(*CURRENT_COLUMNS)
+    selected = dashboard.select(load(spark, data_dir, "prediction_log"), selections)
+    return selected.select("selection", "id", "city", "timestamp", *PREDICTED_COLUMNS, *ACTUAL_COLUMNS)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
