@@ -4,11 +4,12 @@ Spark decides which documents meet, and a `SignatureTree` in each task finds the
 
 1. Shingles are counted over the corpus and ordered from rare to common. Two similar sets must share one of their
    first few shingles, the *prefix*. Most documents have only unique shingles there and go no further.
-2. The documents with a prefix shingle in common follow one *leader*, and all followers of a leader are a *block*.
-   A block is cut into *tiles* of bounded size, and a task builds one tree over a pair of tiles.
-3. A first pass pairs each tile only with its leader. That connects a group of copies, however large, at linear cost.
-4. A second pass takes the prefix shingles that still span several components, and pairs all tiles but those that lie
-   in the leading component. After it, no link between two components remains.
+2. Documents with a prefix shingle in common are gathered in a *block*. Each side of a block is cut into *tiles* of
+   bounded size, and a task builds one tree over a pair of tiles.
+3. A first pass sets each document only against the hub of its block. That connects a group of copies, however large,
+   at linear cost.
+4. A second pass takes the prefix shingles that still span several components, and sets the documents outside the
+   largest against all those whose size allows a link. After it, no link between two components remains.
 
 Shingles are known by 64-bit hashes; apart from that, nothing is approximate.
 """
@@ -50,7 +51,7 @@ _SETS = pa.schema(
     }
 )
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
-_TREE_COLUMNS = ("component", "size", "shared")
+_TREE_COLUMNS = ("inside", "component", "size", "shared")
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -66,9 +67,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, words:
     """
     limit = _as_fraction(threshold)
     sets = _shingle_sets(docs, words, limit)
-    first_links = _search(sets, _blocks_around_hubs(sets, limit), limit, all_tiles=False, all_links=False)
+    first_links = _search(sets, _blocks_around_hubs(sets, limit), limit, all_links=False)
     found = connected_components(first_links)
-    other_links = settle(_search(sets, _open_blocks(sets, limit, found), limit, all_tiles=True, all_links=False))
+    other_links = settle(_search(sets, _open_blocks(sets, limit, found), limit, all_links=False))
     if not other_links.isEmpty():
         known_links = found.selectExpr("node AS a", "component AS b")
         found = connected_components(known_links.union(other_links.select("a", "b")))
@@ -84,7 +85,7 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, words: int = SH
     """
     limit = _as_fraction(threshold)
     sets = _shingle_sets(docs, words, limit)
-    links = _search(sets, _open_blocks(sets, limit, None), limit, all_tiles=True, all_links=True)
+    links = _search(sets, _open_blocks(sets, limit, None), limit, all_links=True)
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return links.groupBy(*ends).agg(F.max("similarity").alias("similarity"))
 
@@ -178,59 +179,74 @@ def _blocks_around_hubs(sets: DataFrame, limit: Fraction) -> DataFrame:
     choices = entries.join(hubs, "shingle").groupBy("doc_id").agg(most_crowded.alias("leader"))
     members = choices.select("leader", F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
     weights = sets.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
-    return members.join(weights, "doc_id").withColumn("component", F.col("doc_id"))
+    block = "struct(leader, false AS mutual) AS block", "doc_id = leader AS inside"
+    return members.join(weights, "doc_id").selectExpr(*block, "doc_id", "doc_id AS component", "n_shared")
 
 
 def _open_blocks(sets: DataFrame, limit: Fraction, found: DataFrame | None) -> DataFrame:
-    """Where a prefix shingle spans several components, its documents follow the largest of these."""
+    """Where a prefix shingle spans several components, set the documents outside the largest against the others.
+
+    Of two linked documents, the smaller has room for a partner of its own size. So only outsiders with that much room
+    need a `mutual` block, in which they also meet each other. The rest, such as copies edited just too much to
+    link, meet only the few documents that are small enough for them.
+    """
     entries = _prefix_entries(sets, limit, found)
+    extent = F.min("size").alias("smallest"), F.max("largest_partner").alias("largest")
+    fits = F.expr("size <= largest AND largest_partner >= smallest")
     shingles = entries.groupBy("shingle").agg(
         F.max(F.struct("n_nodes", "component"))["component"].alias("leader"),
         (F.min("component") < F.max("component")).alias("is_open"),
-        F.min("size").alias("smallest"),
-        F.max("largest_partner").alias("largest"),
+        *extent,
     )
-    members = entries.join(settle(shingles.where("is_open")), "shingle")
-    fitting = members.where("size <= largest AND largest_partner >= smallest")
-    return fitting.groupBy("leader", "doc_id", "component").agg(F.max("n_shared").alias("n_shared"))
+    members = settle(entries.join(settle(shingles.where("is_open")), "shingle").where(fits).drop("smallest", "largest"))
+
+    outsider, has_room, mutual = F.expr("component != leader"), F.expr("largest_partner >= size"), F.col("mutual")
+    outsiders = members.where(outsider).groupBy("shingle", has_room.alias("mutual"))
+    paired = members.join(settle(outsiders.agg(F.min("component").alias("first"), *extent)), "shingle")
+    outer = outsider & (has_room == mutual)
+    needed = paired.where(outer | (fits & (mutual | ~outsider)))
+    # The many shingles that the same documents share come down to one block.
+    sides = F.struct("leader", "first", "mutual").alias("block"), (~outer).alias("inside")
+    return needed.groupBy(*sides, "doc_id", "component").agg(F.max("n_shared").alias("n_shared"))
 
 
-def _search(sets: DataFrame, blocks: DataFrame, limit: Fraction, *, all_tiles: bool, all_links: bool) -> DataFrame:
+def _search(sets: DataFrame, blocks: DataFrame, limit: Fraction, *, all_links: bool) -> DataFrame:
     """Links within blocks: `all_links`, or just enough to connect the components that any link would."""
 
     def traverse(rows: pa.Table) -> pa.Table:
         return _links_by_tree(rows, limit, all_links)
 
-    members = _tiles(blocks, all_tiles).join(sets.where("n_shared IS NOT NULL").drop("prefix"), "doc_id")
+    members = _tiles(settle(blocks)).join(sets.where("n_shared IS NOT NULL").drop("prefix"), "doc_id")
     paired = members.withColumn("other", F.explode("others")).select(
-        "leader", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), *_TREE_COLUMNS
+        "block", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), *_TREE_COLUMNS
     )
-    return paired.groupBy("leader", "low", "high").applyInArrow(traverse, from_arrow_schema(_LINKS))
+    return paired.groupBy("block", "low", "high").applyInArrow(traverse, from_arrow_schema(_LINKS))
 
 
-def _tiles(blocks: DataFrame, all_tiles: bool) -> DataFrame:
+def _tiles(blocks: DataFrame) -> DataFrame:
     """Give each member of a block its `tile`, and the `others` that this tile is searched with.
 
-    The first `n_outer` tiles hold the members outside the leading component, the next `n_inner` those inside it.
+    The first `n_outer` tiles hold the outer side, the next `n_inner` the members `inside`. Inner tiles never meet
+    each other, and outer ones only in a mutual block.
     """
-    blocks = settle(blocks.withColumn("inside", F.expr("component = leader")))
     share = F.greatest(F.col("n_shared") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
-    counts = blocks.groupBy("leader").agg(
+    counts = blocks.groupBy("block").agg(
         F.ceil(F.sum(F.when(~F.col("inside"), share))).alias("n_outer"),
-        F.coalesce(F.ceil(F.sum(F.when(F.col("inside"), share))), F.lit(1)).alias("n_inner"),
+        F.ceil(F.sum(F.when(F.col("inside"), share))).alias("n_inner"),
     )
+    searched = settle(counts.where("n_outer > 0 AND (n_inner > 0 OR block.mutual)").fillna({"n_inner": 1}))
     tile = "if(inside, n_outer + pmod(xxhash64(doc_id), n_inner), pmod(xxhash64(doc_id), n_outer))"
-    first_other = "0" if all_tiles else "n_outer"
-    others = f"if(inside, sequence(0, n_outer - 1), array_remove(sequence({first_other}, n_outer + n_inner - 1), tile))"
-    placed = blocks.join(settle(counts.where("n_outer > 0")), "leader").withColumn("tile", F.expr(tile))
-    return placed.select("leader", "doc_id", "component", "tile", F.expr(others).alias("others"))
+    for_outer = "array_remove(sequence(if(block.mutual, 0, n_outer), n_outer + n_inner - 1), tile)"
+    others = f"if(inside, sequence(0, n_outer - 1), {for_outer}) AS others"
+    placed = blocks.join(searched, "block").withColumn("tile", F.expr(tile))
+    return placed.selectExpr("block", "inside", "doc_id", "component", "tile", others)
 
 
 def _links_by_tree(rows: pa.Table, limit: Fraction, all_links: bool) -> pa.Table:
-    # Leaves with the same least hash and a similar size make for tight nodes. The leading component comes first.
+    # Leaves with the same least hash and a similar size make for tight nodes. The two sides stay apart.
     bounds, shingles = unpacked(rows["shared"], np.int64)
-    follows = rows["component"].to_numpy() != rows["leader"].to_numpy()
-    rows = rows.take(np.lexsort((rows["size"].to_numpy(), np.minimum.reduceat(shingles, bounds[:-1]), follows)))
+    least_hashes = np.minimum.reduceat(shingles, bounds[:-1])
+    rows = rows.take(np.lexsort((rows["size"].to_numpy(), least_hashes, rows["inside"].to_numpy())))
     tree = SignatureTree(rows["size"].to_numpy(), *unpacked(rows["shared"], np.int64))
 
     components = rows["component"].to_numpy()
