@@ -30,8 +30,11 @@ class Moments:
         n = int(columns[0]["n"])
         varies = np.array([column["low"] < column["high"] for column in columns])
         mean = np.where(varies, [column["mean"] for column in columns], [column["low"] for column in columns])
-        covariance = np.array([column["covariances"] for column in columns], dtype=float)
-        return cls(n, mean, n * (covariance + covariance.T) / 2 * np.outer(varies, varies))
+        covariance = np.empty((len(columns), len(columns)))
+        for index, column in enumerate(columns):
+            partners = (index + np.arange(len(column["covariances"]))) % len(columns)
+            covariance[index, partners] = covariance[partners, index] = column["covariances"]
+        return cls(n, mean, n * covariance * np.outer(varies, varies))
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""

@@ -96,7 +96,7 @@ class LinearModels:
         if any(missing.values()):
             raise ModelError("; ".join(f"{t} lacks {', '.join(lacks)}" for t, lacks in missing.items() if lacks))
         by_city = table.where(F.col("term") == CITY).groupBy(CITY).pivot("target", list(targets)).max("weight")
-        offsets = Lookup(by_city.toDF(CITY, *(f"_offset_{target}" for target in targets)), [CITY])
+        offsets = Lookup(by_city.toDF(CITY, *(f"_offset_{target}" for target in targets)), [CITY], expect_few=True)
         return cls(features, {t: [found[t, term] for term in terms] for t in targets}, offsets)
 
 
@@ -121,15 +121,20 @@ def check_weights(weights: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 
 
 def moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, a column `moments` with all that least squares needs to know about non-null `columns`."""
-    numbers = [f"double(`{name}`)" for name in columns]
-    covariances = ", ".join(f"covar_pop(_value, {number})" for number in numbers)
+    """Per group, a column `moments` with all that least squares needs to know about non-null `columns`.
+
+    Each column is a group of its own, which keeps the aggregate narrow enough for generated code. The matrix is
+    symmetric, so a column is paired only with the half of the columns that follow it in a circle.
+    """
+    numbers, width = F.array(*(F.col(name).cast("double") for name in columns)), len(columns)
+    covariances = ", ".join(f"covar_pop(_value, _row[(_index + {step}) % {width}])" for step in range(width // 2 + 1))
     summary = (
         "struct(_index, count(*) AS n, avg(_value) AS mean, min(_value) AS low, max(_value) AS high, "
         f"array({covariances}) AS covariances)"
     )
     return (
-        rows.selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (_index, _value)")
+        rows.select(*by, numbers.alias("_row"))
+        .selectExpr("*", "posexplode_outer(_row) AS (_index, _value)")
         .groupBy(*by, "_index")
         .agg(F.expr(summary).alias("_column"))
         .groupBy(*by)
@@ -180,7 +185,7 @@ def fit_with_city_offsets(
 
     shared = LinearModels(features, dict(zip(targets, weights.tolist())))
     residuals = [(F.col(f"target_{t}") - shared.prediction(t)).alias(f"_offset_{t}") for t in targets]
-    return LinearModels(features, shared.weights, Lookup(cities.select(CITY, *residuals), [CITY]))
+    return LinearModels(features, shared.weights, Lookup(cities.select(CITY, *residuals), [CITY], expect_few=True))
 
 
 @dataclass(frozen=True)

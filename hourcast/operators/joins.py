@@ -12,6 +12,7 @@ from hourcast.operators.skew import SALT, HotKeys
 from hourcast.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+FEW_ROWS = 10_000
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -27,12 +28,18 @@ class Lookup:
     The table is measured once, and broadcast if it is within `BROADCAST_BYTES`. Otherwise the join shuffles:
     the rows of each hot key are dealt into as many pieces as they need, and the table's rows for that key
     are copied to every piece.
+
+    With `expect_few`, a table that turns out to have at most `FEW_ROWS` is kept in memory instead of being written.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str]):
+    def __init__(self, table: DataFrame, key: Sequence[str], expect_few: bool = False):
         self.key = list(key)
-        self.table = materialize(table)
-        self.is_small = _size_in_bytes(self.table) <= BROADCAST_BYTES
+        if expect_few and (few := table.limit(FEW_ROWS + 1).toArrow()).num_rows <= FEW_ROWS:
+            self.table, size = table.sparkSession.createDataFrame(few, table.schema), few.nbytes
+        else:
+            self.table = materialize(table)
+            size = _size_in_bytes(self.table)
+        self.is_small = size <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's columns to `rows`, by a left or an inner join."""

@@ -39,6 +39,7 @@ def with_tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit, so that small tables take the plans meant for large and skewed ones."""
     with (
         mock.patch.object(joins, "BROADCAST_BYTES", -1),
+        mock.patch.object(joins, "FEW_ROWS", 1),
         mock.patch.object(skew, "HOT_KEY_ROWS", 5),
         mock.patch.object(ordering, "WINDOW_ROWS", 2),
         mock.patch.object(quantiles, "HISTOGRAM_VALUES", 2),
