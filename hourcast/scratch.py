@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,17 +22,23 @@ _made_in_block: ContextVar[list[Location] | None] = ContextVar("made_in_block",
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="hourcast-"))
+        context.setCheckpointDir(root or _temporary_folder())
     return f"{(root or context.getCheckpointDir()).rstrip('/')}/hourcast-{context.applicationId}"
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="hourcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
