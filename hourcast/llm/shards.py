@@ -7,6 +7,7 @@ A key that is in every document still costs one entry per shard.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,9 @@ TALLY = "shard int, bucket int, marks binary, counts binary"
 # The usual odd multiplier of multiplicative hashing: 2**64 over the golden ratio.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+# Roughly how much text gives one key.
+_BYTES_PER_KEY = 8
+
 _MARK_BITS = np.uint64(32)
 _MARK_MASK = np.uint64(2**32 - 1)
 
@@ -43,9 +47,14 @@ class Shards:
 
     @classmethod
     def sized_for(cls, docs: DataFrame) -> Shards:
+        """Shards of `SLICE_BYTES`. Beyond half a terabyte they grow with the root of the corpus, to 28 MB at 100 TB.
+
+        That keeps a key which is in every shard from outweighing all the other keys of its bucket.
+        """
         ship_library()
         total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return cls(max(docs.sparkSession.sparkContext.defaultParallelism, total // batches.SLICE_BYTES))
+        count = min(total // batches.SLICE_BYTES, math.isqrt(total // _BYTES_PER_KEY))
+        return cls(max(count, docs.sparkSession.sparkContext.defaultParallelism))
 
     def assign(self, docs: DataFrame) -> DataFrame:
         """`shard`, `doc_id` and `text`. The shard follows from the row alone, so a repeated task gets the same rows."""
