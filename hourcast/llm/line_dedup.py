@@ -3,7 +3,8 @@
 How often a line occurs says little, since one site may repeat its own text at will. What marks cookie notices and
 stock footers is their spread. Each line gets a HyperLogLog sketch of its sites, and the sketches merge as partial
 aggregates, so a line on every page costs one small row per task. Only the lines whose estimate is too near the
-threshold to call are counted exactly.
+threshold to call are counted exactly. Lines are joined only with stored tables, a shape in which adaptive
+execution splits the rows of a very frequent line.
 """
 
 from __future__ import annotations
@@ -43,10 +44,13 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     return restore_row(_cleaned(docs, min_sites, site), "text", "n_lines", "n_removed")
 
 
-def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
-    """As `remove_boilerplate`, but without the counts, and without documents that were nothing but boilerplate."""
-    kept = _cleaned(docs, min_sites, site).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return restore_row(kept, "text")
+def strip_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
+    """As `remove_boilerplate`, but without the counts, and a document that would be left blank stays as it is.
+
+    Such a document is itself what the many sites have copied. It is for deduplication to keep one of it.
+    """
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("row.text"))
+    return restore_row(_cleaned(docs, min_sites, site).withColumn("text", text), "text")
 
 
 def _document() -> Column:

@@ -42,11 +42,12 @@ def test_only_spread_over_sites_makes_a_line_boilerplate(spark):
     assert keeps_extra_columns(cleaned) and not runs_python(cleaned)
 
 
-def test_a_document_of_nothing_but_boilerplate_can_be_dropped(spark):
+def test_a_document_that_many_sites_copied_whole_can_be_spared(spark):
     docs = frame(spark, DOCS, SITED)
-    kept = line_dedup.drop_boilerplate(docs, min_sites=3)
-    assert kept.columns == docs.columns
-    assert in_order(kept.select("doc_id").collect()) == in_order(doc[:1] for doc in DOCS if doc[0] != 3)
+    stripped = line_dedup.strip_boilerplate(docs, min_sites=3)
+    assert stripped.columns == docs.columns and stripped.count() == len(DOCS)
+    texts = dict(stripped.select("doc_id", "text").collect())
+    assert [texts[doc_id] for doc_id in (3, 7, 8, 9)] == ["Accept cookies\n \n", "two sites", None, ""]
 
 
 def test_lines_near_the_threshold_are_decided_by_exact_counts(spark):
@@ -61,7 +62,8 @@ def test_lines_near_the_threshold_are_decided_by_exact_counts(spark):
 def test_a_very_long_document_is_cleaned_to_its_end(spark):
     own = [f"line {number}" for number in range(50_000)]
     docs = [(1, "a", "\nfooter\n".join(own)), (2, "b", "footer")]
-    assert line_dedup.drop_boilerplate(frame(spark, docs, SITED), min_sites=2).first().text == "\n".join(own)
+    cleaned = line_dedup.remove_boilerplate(frame(spark, docs, SITED), min_sites=2)
+    assert cleaned.where("doc_id = 1").first().text == "\n".join(own)
 
 
 def test_no_documents(spark):

@@ -24,13 +24,14 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_stay(spark, tmp_pat
     } | {49: prose("long", 30_000)}
     rows = [(n, f"{text}\n{FOOTER}", "ka" if n % 2 else "zy", f"site{n % 12}", 0) for n, text in clean.items()]
     unidentified = [(60, None, "ka", "site1", None), (61, "", "ka", None, 0), (62, "12345 !!", None, "site1", 8)]
-    only_boilerplate = [(70, FOOTER, "ka", "site1", 0)]
+    clean[100] = prose("syndicated", 80)
+    original, *reprints = [(100 + n, clean[100], "ka", f"site{n}", 0) for n in range(12)]
     copies = [(80, clean[1], None, None, None), (81, edited(clean[3], 1, 1), "ka", "site2", 0), rows[5]]
     quoting = [(90, f"{prose(90, 40)} {QUESTION}", "ka", "site3", 0)]
-    folder = _folder(spark, tmp_path, rows + unidentified + only_boilerplate + copies + quoting)
+    folder = _folder(spark, tmp_path, [*rows, original, *unidentified, *reprints, *copies, *quoting])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, [unidentified, only_boilerplate, copies, quoting]):
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, [unidentified, [], reprints + copies, quoting]):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
         gone = before.select("doc_id").exceptAll(docs.select("doc_id")).collect()
