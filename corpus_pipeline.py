@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where the folder `sf_dir` holds `documents.parquet` and `benchmark.parquet`.
-It keeps the columns of `docs`, extra ones included; the last stage adds `copy`. The operators that the stages call
-say what becomes of nulls, empty texts and repeated rows. No stage fails on them, and no rows give no rows.
+It reads texts whole and keeps the columns of `docs`, extra ones included; the last stage adds or replaces `copy`.
+No rows give no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -23,27 +23,39 @@ from hourcast.sources import formats
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, label all anew, and drop those with no clear language."""
+    """Learn the languages from the labelled documents, label all anew, and drop those with no clear language.
+
+    Null, empty and letterless texts go. A null `lang` is filled in. Without any label, all texts with a letter stay.
+    """
     return language_id.fit(docs).keep_identified(formats.use_all_cores(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, drop documents that had no others, and count `n_chars` anew."""
-    return line_dedup.drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove the lines that many sources share, unless they are all of a document, and count `n_chars` anew.
+
+    Every row stays. A null text stays null, and a null source adds to no line's spread.
+    """
+    return line_dedup.strip_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Rows with the same id become one. Rows with a null id or without words are in no group and stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark. Each row is judged by its text alone; a null text stays."""
     return decontamination.decontaminate(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights. `copy` numbers a document's rows."""
+    """Repeat or leave out documents until the sources have their target weights. `copy` numbers a document's rows.
+
+    Null is a source of its own, a text without words is left out, and repeated rows are drawn together.
+    """
     mixture, _ = plan_mix(docs)
     return mixture.repeat(docs, word_count("text"))
 
