@@ -9,6 +9,7 @@ holds one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,27 +71,32 @@ class Syncmers:
         )
 
     def _anchors_of_words(self, words: Column) -> Column:
-        def anchor(position: Column, length: Column | int) -> Column:
-            return F.struct(position.alias("position"), F.xxhash64(F.slice(words, position + 1, length)).alias("hash"))
-
         def starts(length: int) -> Column:
             return F.sequence(F.lit(0), F.size(words) - length)
 
+        def is_closed(inner: Column, at: Column) -> Column:
+            first, *middle, last = _run(inner, at, self.k - self.s + 1)
+            return F.least(first, last) <= reduce(F.least, middle or [first])
+
         def closed(inner: Column) -> Column:
-            last = self.k - self.s
-            return F.filter(
-                starts(self.k),
-                lambda at: F.least(inner[at], inner[at + last]) == F.array_min(F.slice(inner, at + 1, last + 1)),
-            )
+            return F.filter(starts(self.k), lambda at: is_closed(inner, at))
+
+        def anchor(position: Column, *hashed: Column) -> Column:
+            return F.struct(position.alias("position"), F.xxhash64(*hashed).alias("hash"))
 
         def anchors_at(positions: Column) -> Column:
-            found = F.transform(positions, lambda at: anchor(at, self.k))
-            return F.when(F.array_size(positions) > 0, found).otherwise(F.array(anchor(F.lit(0), F.size(words))))
+            found = F.transform(positions, lambda at: anchor(at, *_run(words, at, self.k)))
+            return F.when(F.array_size(positions) > 0, found).otherwise(F.array(anchor(F.lit(0), words)))
 
-        inner = F.transform(starts(self.s), lambda at: F.xxhash64(*(words[at + step] for step in range(self.s))))
+        inner = F.transform(starts(self.s), lambda at: F.xxhash64(*_run(words, at, self.s)))
         return let(F.when(F.size(words) >= self.k, let(inner, closed)), anchors_at)
 
 
+def _run(values: Column, start: Column, length: int) -> list[Column]:
+    """Consecutive elements of an array. Reading them one by one is several times faster than `slice`."""
+    return [values[start + step if step else start] for step in range(length)]
+
+
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints, from 0 to 1."""
     return let(F.size(F.array_intersect(one, other)), lambda both: both / (F.size(one) + F.size(other) - both))
