@@ -2,44 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.shards import settle
+from hourcast.llm.shards import combine_hashes, settle
+from hourcast.llm.workers import ship_library
+
+# A task connects about this many links at a time.
+LINKS_AT_ONCE = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each end of the links `(a, b)`: its `node`, the least node of its `component`, and that one's `n_nodes`.
 
-    Each step renames every node to one of its neighbours and drops the links that become loops, until none is
-    left. Picking the neighbour by a fresh hash shrinks even a long chain by a constant factor. Every other step
-    moves `a` to `b` instead, which finishes links that point at the centres of stars at once.
+    In each step, tasks connect bounded shares of the links. Every node is renamed to the one with the least hash that
+    any share connects it with, and the links that become loops are dropped, until none is left. A fresh hash in each
+    step shrinks even a long chain by a constant factor.
 
     Both sides of every join are stored tables, so adaptive execution can split the links of a very large star.
     """
-    links = settle(links.where("a != b").select("a", "b"))
-    renamings = [settle(_follow_links(links))]
-    while not (links := _rename(links, renamings[-1])).isEmpty():
-        step = len(renamings)
-        renamings.append(settle(_follow_links(links) if step % 2 else _pick_by_hash(links, step)))
+    ship_library()
+    links, renamings = settle(links.where("a != b").select("a", "b")), []
+    while n_links := links.count():
+        renamings.append(settle(_new_names(links.coalesce(n_links // LINKS_AT_ONCE + 1), len(renamings))))
+        links = _rename(links, renamings[-1])
 
-    names = renamings.pop()
+    names = renamings.pop() if renamings else links.toDF("node", "name")
     for earlier in reversed(renamings):
         later = names.select(F.col("node").alias("name"), F.col("name").alias("final"))
-        names = earlier.join(later, "name", "left").select("node", F.coalesce("final", "name").alias("name"))
-    names = settle(names) if renamings else names
+        names = settle(earlier.join(later, "name", "left").select("node", F.coalesce("final", "name").alias("name")))
     groups = settle(names.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes")))
     return settle(names.join(groups, "name").drop("name"))
 
 
-def _follow_links(links: DataFrame) -> DataFrame:
-    offers = links.selectExpr("stack(2, a, b, b, null) AS (node, name)")
-    return offers.groupBy("node").agg(F.coalesce(F.min("name"), "node").alias("name"))
+def _new_names(links: DataFrame, seed: int) -> DataFrame:
+    at_once = LINKS_AT_ONCE
+
+    def connect_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = []
+        for batch in batches:
+            share.append(np.array([batch["a"], batch["b"]], np.int64))
+            if sum(ends.shape[1] for ends in share) >= at_once:
+                yield _connect(np.hstack(share), seed)
+                share = []
+        if share:
+            yield _connect(np.hstack(share), seed)
+
+    offers = links.mapInArrow(connect_shares, "node long, name long, hash long")
+    return offers.groupBy("node").agg(F.min_by("name", "hash").alias("name"))
 
 
-def _pick_by_hash(links: DataFrame, seed: int) -> DataFrame:
-    offers = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, name)")
-    return offers.groupBy("node").agg(F.min_by("name", F.xxhash64("name", F.lit(seed))).alias("name"))
+def _connect(ends: np.ndarray, seed: int) -> pa.RecordBatch:
+    """For each node of some links, the one with the least hash in its component, by hooking and pointer jumping."""
+    ids = ends.ravel()
+    hashes = combine_hashes([ids.view(np.uint64), np.full(len(ids), seed, np.uint64)]).view(np.int64)
+    hashes, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+    root = np.arange(len(hashes))
+    while np.ptp(roots := root[number].reshape(ends.shape), axis=0).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return pa.record_batch({"node": ids[first], "name": ids[first][root], "hash": hashes[root]})
 
 
 def _rename(links: DataFrame, names: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourcast.llm import jaccard_join, signature_tree
+from hourcast.llm import components, jaccard_join, signature_tree
 from hourcast.llm.batches import bounds_of
-from hourcast.llm.components import connected_components
 from hourcast.llm.signature_tree import SignatureTree
 from tests.llm import brute_force
 from tests.llm.support import edited, frame, in_order, keeps_extra_columns, prose
@@ -54,11 +53,13 @@ def test_the_tree_prunes_by_overlap_by_size_and_by_group():
     assert not list(_tree([set(range(2**power)) for power in range(10)]).candidates(Fraction(3, 4), np.arange(10)))
 
 
-def test_components_of_a_long_chain_a_star_and_loops(spark):
+@pytest.mark.parametrize("links_at_once", [500_000, 10])
+def test_components_of_a_long_chain_a_star_and_loops(spark, links_at_once):
     chain = random.Random(3).sample(range(1000, 2000), 40)
     links = {*zip(chain, chain[1:]), *((7, leaf) for leaf in range(30)), (50, 51), (51, 50)}
     expected = brute_force.components(links)
-    found = connected_components(frame(spark, links, "a long, b long")).collect()
+    with mock.patch.object(components, "LINKS_AT_ONCE", links_at_once):
+        found = components.connected_components(frame(spark, links, "a long, b long")).collect()
     assert {row.node: row.component for row in found} == expected
     assert {(row.component, row.n_nodes) for row in found} == {(min(chain), 40), (0, 30), (50, 2)}
 
@@ -82,6 +83,23 @@ def test_all_pairs_match_brute_force(spark, threshold, words):
     assert in_order(found) == in_order(brute_force.links(docs, Fraction(str(threshold)), words))
 
 
+def test_many_copies_edited_just_too_much_are_not_set_against_each_other(spark):
+    base = _numbered(0, 104).split()
+    near = [" ".join([*base[:-1], f"end{n}"]) for n in range(300)]
+    too_far = [" ".join([*base[:-16], *(f"tail{n}-{word}" for word in range(16))]) for n in range(300)]
+    docs = list(enumerate([*near, *too_far, " ".join(base[8:])]))
+    tiles, original = [], jaccard_join._tiles
+
+    def recording(blocks):
+        tiles.append(original(blocks))
+        return tiles[-1]
+
+    with mock.patch.object(jaccard_join, "TILE_DOCUMENTS", 8), mock.patch.object(jaccard_join, "_tiles", recording):
+        groups = jaccard_join.near_duplicate_groups(frame(spark, docs))
+    assert in_order(groups.groupBy("component_size").count().collect()) == [(1, 300), (301, 301)]
+    assert sum(len(row.others) for one in tiles for row in one.collect()) < 3 * len(docs)
+
+
 def test_exactly_the_threshold_links_and_one_document_of_a_group_stays(spark):
     three_of_four, two_of_three = [_numbered(0, 7), _numbered(0, 8)], [_numbered(20, 26), _numbered(20, 27)]
     docs = [
