@@ -16,6 +16,7 @@ Shingles are known by 64-bit hashes; apart from that, nothing is approximate.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 
@@ -78,16 +79,41 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, words:
     )
 
 
-def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Every link of `near_duplicate_groups`, as ids `a` below `b` with their `similarity`.
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """All links of a corpus, with exact copies folded into classes. The members of a class all link with each other.
 
-    A group of n copies has n(n - 1)/2 links, so this is for looking into a chosen part of a corpus.
+    `members` has a row per `doc_id`, with the least id of its class as `class_id`, and the `class_size`. `pairs` has
+    the links between classes, as class ids `a` below `b` with their `similarity`.
     """
-    limit = _as_fraction(threshold)
-    sets = _shingle_sets(docs, words, limit)
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """`members` with `n_links`, the number of other documents that each links with."""
+        classes = self.members.where("doc_id = class_id").selectExpr("class_id AS b", "class_size")
+        partners = self.pairs.select("a", "b").union(self.pairs.select("b", "a")).join(classes, "b")
+        outside = settle(partners.groupBy(F.col("a").alias("class_id")).agg(F.sum("class_size").alias("n_outside")))
+        return self.members.join(outside, "class_id", "left").selectExpr(
+            *self.members.columns, "class_size - 1 + zeroifnull(n_outside) AS n_links"
+        )
+
+
+def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS) -> SimilarityJoin:
+    """Every link of `near_duplicate_groups`. Only one document of each class is searched, so copies add no pairs.
+
+    Different texts that link are always listed. If the groups are all you need, `near_duplicate_groups` is cheaper.
+
+    An id without words, or with several different texts, is a class of its own. Rows with a null id are skipped,
+    repeated rows count once, and no rows give no rows.
+    """
+    limit, members = _as_fraction(threshold), _copy_classes(docs)
+    representatives = docs.select("doc_id", "text").join(members.where("doc_id = class_id"), "doc_id", "left_semi")
+    sets = _shingle_sets(settle(representatives), words, limit)
     links = _search(sets, _open_blocks(sets, limit, None), limit, all_links=True)
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return links.groupBy(*ends).agg(F.max("similarity").alias("similarity"))
+    return SimilarityJoin(members, settle(links.groupBy(*ends).agg(F.max("similarity").alias("similarity"))))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -109,6 +135,15 @@ def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator()
 
 
+def _copy_classes(docs: DataFrame) -> DataFrame:
+    digest = F.when(F.col("text").rlike(r"\S"), F.sha2("text", 256)).alias("digest")
+    digests = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), digest)
+    content = F.expr("if(min(digest) = max(digest), min(digest), string(doc_id))").alias("content")
+    contents = settle(digests.groupBy("doc_id").agg(content))
+    classes = contents.groupBy("content").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return settle(contents.join(settle(classes), "content").drop("content"))
+
+
 def _shingle_sets(docs: DataFrame, words: int, limit: Fraction) -> DataFrame:
     shards = Shards.sized_for(docs)
 

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hourcast.llm import components, jaccard_join, signature_tree
 from hourcast.llm.batches import bounds_of
@@ -76,11 +78,27 @@ def test_groups_match_brute_force(spark, tile_documents):
 
 
 @pytest.mark.parametrize(("threshold", "words"), [(0.75, 5), (0.4, 2)])
-def test_all_pairs_match_brute_force(spark, threshold, words):
+def test_all_links_and_their_counts_match_brute_force(spark, threshold, words):
     docs = _odd_documents()
+    docs += [(-100 - n, docs[n % 3][1]) for n in range(7)]
+    docs += [docs[0], (None, docs[0][1]), (docs[1][0], "one two"), (-200, ""), (-100, None)]
     with mock.patch.object(jaccard_join, "TILE_DOCUMENTS", 16):
-        found = jaccard_join.similar_pairs(frame(spark, docs), threshold, words).select("a", "b").collect()
-    assert in_order(found) == in_order(brute_force.links(docs, Fraction(str(threshold)), words))
+        joined = jaccard_join.similarity_join(frame(spark, docs), threshold, words)
+    classes = dict(joined.members.groupBy("class_id").agg(F.collect_list("doc_id")).collect())
+    within = [pair for members in classes.values() for pair in combinations(members, 2)]
+    between = [pair for a, b, _ in joined.pairs.collect() for pair in product(classes[a], classes[b])]
+    expected = brute_force.links(docs, Fraction(str(threshold)), words)
+    assert in_order(map(sorted, within + between)) == in_order(expected)
+
+    degrees = Counter(doc_id for link in expected for doc_id in link)
+    counts = joined.link_counts().select("doc_id", "n_links").collect()
+    assert in_order(counts) == in_order({(doc_id, degrees[doc_id]) for doc_id, _ in docs if doc_id is not None})
+
+
+def test_thousands_of_copies_make_one_pair(spark):
+    joined = jaccard_join.similarity_join(frame(spark, [(n, _numbered(0, 7 + n % 2)) for n in range(4000)]))
+    assert in_order(joined.pairs.collect()) == [(0, 1, 0.75)]
+    assert in_order(joined.link_counts().drop("doc_id").distinct().collect()) == [(0, 2000, 3999), (1, 2000, 3999)]
 
 
 def test_many_copies_edited_just_too_much_are_not_set_against_each_other(spark):
@@ -112,3 +130,4 @@ def test_exactly_the_threshold_links_and_one_document_of_a_group_stays(spark):
 
 def test_no_documents(spark):
     assert jaccard_join.near_duplicate_groups(frame(spark, [])).isEmpty()
+    assert jaccard_join.similarity_join(frame(spark, [])).link_counts().isEmpty()
