@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.values import let
@@ -21,6 +21,9 @@ from hourcast.llm.shards import settle
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
+# The anchors of one passage agree in these. A diagonal is no longer than its document.
+_DIAGONAL = ("doc_id", "origin_id", "shift")
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -46,13 +49,13 @@ class Syncmers:
         """The distinct hashes of a text's syncmers, sorted."""
         return F.sort_array(F.array_distinct(self.anchors(text)["hash"]))
 
-    def shared_passages(self, docs: DataFrame, min_anchors: int = 8) -> DataFrame:
+    def shared_passages(self, docs: DataFrame, min_anchors: int = 8, max_gap: int = 50) -> DataFrame:
         """Where documents repeat earlier ones, found by matching anchors that lie the same distance apart in both.
 
         Each anchor is matched with its first occurrence in the corpus, so a passage in n documents gives n - 1 rows
         and not all pairs. A row holds `doc_id`, the words `start` to `end` (excluded), the smaller `origin_id`,
-        `origin_start` and `n_anchors`. Rows with a null id are skipped, repeated rows count once, and no rows give
-        no rows.
+        `origin_start` and `n_anchors`. A passage runs on over replaced words, but ends where its next anchor is more
+        than `max_gap` words away. Rows with a null id are skipped, repeated rows count once, and no rows give no rows.
         """
         identified = docs.where("doc_id IS NOT NULL")
         anchors = settle(identified.select("doc_id", F.inline_outer(self.anchors("text"))))
@@ -60,8 +63,12 @@ class Syncmers:
             F.min(F.struct("doc_id", "position")).alias("origin"), F.max("doc_id").alias("last_id")
         )
         matches = anchors.join(settle(origins.where("origin.doc_id < last_id")), "hash").where("origin.doc_id < doc_id")
-        diagonal = [F.col("origin.doc_id").alias("origin_id"), F.expr("origin.position - position").alias("shift")]
-        passages = matches.groupBy("doc_id", *diagonal).agg(
+        shift = F.expr("origin.position - position").alias("shift")
+        aligned = matches.select("doc_id", "position", F.col("origin.doc_id").alias("origin_id"), shift)
+        along = Window.partitionBy(*_DIAGONAL).orderBy("position")
+        gaps = aligned.withColumn("gap", F.col("position") - F.lag("position").over(along))
+        chained = gaps.withColumn("chain", F.count_if(F.col("gap") > max_gap).over(along))
+        passages = chained.groupBy(*_DIAGONAL, "chain").agg(
             F.min("position").alias("start"),
             (F.max("position") + self.k).alias("end"),
             F.count_distinct("position").alias("n_anchors"),

@@ -62,3 +62,15 @@ def test_a_shared_passage_is_placed_in_both_documents(spark):
 def test_no_documents(spark):
     assert Syncmers().shared_passages(frame(spark, [])).isEmpty()
     assert frame(spark, []).select(Syncmers().fingerprint(F.col("text"))).isEmpty()
+
+
+def test_a_passage_runs_over_a_few_replaced_words_but_not_over_other_text(spark):
+    def framed(middle: str) -> str:
+        return f"{prose('head', 80)} {middle} {prose('foot', 80)}"
+
+    body = prose("body", 300)
+    docs = [(1, framed(body)), (2, framed(prose("other body", 300))), (3, framed(edited(body, 1, 5)))]
+    head, foot, whole = Syncmers().shared_passages(frame(spark, docs + docs)).sort("doc_id", "start").collect()
+    assert (head.doc_id, foot.doc_id, whole.doc_id) == (2, 2, 3)
+    assert head.start < 5 and 75 < head.end <= 80 and 380 <= foot.start < 385 and foot.end > 455
+    assert (whole.start, whole.end) == (head.start, foot.end)
