@@ -46,14 +46,24 @@ NOTICES = {
     "free and unencumbered software released into the public domain": "unlicense",
     "dedicated to the public domain": "public-domain",
     "cc0 1 0": "cc0",
+    "creativecommons org publicdomain zero": "cc0",
     "creative commons attribution": "cc-by",
+    "creativecommons org licenses by": "cc-by",
     "cc by 3 0": "cc-by",
     "cc by 4 0": "cc-by",
     "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creativecommons org licenses by sa": "cc-by-sa",
     "cc by sa": "cc-by-sa",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creativecommons org licenses by nc": "cc-by-nc",
     "cc by nc": "cc-by-nc",
     "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons attribution no derivative works": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creativecommons org licenses by nd": "cc-by-nd",
     "cc by nd": "cc-by-nd",
     "all rights reserved": "proprietary",
 }
@@ -61,7 +71,7 @@ NOTICES = {
 # How surely a finding states the document's own licence. A phrase may be a mere mention.
 _CONFIDENCE = {"tag": 1.0, "notice": 0.7, "malformed_tag": 0.3}
 
-_EXPRESSION = re.compile(rb"[ \t]*:[ \t]*([A-Za-z0-9.+() \t-]*)")
+_EXPRESSION = re.compile(rb"[ \t]*:[ \t]*([A-Za-z0-9.:+() \t-]*)")
 _FINDING = "struct<kind: string, phrase: string, word: long, labels: array<string>, terms: string>"
 _FIELDS = f"n_words long, findings array<{_FINDING}>, labels array<string>, terms string, score double"
 

@@ -89,3 +89,25 @@ def test_own_notices_and_no_documents(spark):
     (row,) = with_licenses(frame(spark, [(1, "For internal use, only.")]), {"Internal use only": "internal"}).collect()
     assert (row.licenses.labels, row.licenses.terms) == (["internal"], "unknown")
     assert with_licenses(frame(spark, [])).isEmpty()
+
+
+def test_conditions_on_creative_commons_licences_count_in_every_usual_spelling(spark):
+    terms = {
+        "Creative Commons Attribution 4.0 International": "permissive",
+        "https://creativecommons.org/licenses/by/4.0/": "permissive",
+        "Creative Commons Attribution-Share Alike 3.0 Unported": "copyleft",
+        "https://creativecommons.org/licenses/by-sa/3.0/": "copyleft",
+        "Creative Commons Attribution-NoDerivs 3.0": "restricted",
+        "Creative Commons Attribution-No Derivative Works 2.5": "restricted",
+        "Creative Commons Attribution Non-Commercial License": "restricted",
+        "Creative Commons Attribution (https://creativecommons.org/licenses/by-nc-sa/4.0/)": "restricted",
+        "https://creativecommons.org/publicdomain/zero/1.0/": "public_domain",
+    }
+    scanned = with_licenses(frame(spark, list(enumerate(terms))))
+    assert dict(scanned.select("text", "licenses.terms").collect()) == terms
+
+
+def test_an_expression_goes_on_after_a_reference_to_another_document(spark):
+    docs = frame(spark, [(1, f"{TAG}: DocumentRef-tool:LicenseRef-own OR MIT")])
+    found = with_licenses(docs).first().licenses
+    assert (found.labels, found.terms) == (["mit", "other"], "permissive")
