@@ -129,24 +129,29 @@ def fit(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> PiiModel:
 
 
 def redacted(text: Column | str = "text", personal_data: Column | str = "personal_data") -> Column:
-    """The text with `[kind]` in place of each span. Spans that overlap are replaced together, under the first kind."""
+    """The text with `[kind]` in place of each span. Spans that overlap are replaced together, under the first kind.
 
-    def state(done: Column, reach: Column) -> Column:
-        return F.struct(done.alias("done"), reach.cast("int").alias("reach"))
+    The text is cut into characters once, since `substring` would walk it from its start for every span.
+    """
+    # A span overlaps none of the n before it if it starts at or after the n-th smallest of all ends.
+    ends = F.array_prepend(F.sort_array(F.transform(personal_data, lambda span: span["end"])), 0)
+
+    def hide(characters: Column, reach: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, (start + 1).cast("int"), (end - start).cast("int")), "")
 
-    def hide(whole: Column) -> Column:
-        def step(so_far: Column, span: Column) -> Column:
-            gap = span["start"].cast("int") - so_far["reach"]
-            piece = F.concat(F.substring(whole, so_far["reach"] + 1, gap), F.lit("["), span["kind"], F.lit("]"))
-            done = F.when(gap >= 0, F.concat(so_far["done"], piece)).otherwise(so_far["done"])
-            return state(done, F.greatest(so_far["reach"], span["end"]))
+        def piece(span: Column, n: Column) -> Column:
+            mark = F.concat(F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= reach[n], F.concat(between(reach[n], span["start"]), mark))
 
-        def finish(so_far: Column) -> Column:
-            return F.concat(so_far["done"], F.substr(whole, so_far["reach"] + 1))
+        rest = between(F.element_at(reach, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(personal_data, piece), ""), rest)
 
-        return F.aggregate(personal_data, state(F.lit(""), F.lit(0)), step, finish)
+    def hide_any(whole: Column) -> Column:
+        hidden = let(F.split(whole, ""), lambda characters: let(ends, lambda reach: hide(characters, reach)))
+        return F.when(F.array_size(personal_data) == 0, whole).otherwise(hidden)
 
-    return let(text, hide)
+    return let(text, hide_any)
 
 
 def _features(words: Words) -> np.ndarray:

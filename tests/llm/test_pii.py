@@ -121,3 +121,12 @@ def test_no_examples_and_no_documents(spark, model):
     (row,) = untrained.with_personal_data(frame(spark, [(1, "Dr. Who a@b.example")])).collect()
     assert [span.kind for span in row.personal_data] == ["email"]
     assert model.with_personal_data(frame(spark, [])).isEmpty()
+
+
+def test_redaction_of_nested_touching_and_very_many_spans(spark):
+    nested = [("a", 1, 7), ("b", 2, 3), ("c", 4, 8), ("d", 8, 9)]
+    many = [("n", start, start + 4) for start in range(2, 700_000, 7)]
+    rows = [(1, "😀12345678é", nested), (2, "é 1234 " * 100_000, many), (3, "all", [("a", 0, 3)]), (4, None, [])]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, personal_data {pii.SPANS}")
+    found = dict(docs.select("doc_id", pii.redacted()).collect())
+    assert found == {1: "😀[a][d]é", 2: "é [n] " * 100_000, 3: "[a]", 4: None}
