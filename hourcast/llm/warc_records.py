@@ -75,9 +75,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records at a path: `archive`, `headers` (names in lower case), `http_head`, `payload` and `error`.
 
     `http_head` is null unless the record holds an HTTP message, and `payload` is the rest of its content, as stored.
-    A record whose header or length is broken gives a row with an `error`, and reading goes on at the next record.
+    A record whose header or length is broken gives a row with an `error`, and reading goes on at the next record,
+    also if the broken length claimed that one as content.
 
-    A task streams each archive and holds little more than one record, so archives may have any size.
+    A task streams each archive and holds little more than one record's stated length, so archives may have any size.
     """
     ship_library()
     pieces = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter=f"*{SUFFIX}")
@@ -100,8 +101,12 @@ def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _parse(pieces: Iterable[bytes]) -> Iterator[dict]:
     """Put records together from the pieces between blank lines. Content may hold blank lines, so its length decides."""
-    pieces, lost = iter(pieces), False
-    for piece in pieces:
+    pieces, put_back, lost = iter(pieces), [], False
+
+    def take() -> bytes | None:
+        return put_back.pop() if put_back else next(pieces, None)
+
+    for piece in iter(take, None):
         if not piece.strip():
             continue
         headers = _headers(piece.lstrip())
@@ -111,11 +116,12 @@ def _parse(pieces: Iterable[bytes]) -> Iterator[dict]:
             lost = True
             continue
         parts, missing = [], int(headers["content-length"]) + len(BLANK_LINE)
-        while missing > len(LINE_END) and (part := next(pieces, None)) is not None:
+        while missing > len(LINE_END) and (part := take()) is not None:
             parts.append(part)
             missing -= len(part) + len(BLANK_LINE)
         if lost := missing not in (0, len(LINE_END)):
             yield {"headers": headers, "error": "bad_length"}
+            put_back.extend(reversed(parts))
             continue
         # Content that ends in a line break is cut there, and the rest of the record's end opens the next piece.
         parts[-1] += BLANK_LINE[:missing]

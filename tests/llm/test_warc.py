@@ -115,5 +115,16 @@ def test_broken_records_are_reported_and_reading_goes_on(spark, tmp_path):
     assert [row.capture_id for row in warc.assemble_captures(found).collect()] == ["<good>"]
 
 
+def test_a_length_that_is_too_great_swallows_no_later_record(spark, tmp_path):
+    lengths = [400, None, None, 10**12, None, 300, *[None] * 6]
+    records = [_record("response", f"r{n}", content=b"a\r\n\r\nb", length=length) for n, length in enumerate(lengths)]
+    (tmp_path / "overlong.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = read_records(spark, str(tmp_path)).collect()
+    assert [(row.headers["warc-record-id"], row.error) for row in found] == [
+        (f"<r{n}>", "bad_length" if length else None) for n, length in enumerate(lengths)
+    ]
+    assert {bytes(row.payload) for row in found if not row.error} == {b"a\r\n\r\nb"}
+
+
 def test_no_pages(spark, tmp_path):
     assert _round_trip(spark, tmp_path / "out", []).isEmpty()
