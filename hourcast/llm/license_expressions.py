@@ -8,14 +8,17 @@ from typing import NamedTuple
 
 
 class Terms(IntEnum):
-    """What a licence asks of those who reuse a work, from least to most."""
+    """What a licence asks of those who reuse a work, from least to most.
+
+    An unknown licence may ask anything, but it never hides a restriction that is known.
+    """
 
     PUBLIC_DOMAIN = 0
     PERMISSIVE = 1
     WEAK_COPYLEFT = 2
     COPYLEFT = 3
-    RESTRICTED = 4
-    UNKNOWN = 5
+    UNKNOWN = 4
+    RESTRICTED = 5
 
 
 # Licence families by their terms. An identifier belongs to the longest family that it starts with.

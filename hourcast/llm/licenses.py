@@ -71,7 +71,10 @@ NOTICES = {
 # How surely a finding states the document's own licence. A phrase may be a mere mention.
 _CONFIDENCE = {"tag": 1.0, "notice": 0.7, "malformed_tag": 0.3}
 
-_EXPRESSION = re.compile(rb"[ \t]*:[ \t]*([A-Za-z0-9.:+() \t-]*)")
+# An expression runs on while operators join its operands, so a copyright line or a comment's end may follow it.
+_OPERAND = r"[( \t]*(?:[a-z0-9]+(?:[.:-]+[a-z0-9]+)*+\+?)?[) \t]*"
+_EXPRESSION = re.compile(rf"[ \t]*:({_OPERAND}(?:(?:and|or|with)(?![\w-]){_OPERAND})*+)".encode(), re.IGNORECASE)
+
 _FINDING = "struct<kind: string, phrase: string, word: long, labels: array<string>, terms: string>"
 _FIELDS = f"n_words long, findings array<{_FINDING}>, labels array<string>, terms string, score double"
 
@@ -84,7 +87,8 @@ def with_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     (from 0), `labels` and `terms`; all `labels`, sorted; the document's `terms`; and a `score` from 0 to 1.
 
     The surest kind of finding gives the score and, by the heaviest of its findings, the terms. A phrase that lies
-    within a longer one is listed but has no say in the terms. A malformed expression is labelled `other`.
+    within a longer one is listed but has no say in the terms. An expression ends with its line, at the next tag, or
+    where other words follow it. A malformed one is labelled `other`.
 
     Every row is judged by its text alone, whole, so null or repeated ids don't matter. A null or empty text has no
     findings, null terms and a score of 0. No rows give no rows.
@@ -111,13 +115,15 @@ class _Scanner:
         ]
 
     def _findings(self, words: Words, spaces: np.ndarray, doc: int, spelled: str) -> Iterator[dict]:
-        first = words.bounds[doc]
-        for last_space, (phrase, label, length) in self._automaton.iter(spelled):
+        """Last first, so that each expression can stop at the next tag and no text is parsed twice."""
+        first, stop = words.bounds[doc], words.texts.bounds[doc + 1]
+        for last_space, (phrase, label, length) in reversed(list(self._automaton.iter(spelled))):
             following = owners(spaces, spaces[first] + last_space)
             if label is not None:
                 kind, found = "notice", Evaluation(frozenset([label]), TERMS.get(label, Terms.UNKNOWN))
-            elif value := _EXPRESSION.match(words.texts.data, words.ends[following - 1], words.texts.bounds[doc + 1]):
+            elif value := _EXPRESSION.match(words.texts.data, words.ends[following - 1], stop):
                 kind, found = _read_tag(value[1].decode())
+                stop = words.starts[following - length]
             else:
                 continue
             place = {"word": following - length - first, "end": following - first}
@@ -132,8 +138,7 @@ def _spelled_out(words: Words) -> list[str]:
 
 def _read_tag(expression: str) -> tuple[str, Evaluation]:
     try:
-        # A full stop or the dashes that close a comment may follow the expression.
-        return "tag", evaluate(expression.rstrip(" \t.-"))
+        return "tag", evaluate(expression)
     except ValueError:
         return "malformed_tag", Evaluation(frozenset([UNKNOWN_FAMILY]), Terms.UNKNOWN)
 

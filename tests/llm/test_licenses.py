@@ -30,6 +30,8 @@ def test_with_binds_tighter_than_and_which_binds_tighter_than_or():
         ("GPL-2.0 WITH Unheard-of-exception", Terms.COPYLEFT),
         ("CC-BY-NC-SA-4.0", Terms.RESTRICTED),
         ("MITNFA AND LicenseRef-Ours", Terms.UNKNOWN),
+        ("GPL-2.0 AND LicenseRef-Ours", Terms.UNKNOWN),
+        ("CC-BY-NC-4.0 AND LicenseRef-Ours", Terms.RESTRICTED),
         pytest.param("(" * 5000 + "ISC" + ")" * 5000, Terms.PERMISSIVE, id="deep brackets"),
     ],
 )
@@ -111,3 +113,21 @@ def test_an_expression_goes_on_after_a_reference_to_another_document(spark):
     docs = frame(spark, [(1, f"{TAG}: DocumentRef-tool:LicenseRef-own OR MIT")])
     found = with_licenses(docs).first().licenses
     assert (found.labels, found.terms) == (["mit", "other"], "permissive")
+
+
+def test_an_expression_ends_where_other_words_or_the_next_tag_begin(spark):
+    expected = {
+        f"{TAG}: GPL-3.0-only Copyright (c) Nobody": (["gpl"], "copyleft", 1),
+        f"{TAG}: (MIT OR ISC)AND(MPL-2.0) originally by Nobody": (["isc", "mit", "mpl"], "weak_copyleft", 1),
+        f"{TAG}: MIT. And that is all": (["mit"], "permissive", 1),
+        f"{TAG}: MIT {TAG}: GPL-2.0+": (["gpl", "mit"], "copyleft", 1),
+        f"{TAG}: CC-BY-ND-4.0 {TAG}: LicenseRef-Ours": (["cc-by-nd", "other"], "restricted", 1),
+    }
+    scanned = with_licenses(frame(spark, list(enumerate(expected))))
+    rows = scanned.select("text", "licenses.labels", "licenses.terms", "licenses.score").collect()
+    assert {text: tuple(rest) for text, *rest in rows} == expected
+
+
+def test_a_very_long_line_of_tags_is_read_once(spark):
+    scanned = with_licenses(frame(spark, [(1, f"{TAG}:MIT OR " * 20_000 + "ISC")]))
+    assert scanned.select("licenses.findings.kind").first()[0] == ["malformed_tag"] * 19_999 + ["tag"]
