@@ -75,8 +75,9 @@ def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
     contenders = settle(sightings.groupBy("line").agg(estimate.alias("n_sites")).where(n_sites >= min_sites - margin))
 
     clear = n_sites >= min_sites + margin
-    doubtful = sightings.join(contenders.where(~clear), "line", "left_semi")
-    recounted = doubtful.distinct().groupBy("line").agg(F.count("*").alias("n_sites")).where(n_sites >= min_sites)
+    # A large site's footer may be near the threshold, so repeated sightings go before anything is shuffled by line.
+    doubtful = sightings.distinct().join(contenders.where(~clear), "line", "left_semi")
+    recounted = doubtful.groupBy("line").agg(F.count("*").alias("n_sites")).where(n_sites >= min_sites)
     return contenders.where(clear).withColumn("exact", F.lit(False)).union(recounted.withColumn("exact", F.lit(True)))
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 from unittest import mock
 
 from hourcast.llm import line_dedup
+from hourcast.session import setting
 from tests.llm.support import frame, in_order, keeps_extra_columns, runs_python
 
 SITED = "doc_id long, source string, text string"
@@ -59,6 +60,16 @@ def test_lines_near_the_threshold_are_decided_by_exact_counts(spark):
     assert [1000 < row.n_sites < 2000 for row in found if not row.exact] == [True]
 
 
+def test_a_frequent_line_near_the_threshold_is_shuffled_once_per_site_and_task(spark):
+    docs = [(n, "big" if n > 1 else f"small{n}", f"footer\nline {n}") for n in range(300)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        found = line_dedup.widespread_lines(frame(spark, docs, SITED), min_sites=3)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [(row.n_sites, row.exact) for row in found.collect()] == [(3, True)]
+    between_join_and_scan = plan.partition("LeftSemi")[2].partition("FileScan")[0]
+    assert "HashAggregate" in between_join_and_scan.rpartition("Exchange")[2]
+
+
 def test_a_very_long_document_is_cleaned_to_its_end(spark):
     own = [f"line {number}" for number in range(50_000)]
     docs = [(1, "a", "\nfooter\n".join(own)), (2, "b", "footer")]
