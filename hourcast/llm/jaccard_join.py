@@ -119,12 +119,13 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, words: int =
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep the document with the least id of each group, with all its columns.
 
-    Of rows with the same id, the one whose text sorts first stays. Rows with a null id all stay.
+    Of rows with the same id, the one that sorts first by its text and then by its other columns, read as text, stays.
+    Rows with a null id all stay.
     """
     groups = near_duplicate_groups(docs, threshold, words)
     dropped = groups.where("doc_id != component_id").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", whole_row())
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"))
+    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"), F.col("row").cast("string"))
     kept = rows.join(dropped, "doc_id", "left_anti").withColumn("place", F.row_number().over(by_text))
     return restore_row(kept.where("place = 1")).union(docs.where("doc_id IS NULL"))
 

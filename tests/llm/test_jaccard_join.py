@@ -128,6 +128,15 @@ def test_exactly_the_threshold_links_and_one_document_of_a_group_stays(spark):
     assert keeps_extra_columns(kept)
 
 
+def test_which_row_of_an_id_stays_does_not_depend_on_their_order(spark):
+    rows = [("one text", 1, source) for source in "cbad"] + [("second text", 1, ""), (None, 1, ""), (None, 2, None)]
+    for ordered in (rows, rows[::-1]):
+        docs = frame(spark, ordered, "text string, doc_id long, source string")
+        kept = jaccard_join.drop_near_duplicates(docs)
+        assert kept.dtypes == docs.dtypes
+        assert in_order(kept.select("text", "doc_id", "source").collect()) == [("one text", 1, "a"), (None, 2, None)]
+
+
 def test_no_documents(spark):
     assert jaccard_join.near_duplicate_groups(frame(spark, [])).isEmpty()
     assert jaccard_join.similarity_join(frame(spark, [])).link_counts().isEmpty()
