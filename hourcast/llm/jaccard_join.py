@@ -124,10 +124,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
     """
     groups = near_duplicate_groups(docs, threshold, words)
     dropped = groups.where("doc_id != component_id").select("doc_id")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", whole_row())
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"), F.col("row").cast("string"))
+    # Sorting by a field of the row would copy it, and the text would be shuffled twice.
+    other_columns = whole_row().withField("text", F.lit("")).alias("row")
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text", other_columns)
+    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), F.col("row").cast("string"))
     kept = rows.join(dropped, "doc_id", "left_anti").withColumn("place", F.row_number().over(by_text))
-    return restore_row(kept.where("place = 1")).union(docs.where("doc_id IS NULL"))
+    return restore_row(kept.where("place = 1"), "text").union(docs.where("doc_id IS NULL"))
 
 
 def _as_fraction(threshold: float) -> Fraction:
