@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from hourcast.llm.workers import ship_library
+from hourcast.workers import ship_library
 
 SLICE_BYTES = 2 * 1024 * 1024
 

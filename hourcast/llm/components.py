@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.shards import combine_hashes, settle
-from hourcast.llm.workers import ship_library
+from hourcast.workers import ship_library
 
 # A task connects about this many links at a time.
 LINKS_AT_ONCE = 500_000

@@ -23,8 +23,8 @@ from hourcast.llm import batches
 from hourcast.llm.batches import NOT_ALPHANUMERIC, Words, lists, merge_spans, owners, ranges, structs
 from hourcast.llm.columns import restore_row, whole_row
 from hourcast.llm.suffixes import Matches, SuffixArray
-from hourcast.llm.workers import ship_library
 from hourcast.scratch import materialize
+from hourcast.workers import ship_library
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 * 1024 * 1024

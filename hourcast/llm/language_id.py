@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.batches import bounds_of, lists, map_texts, slices, structs
 from hourcast.llm.columns import restore_row, whole_row
-from hourcast.llm.workers import ship_library
 from hourcast.scratch import discarding_intermediates, materialize
+from hourcast.workers import ship_library
 
 UNDETERMINED = "und"
 SAMPLE_BYTES = 8 * 1024 * 1024

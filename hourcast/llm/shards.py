@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from hourcast.llm import batches
 from hourcast.llm.batches import bounds_of, packed, run_heads, unpacked
-from hourcast.llm.workers import ship_library
 from hourcast.scratch import materialize
 from hourcast.session import setting
+from hourcast.workers import ship_library
 
 TALLY = "shard int, bucket int, marks binary, counts binary"
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourcast.llm.batches import SLICE_BYTES
-from hourcast.llm.workers import ship_library
 from hourcast.sources.files import Location
+from hourcast.workers import ship_library
 
 SUFFIX = ".warc.gz"
 RECORDS_PER_ARCHIVE = 100_000

@@ -1,6 +1,6 @@
 """The model store: a folder with one set of models per version.
 
-A set consists of the linear models' weight table, one MLlib folder per tree model, and `schema.json`, which
+A set consists of the linear models' weight table, one folder per tree model, and `schema.json`, which
 fixes the features, their order and the targets. It is published as a whole, so a stopped run never leaves
 half a set in use.
 """
@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.models.ensembles import Ensemble
 from hourcast.models.linear import CITY, LinearModels, ModelError
 from hourcast.models.trees import TreeModels
 from hourcast.schemas import FEATURES, TARGETS, WEIGHTS
@@ -29,7 +30,8 @@ from hourcast.sources.published import current_release, new_release
 LATEST = "latest"
 
 _LINEAR = "linear"
-_TREE_CLASSES = {"forest": RandomForestRegressionModel, "boosted": GBTRegressionModel}
+# Versions that were stored as MLlib models can still be served.
+_TREE_CLASSES = {"trees": Ensemble, "forest": RandomForestRegressionModel, "boosted": GBTRegressionModel}
 _TREE_KINDS = {model_class: kind for kind, model_class in _TREE_CLASSES.items()}
 _VERSION_PREFIX = "version-"
 

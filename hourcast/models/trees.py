@@ -1,11 +1,10 @@
-"""Random forests and gradient-boosted trees, trained by MLlib on all rows."""
+"""Random forests and gradient-boosted trees, trained on all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from math import ceil
 
 from pyspark.ml.feature import VectorAssembler
@@ -19,19 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.values import none_null
+from hourcast.models.ensembles import ROW_KEY, Ensemble, Examples, boost
+from hourcast.models.histograms import BINS
 from hourcast.operators.labels import SEED
 from hourcast.schemas import CORE_FEATURES, TARGETS
 from hourcast.scratch import checkpoint
 from hourcast.session import run_together
 
-TreeModel = RandomForestRegressionModel | GBTRegressionModel
+TreeModel = Ensemble | RandomForestRegressionModel | GBTRegressionModel
 
-# The next hour is close to the present one, so accuracy hinges on how finely the present can be split.
-_BINS = 128
-
-# Every level of every tree is a Spark job, and smaller tasks cost more to launch than to run. Beyond some number of
-# such tasks, they grow instead, up to a size that still fits in memory.
-_FEWEST_ROWS_PER_TASK = 25_000
+# Every level of a tree is a Spark job, and smaller tasks cost more to launch than to run. Beyond some number of
+# such tasks, they grow instead.
+_FEWEST_ROWS_PER_TASK = 100_000
 _MOST_SMALL_TASKS = 256
 _MOST_ROWS_PER_TASK = 2_000_000
 
@@ -39,6 +37,24 @@ _MOST_ROWS_PER_TASK = 2_000_000
 FITS_AT_ONCE = 6
 
 _VECTOR = "_features"
+_PREDICTION = "_prediction"
+
+
+class _ForestEstimator(RandomForestRegressor):
+    """Fits `Examples` with MLlib's tree count, depth, leaf size and seed, and returns a model for each target."""
+
+    def _fit(self, examples: Examples) -> list[Ensemble]:
+        rows = _with_vector(examples.rows, examples.features)
+        settings = {**self._input_kwargs, "featuresCol": _VECTOR, "predictionCol": _PREDICTION}
+        return [RandomForestRegressor(**settings, labelCol=label).fit(rows) for label in examples.labels]
+
+
+class _BoostingEstimator(GBTRegressor):
+    """Fits `Examples` with MLlib's rounds, rate, depth and leaf size, and returns a model for each target."""
+
+    def _fit(self, examples: Examples) -> list[Ensemble]:
+        rounds, rate = self.getMaxIter(), self.getStepSize()
+        return boost(examples, rounds, rate, self.getMaxDepth(), self.getMinInstancesPerNode(), self.getSeed())
 
 
 @dataclass(frozen=True)
@@ -50,16 +66,13 @@ class Forest:
     seed: int = SEED
 
     def estimator(self) -> RandomForestRegressor:
-        return RandomForestRegressor(
+        return _ForestEstimator(
             numTrees=self.trees,
             maxDepth=self.depth,
             seed=self.seed,
             featureSubsetStrategy="all",
             minInstancesPerNode=5,
-            maxBins=_BINS,
-            cacheNodeIds=True,
-            # A quarter of the default, since several targets are fitted at once.
-            maxMemoryInMB=64,
+            maxBins=BINS,
         )
 
 
@@ -77,13 +90,13 @@ class Boosting:
     seed: int = SEED
 
     def estimator(self) -> GBTRegressor:
-        return GBTRegressor(
+        return _BoostingEstimator(
             maxIter=self.rounds,
             stepSize=self.rate,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
-            maxBins=_BINS,
+            maxBins=BINS,
         )
 
 
@@ -107,9 +120,12 @@ class TreeModels:
         """Add one prediction per target; null where a feature is null."""
         scored = _with_vector(rows, self.features)
         for target, model in self.models.items():
-            prediction = F.when(none_null(self.features), F.col(model.getPredictionCol()))
-            scored = model.transform(scored).withColumn(f"{prefix}{target}", prediction)
-            scored = scored.drop(model.getPredictionCol())
+            if isinstance(model, Ensemble):
+                scored = model.with_prediction(scored, _VECTOR, _PREDICTION)
+            else:
+                scored = model.transform(scored)
+            prediction = F.when(none_null(self.features), F.col(_PREDICTION))
+            scored = scored.withColumn(f"{prefix}{target}", prediction).drop(_PREDICTION)
         return scored.drop(_VECTOR)
 
 
@@ -130,27 +146,27 @@ def fit_each(
     targets: Sequence[str] = TARGETS,
 ) -> list[TreeModels]:
     """`fit` for several settings. The rows are prepared once, and at most `FITS_AT_ONCE` fits run together."""
+    if not targets:
+        return [TreeModels(features, {}) for _ in ensembles]
     examples = _examples(rows, features, targets)
-
-    def fit_one(settings: Forest | Boosting, target: str) -> TreeModel:
-        estimator = settings.estimator().setFeaturesCol(_VECTOR).setLabelCol(f"target_{target}")
-        return estimator.setPredictionCol("_prediction").fit(examples)
-
-    fits = [partial(fit_one, settings, target) for settings in ensembles for target in targets]
+    fits = [partial(settings.estimator().fit, examples) for settings in ensembles]
     models = run_together(rows.sparkSession, fits, FITS_AT_ONCE)
-    return [TreeModels(features, dict(zip(targets, own))) for own in batched(models, len(targets))]
+    return [TreeModels(features, dict(zip(targets, own))) for own in models]
 
 
-def _examples(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    """Feature vectors and labels, in partitions and an order that follow from the rows and not from the cluster.
+def _examples(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> Examples:
+    """Features and labels, keyed by their place in a layout that follows from the rows and not from the cluster.
 
-    MLlib's sampling follows both, so this makes the seed decide the model. The checkpoint lets a replacement
-    executor draw the same samples.
+    Draws follow the keys, so this makes the seed decide the model. The checkpoint lets a replacement executor
+    draw the same samples. A pass takes one task per core, or a few if those would be too large.
     """
     if not (count := rows.count()):
         raise ValueError("There are no rows to train on.")
     tasks = max(min(ceil(count / _FEWEST_ROWS_PER_TASK), _MOST_SMALL_TASKS), ceil(count / _MOST_ROWS_PER_TASK))
     labels = [f"target_{target}" for target in targets]
     needed = [*features, *labels]
-    ordered = rows.select(*needed).repartition(tasks, *needed).sortWithinPartitions(*needed)
-    return checkpoint(_with_vector(ordered, features).select(_VECTOR, *labels))
+    numbers = rows.select(*(F.col(name).cast("double") for name in needed))
+    ordered = numbers.repartition(tasks, *needed).sortWithinPartitions(*needed)
+    keyed = checkpoint(ordered.withColumn(ROW_KEY, F.hash(F.monotonically_increasing_id())))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return Examples(keyed, count, features, labels, min(tasks, cores * ceil(count / cores / _MOST_ROWS_PER_TASK)))
