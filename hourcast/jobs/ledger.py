@@ -78,15 +78,16 @@ def serve_selections(
 ) -> DataFrame:
     """Publish the `records` and chart `series` of several named selections from one scan, and return the series.
 
-    Points are numbered from the newest and none is left out. No ledger gives empty tables.
+    Points are numbered from the newest and none is left out. No ledger gives empty tables. The JSON files are
+    gzipped, as they spell out every column's name in five lines per row and selection.
     """
     rows = read_with_sources(spark, ledger, dashboard.days_needed(selections.values()))
-    records = materialize(dashboard.number_points(dashboard.select(rows, selections)))
+    records = dashboard.number_points(dashboard.select(rows, selections))
     point = ["point_no", "source", "source_id"]
     series = dashboard.chart_series(records, ["selection", *point])
     series = series.select("selection", "metric", *point, "city", "issued_at", "predicted", "actual")
     tables = {"records": records, "series": series}
-    return publish(output, tables, dict.fromkeys(tables, "json"))["series"]
+    return publish(output, tables, dict.fromkeys(tables, "json.gz"))["series"]
 
 
 @discarding_intermediates()

@@ -15,7 +15,7 @@ from hourcast.functions.times import issue_date, month_name, utc_instant
 from hourcast.functions.weather import condition_label
 from hourcast.operators.features import ledger_features
 from hourcast.operators.grouping import row_for_each
-from hourcast.operators.ordering import number_rows, number_within
+from hourcast.operators.ordering import number_large_groups, number_rows, number_within
 from hourcast.schemas import DISPLAY_NAMES, FEATURES, LEDGER, METRICS, PREDICTED_COLUMNS
 from hourcast.scratch import materialize
 
@@ -98,7 +98,7 @@ def select(ledger: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
 def number_points(selected: DataFrame) -> DataFrame:
     """Add `point_no`, a row's place in its selection: newest first, `log` before `live`, then by `source_id`."""
     order = [F.desc("timestamp"), F.col("source") == "live", "source_id"]
-    return number_within(selected, ["selection"], order, "point_no").drop("group_size")
+    return number_large_groups(selected, ["selection"], order, "point_no").drop("group_size")
 
 
 def metric_pairs() -> Column:

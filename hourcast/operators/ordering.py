@@ -59,13 +59,17 @@ def number_within(
         numbers = {name: F.row_number().over(group).cast("long"), "group_size": F.count("*").over(whole)}
         return small.withColumns({**_next_by_window(group, following or {}), **numbers})
 
-    def by_sort(large: DataFrame) -> DataFrame:
-        numbered, _ = number_rows(large, [*by, *order], name)
-        spans = Lookup(numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size")), by)
-        placed = spans.attach(_next_by_number(numbered, name, by, following) if following else numbered)
-        return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    return _by_group_size(rows, by, by_window, lambda large: number_large_groups(large, by, order, name, following))
 
-    return _by_group_size(rows, by, by_window, by_sort)
+
+def number_large_groups(
+    rows: DataFrame, by: Sequence[str], order: Order, name: str = "position", following: Mapping[str, str] | None = None
+) -> DataFrame:
+    """`number_within` by one distributed sort, without measuring the groups. The result reads the stored sort."""
+    numbered, _ = number_rows(rows, [*by, *order], name)
+    spans = Lookup(numbered.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size")), by)
+    placed = spans.attach(_next_by_number(numbered, name, by, following) if following else numbered)
+    return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
 def with_next(rows: DataFrame, by: Sequence[str], order: Order, sources: Mapping[str, str]) -> DataFrame:

@@ -13,6 +13,8 @@ from hourcast.schemas import TABLES
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 _WRITE_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": False},
@@ -41,9 +43,13 @@ def read(
 
 
 def write(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write rows to a new folder and return them as read back from it. Each file is what one task wrote."""
-    rows.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
-    return read(rows.sparkSession, path, rows.schema, file_format, multi_line=True)
+    """Write rows to a new folder and return them as read back from it. Each file is what one task wrote.
+
+    A format that ends in `.gz` is gzipped.
+    """
+    plain = file_format.removesuffix(".gz")
+    rows.write.save(path, plain, **_WRITE_OPTIONS[plain], **({} if plain == file_format else _GZIP))
+    return read(rows.sparkSession, path, rows.schema, plain, multi_line=True)
 
 
 def is_parquet(path: str) -> bool:

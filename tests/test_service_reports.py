@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 from hourcast import cli
@@ -74,6 +75,16 @@ def test_a_selection_from_the_command_line_shows_what_was_logged_since(spark, aw
     assert json.loads(record.value)["actual_temp"] is None
 
 
+def test_the_dashboards_json_is_complete_in_a_fraction_of_the_space(spark, tmp_path):
+    logged = [{"id": n, "city": "Ys", "timestamp": "2024-03-01T10:00:00", "pred_temp": n / 7} for n in range(500)]
+    ledger.serve_dashboard(spark, write_table(tmp_path, "prediction_log", logged), str(tmp_path / "out"))
+    for table, null, count in (("records", "actual_temp", 500), ("series", "actual", 2000)):
+        stored = b"".join(file.read_bytes() for file in (tmp_path / "out").rglob(f"table={table}/part-*"))
+        text = gzip.decompress(stored)
+        assert [json.loads(line)[null] for line in text.splitlines()] == [None] * count
+        assert len(stored) < len(text) / 5
+
+
 def test_a_refresh_trains_on_the_merged_history_and_reports_the_version_in_service(spark, tiny_dir):
     cleaned = run_sql(history_sql.MERGED_TRAINING_TABLE, tiny_dir).to_pandas()
     rows, weights = cleaned.dropna(subset=LABELS), run_sql(
