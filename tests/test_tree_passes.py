@@ -63,3 +63,10 @@ def test_a_pass_takes_no_more_tasks_than_cores_and_their_number_changes_nothing(
     ):
         assert trees._examples(hills, FEATURES, ["a"]).tasks == min(20, spark.sparkContext.defaultParallelism)
         assert_same(trees.fit(hills, settings, FEATURES, ["a"]).predict(hills), expected)
+
+
+def test_deep_boosting_predicts_like_mllib(hills):
+    settings = trees.Boosting(rounds=2, depth=10)
+    fitted = trees.fit(hills, settings, FEATURES, ["a"])
+    assert max(tree.depth for tree in fitted.models["a"].trees) > 6
+    assert_rows(fitted.predict(hills), tuples(_by_mllib(hills, settings).predict(hills)), tolerance=1e-6)
