@@ -65,6 +65,11 @@ def test_a_pass_takes_no_more_tasks_than_cores_and_their_number_changes_nothing(
         assert_same(trees.fit(hills, settings, FEATURES, ["a"]).predict(hills), expected)
 
 
+def test_the_targets_of_a_booster_share_their_passes(hills):
+    settings = [trees.Boosting(rounds=2, depth=3)]
+    assert 6 <= _jobs(hills, settings, ["a", "b"]) == _jobs(hills, settings, ["a"])
+
+
 def test_deep_boosting_predicts_like_mllib(hills):
     settings = trees.Boosting(rounds=2, depth=10)
     fitted = trees.fit(hills, settings, FEATURES, ["a"])
