@@ -281,3 +281,88 @@ def boost(examples: Examples, rounds: int, rate: float, depth: int, min_leaf_row
         for made in checkpoints:
             made.remove()
     return [Ensemble.of(thresholds, scale, trees) for scale, *trees in zip(scales, *fitted)]
+
+
+def bag(examples: Examples, trees: int, depth: int, min_leaf_rows: int, seed: int) -> list[Ensemble]:
+    """A random forest for each target. Every tree learns from its own bootstrap sample of all rows.
+
+    The histograms of deep levels would be far larger than the rows. So only large nodes are split by passes; then the
+    rows are shuffled to the nodes that they have reached, and tasks grow the branches below those.
+    """
+    blocks, thresholds, scales = examples.binned(seed)
+    salts = np.random.default_rng(seed % 2**64).choice(2**32, trees, replace=False).tolist()
+    branch_rows = min(_BRANCH_ROWS, examples.count / _FEWEST_BRANCHES)
+    forests = [[_Sample(target, salt) for salt in salts] for target in range(len(scales))]
+    growths = {sample: Growth(depth, min_leaf_rows, branch_rows) for forest in forests for sample in forest}
+    blocks = _cached(blocks)
+    try:
+        _grow(blocks, len(thresholds), list(growths.items()))
+        groves = [
+            [_Trunk(sample, growths[sample].tree, growths[sample].branches) for sample in some]
+            for forest in forests
+            for some in batched(forest, _TREES_PER_TASK)
+        ]
+        branches = {sample: [] for sample in growths}
+        for sample, branch in _branches(blocks, groves, depth, min_leaf_rows):
+            branches[sample].append(branch)
+    finally:
+        blocks.unpersist()
+    whole = {sample: reduce(Tree.grafted, branches[sample], growth.tree) for sample, growth in growths.items()}
+    return [
+        Ensemble.of(thresholds, scale, [whole[sample] for sample in forest], averaged=True)
+        for scale, forest in zip(scales, forests)
+    ]
+
+
+class _Trunk(NamedTuple):
+    """The upper levels of a tree, and the places at which it has yet to grow."""
+
+    sample: _Sample
+    tree: Tree
+    branches: Sequence[int]
+
+
+def _branches(
+    blocks: RDD[Block], groves: Sequence[Sequence[_Trunk]], depth: int, min_leaf_rows: int
+) -> list[tuple[_Sample, Tree]]:
+    """Grow the missing branches in one task per place and grove, which is some trees of one target.
+
+    Those trees begin much alike, and a row is sent to a place once, however many of them lead it there.
+    """
+    places = [sorted({place for trunk in grove for place in trunk.branches}) for grove in groves]
+    tasks = [(grove, place) for grove, own in zip(groves, places) for place in own]
+
+    def deal(block: Block) -> Iterator[tuple[int, Block]]:
+        first, every_row = 0, np.arange(len(block.keys))
+        for grove, own in zip(groves, places):
+            # The extra line takes the rows that end in a finished leaf.
+            reached = np.zeros((len(own) + 1, len(every_row)), bool)
+            for _, tree, branches in grove:
+                lines = np.where(np.isin(tree.place, branches), np.searchsorted(own, tree.place), len(own))
+                reached[lines.take(tree.leaves(block.bins)), every_row] = True
+            labels = block.labels[grove[0].sample.target]
+            for task, rows in enumerate(map(np.flatnonzero, reached[:-1]), first):
+                yield task, Block(block.bins.take(rows, axis=1), labels.take(rows), block.keys.take(rows))
+            first += len(own)
+
+    def finish(task: int, dealt: Iterable[Block]) -> Iterator[tuple[_Sample, Tree]]:
+        block, (grove, place) = Block(*map(np.hstack, zip(*dealt))), tasks[task]
+        for sample, tree, _ in (trunk for trunk in grove if place in trunk.branches):
+            weights = sample.weights(block)
+            rows = np.flatnonzero((tree.place == place).take(tree.leaves(block.bins)) & (weights > 0))
+            bins, labels, weights = block.bins.take(rows, axis=1), block.labels.take(rows), weights.take(rows)
+            growth, nodes = Growth(depth, min_leaf_rows, place=place), np.zeros(len(rows), np.intp)
+            while len(growth.wanted):
+                nodes = growth.tree.descend(bins, nodes, 1)
+                histograms = np.zeros((2, len(growth.wanted), len(bins), BINS))
+                add_rows(histograms, growth.wanted, nodes, bins, labels, weights)
+                growth.extend(histograms)
+            yield sample, growth.tree
+
+    if not tasks:
+        return []
+    # Spark SQL does the shuffle, since the shuffle of a Python RDD holds many blocks in the worker at once.
+    packed = blocks.flatMap(deal).map(lambda pair: (pair[0], *(field.tobytes() for field in pair[1])))
+    dealt = packed.toDF("task int, bins binary, labels binary, keys binary").where("length(keys) > 0")
+    gathered = dealt.repartitionById(len(tasks), "task").drop("task").rdd.map(_unpack)
+    return gathered.mapPartitionsWithIndex(finish).collect()

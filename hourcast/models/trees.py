@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.values import none_null
-from hourcast.models.ensembles import ROW_KEY, Ensemble, Examples, boost
+from hourcast.models.ensembles import ROW_KEY, Ensemble, Examples, bag, boost
 from hourcast.models.histograms import BINS
 from hourcast.operators.labels import SEED
 from hourcast.schemas import CORE_FEATURES, TARGETS
@@ -44,9 +44,7 @@ class _ForestEstimator(RandomForestRegressor):
     """Fits `Examples` with MLlib's tree count, depth, leaf size and seed, and returns a model for each target."""
 
     def _fit(self, examples: Examples) -> list[Ensemble]:
-        rows = _with_vector(examples.rows, examples.features)
-        settings = {**self._input_kwargs, "featuresCol": _VECTOR, "predictionCol": _PREDICTION}
-        return [RandomForestRegressor(**settings, labelCol=label).fit(rows) for label in examples.labels]
+        return bag(examples, self.getNumTrees(), self.getMaxDepth(), self.getMinInstancesPerNode(), self.getSeed())
 
 
 class _BoostingEstimator(GBTRegressor):

@@ -75,3 +75,18 @@ def test_deep_boosting_predicts_like_mllib(hills):
     fitted = trees.fit(hills, settings, FEATURES, ["a"])
     assert max(tree.depth for tree in fitted.models["a"].trees) > 6
     assert_rows(fitted.predict(hills), tuples(_by_mllib(hills, settings).predict(hills)), tolerance=1e-6)
+
+
+def test_branches_grown_in_tasks_equal_those_grown_by_passes(hills):
+    def grow():
+        with mock.patch.object(ensembles, "_histograms", wraps=ensembles._histograms) as passes:
+            fitted = trees.fit(hills, trees.Forest(trees=3), FEATURES, ["a", "b"])
+        return fitted, passes.call_count
+
+    with mock.patch.object(ensembles, "_TREES_PER_TASK", 2):
+        in_tasks, few = grow()
+    with mock.patch.object(ensembles, "_BRANCH_ROWS", 0):
+        by_passes, many = grow()
+    assert few <= 6 and many == 12
+    assert_same(in_tasks.predict(hills), by_passes.predict(hills))
+    assert len(np.unique([tree.value[0] for tree in in_tasks.models["a"].trees])) == 3
