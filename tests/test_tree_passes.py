@@ -77,6 +77,11 @@ def test_deep_boosting_predicts_like_mllib(hills):
     assert_rows(fitted.predict(hills), tuples(_by_mllib(hills, settings).predict(hills)), tolerance=1e-6)
 
 
+def test_compared_ensembles_need_no_more_passes_for_more_targets(hills):
+    settings = [trees.Boosting(rounds=1, depth=2), trees.Boosting(rounds=1, depth=4), trees.Forest(trees=3, depth=1)]
+    assert 7 <= _jobs(hills, settings, ["a", "b"]) == _jobs(hills, settings, ["a"])
+
+
 def test_branches_grown_in_tasks_equal_those_grown_by_passes(hills):
     def grow():
         with mock.patch.object(ensembles, "_histograms", wraps=ensembles._histograms) as passes:
