@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hourcast import schemas
@@ -44,12 +46,12 @@ def score_readings(readings: DataFrame, models: ModelSet) -> DataFrame:
     return _with_display_names(reading_features(readings), models).withColumn("condition", condition_label("coco"))
 
 
-def predictions_to_log(readings: DataFrame, models: ModelSet) -> DataFrame:
-    """Each live reading's inputs and predictions under the ledger's names, with issue and due time."""
+def predictions_to_log(readings: DataFrame, models: ModelSet, keep: Sequence[str] = ()) -> DataFrame:
+    """Each live reading's inputs and predictions under the ledger's names, with issue and due time, and `keep`."""
     names = dict(zip([*MEASURES, *(f"{_PREFIX}{t}" for t in TARGETS)], CURRENT_COLUMNS + PREDICTED_COLUMNS))
     return (
         models.predict(reading_features(readings), _PREFIX)
         .withColumnsRenamed({**names, "fetched_at": "issued_at"})
         .withColumn("due_at", due_time("issued_at"))
-        .select(*PREDICTIONS.names)
+        .select(*PREDICTIONS.names, *keep)
     )

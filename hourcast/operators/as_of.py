@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.operators.ordering import running_max
-from hourcast.scratch import materialize
 
-_BUCKET = timedelta(hours=1)
-_SALT = "_probe_salt"
+_BUCKET = timedelta(days=1)
 _SALTS_PER_INSTANT = 1024
 
 
@@ -30,40 +28,55 @@ def as_of_join(
 
     Ties go to the greatest `event_id`. With `within`, an event must be younger than that at the probe.
 
-    No probe is ever paired with every event of its key. Both sides are reduced to distinct instants, laid
-    on one timeline, and swept by a running maximum per key and hour. A busy key therefore spreads over its
-    hours, a busy hour over ranges of time, and a busy instant over the salts of its probes. Rows with a null
-    key or time can match nothing and skip the sweep.
+    No probe is ever paired with every event of its key. Both sides are laid on one timeline, shuffled once, and
+    swept by a running maximum per day and key. A busy key therefore spreads over its days, a busy day over
+    ranges of time, and a busy instant over the salts of its rows. Rows with a null key or time can match nothing
+    and skip the sweep. The others come out in partitions that each hold a range of days.
     """
     values = [event_time, event_id, *(c for c in events.columns if c not in (key, event_time, event_id))]
-    bucket = F.floor(F.unix_seconds("_at") / _BUCKET.total_seconds())
-    salt = F.pmod(F.hash(probe_id), F.lit(_SALTS_PER_INSTANT))
-    probes = probes.withColumns({"_at": F.col(probe_time), _SALT: salt})
-
-    asked = probes.select(key, "_at", _SALT).dropna().distinct().withColumn("_bucket", bucket)
-    seen = (
-        events.dropna(subset=[key, event_time])
-        .groupBy(key, F.col(event_time).alias("_at"))
-        .agg(F.max(F.struct(*values)).alias("_event"))
-        .withColumn("_bucket", bucket)
+    own = [name for name in probes.columns if name != key]
+    may_match = F.isnotnull(key) & F.isnotnull(probe_time)
+    asked = probes.where(may_match).select(
+        key,
+        _bucket(F.col(probe_time)).alias("_bucket"),
+        _place(probe_time, probe_id, first_salt=_SALTS_PER_INSTANT),
+        F.struct(*own).alias("_probe"),
+    )
+    seen = events.dropna(subset=[key, event_time]).select(
+        key,
+        _bucket(F.col(event_time)).alias("_bucket"),
+        _place(event_time, event_id, first_salt=0),
+        F.struct(*values).alias("_event"),
     )
-    carried = seen.groupBy(key, (F.col("_bucket") + 1).alias("_bucket")).agg(F.max("_event").alias("_event"))
     if within is None or within > _BUCKET:
-        carried = _carry_over_empty_buckets(carried, asked, key)
+        # Carried events have no `_at`, which sorts them ahead of everything in their bucket.
+        seen = seen.unionByName(_carried_over(seen, asked, key), allowMissingColumns=True)
+    else:
+        seen = seen.withColumn("_bucket", F.explode(F.sequence("_bucket", _bucket(F.col("_at.time") + F.lit(within)))))
 
-    # Carried events have no `_at`, which sorts them ahead of everything in their bucket.
-    timeline = seen.unionByName(carried, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
-    answers = running_max(materialize(timeline), [key, "_bucket"], "_at", "_event").where(F.isnotnull(_SALT))
+    timeline = seen.unionByName(asked, allowMissingColumns=True)
+    answers = running_max(timeline, ["_bucket", key], "_at", "_event").where(F.isnotnull("_probe"))
     if within is not None:
-        answers = answers.where(F.col("_event")[event_time] > F.col("_at") - F.lit(within))
-    answers = answers.select(key, "_at", _SALT, "_event.*")
-    return probes.join(answers, [key, "_at", _SALT], "left").drop("_at", _SALT)
+        is_fresh = F.col("_event")[event_time] > F.col("_at.time") - F.lit(within)
+        answers = answers.withColumn("_event", F.when(is_fresh, F.col("_event")))
+    return answers.select(key, "_probe.*", "_event.*").unionByName(probes.where(~may_match), allowMissingColumns=True)
+
+
+def _bucket(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / _BUCKET.total_seconds())
+
+
+def _place(time: str, row_id: str, first_salt: int) -> Column:
+    """A row's place on the timeline. Events take the lower salts, to come before the probes of their instant."""
+    salt = F.pmod(F.hash(row_id), F.lit(_SALTS_PER_INSTANT)) + first_salt
+    return F.struct(F.col(time).alias("time"), salt.alias("salt")).alias("_at")
 
 
-def _carry_over_empty_buckets(carried: DataFrame, asked: DataFrame, key: str) -> DataFrame:
-    """The latest earlier event for every bucket with probes. The window sees one row per hour at most."""
+def _carried_over(seen: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """The latest earlier event for every bucket with probes. The window sees one row per day at most."""
     buckets = (
-        carried.unionByName(asked.select(key, "_bucket", F.lit(True).alias("_asked")), allowMissingColumns=True)
+        seen.select(key, (F.col("_bucket") + 1).alias("_bucket"), "_event")
+        .unionByName(asked.select(key, "_bucket", F.lit(True).alias("_asked")), allowMissingColumns=True)
         .groupBy(key, "_bucket")
         .agg(F.max("_event").alias("_event"), F.max("_asked").alias("_asked"))
     )

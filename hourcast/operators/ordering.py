@@ -89,6 +89,7 @@ def running_max(rows: DataFrame, by: Sequence[str], order: str, value: str) -> D
     """Replace `value` by its maximum over the group's rows up to and including those equal in `order`.
 
     A large group is cut into ranges, each of which starts from one extra row with the maximum of those before it.
+    Each partition of the result holds groups that are next to each other in the order of `by`.
     """
 
     def sweep(some: DataFrame, *pieces: str) -> DataFrame:
@@ -102,7 +103,7 @@ def running_max(rows: DataFrame, by: Sequence[str], order: str, value: str) -> D
         swept = sweep(cut.unionByName(starts, allowMissingColumns=True), "_range")
         return swept.where(F.isnull("_is_start")).drop("_range", "_is_start")
 
-    return _by_group_size(rows, by, sweep, by_ranges)
+    return _by_group_size(rows, by, lambda small: sweep(small.repartitionByRange(*by)), by_ranges)
 
 
 def _by_group_size(rows: DataFrame, by: Sequence[str], for_small: _Step, for_large: _Step) -> DataFrame:

@@ -62,16 +62,27 @@ class Ledger:
         return self.read().where(_id_ranges(rows, self.table.greatest_serial() or 0))
 
     def log(self, predictions: DataFrame) -> DataFrame:
-        """Append the predictions whose payload isn't logged yet, and return the added rows.
+        """Append the predictions whose payload isn't logged yet, and return the added rows."""
+        return self.append(self.number_unlogged(predictions, "issued_at"))
+
+    def number_unlogged(self, rows: DataFrame, issued_at: str) -> DataFrame:
+        """The rows whose payload isn't logged yet, with their `id`, and their `payload_id` as `predicted_from`.
 
         New ids count on from the greatest earlier one, in the order of the payload ids.
         """
-        rows = predictions.withColumnRenamed("payload_id", "predicted_from")
-        rows = rows.withColumn("timestamp", iso_seconds(utc_clock("issued_at")))
-        unlogged = rows.join(self.table.matching(rows, ["predicted_from"]), "predicted_from", "left_anti")
-        numbered, _ = number_rows(unlogged, ["predicted_from"])
-        new_id = F.col("position") + (self.table.greatest_serial() or 0)
-        return self.table.append(numbered.withColumn("id", new_id).to(STORED_LEDGER))
+        rows = rows.withColumnRenamed("payload_id", "predicted_from")
+        stored = self.table.read(self.table.days_of(_with_timestamp(rows, issued_at)))
+        logged = stored.where("predicted_from IS NOT NULL").select("predicted_from")
+        # Even a join that finds nothing would shuffle all the rows.
+        known = logged.join(rows, "predicted_from", "left_semi")
+        if not (logged.isEmpty() or known.isEmpty()):
+            rows = rows.join(known, "predicted_from", "left_anti")
+        numbered, _ = number_rows(rows, ["predicted_from"], "id")
+        return numbered.withColumn("id", F.col("id") + (self.table.greatest_serial() or 0))
+
+    def append(self, predictions: DataFrame, clustered: bool = False) -> DataFrame:
+        """Append the predictions for the rows from `number_unlogged`, as `StoredTable.append` does."""
+        return self.table.append(_with_timestamp(predictions, "issued_at").to(STORED_LEDGER), clustered)
 
     def fill_actuals(self, rows: DataFrame, observations: DataFrame) -> None:
         """Give some `open_rows` the observation current when they fell due, unless they hold a later one."""
@@ -89,6 +100,10 @@ class Ledger:
         self.table.put(merged.where(F.struct(*_UPDATE_ORDER) > F.col("_held")).to(STORED_LEDGER))
 
 
+def _with_timestamp(rows: DataFrame, issued_at: str) -> DataFrame:
+    return rows.withColumn("timestamp", iso_seconds(utc_clock(issued_at)))
+
+
 def _id_ranges(rows: DataFrame, greatest: int) -> Column:
     """A filter that the ids of `rows` up to `greatest` pass, and that leaves out the widest gaps between them."""
     bucket = F.expr(f"if(id < 0, -1, id DIV {abs(greatest) // _ID_BUCKETS + 1})")

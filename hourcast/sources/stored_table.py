@@ -75,9 +75,12 @@ class StoredTable:
         if not self.exists():
             self.append(rows)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are known to be new, and return them as stored."""
-        return self._commit(rows, _NEW_KEYS)
+    def append(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Add rows whose keys are known to be new, and return them as stored.
+
+        `clustered` rows already lie in even partitions that each hold a range of days, and are not shuffled again.
+        """
+        return self._commit(rows, _NEW_KEYS, clustered)
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key the table lacks, and return those as stored."""
@@ -111,8 +114,8 @@ class StoredTable:
             hides_older = commits[0].first > 0 and any(c.kind == _CHANGED_KEYS for c in commits)
             self._write(self._resolve(commits), _CHANGED_KEYS if hides_older else _NEW_KEYS, commits[0].first)
 
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        commit = self._write(rows, kind)
+    def _commit(self, rows: DataFrame, kind: str, clustered: bool = False) -> DataFrame:
+        commit = self._write(rows, kind, clustered=clustered)
         while (first := self._start_of_full_tier()) is not None:
             self.compact(first)
         return self._resolve([commit])
@@ -126,15 +129,15 @@ class StoredTable:
         spans = {commit.number - commit.first for commit in newest}
         return newest[0].first if len(newest) == FOLD_EVERY and len(spans) == 1 else None
 
-    def _write(self, rows: DataFrame, kind: str, first: int | None = None) -> Commit:
+    def _write(self, rows: DataFrame, kind: str, first: int | None = None, clustered: bool = False) -> Commit:
         # Rebalancing merges small partitions and splits large ones, so one busy day still gets many writers.
         rows = rows.select(*self.schema.names)
         if self.day is None:
             writer = rows.hint("rebalance").write
         else:
+            dated = rows.withColumn("stored_day", self.day)
             writer = (
-                rows.withColumn("stored_day", self.day)
-                .hint("rebalance", "stored_day")
+                (dated if clustered else dated.hint("rebalance", "stored_day"))
                 .withColumn("stored_month", F.trunc("stored_day", "month"))
                 .sortWithinPartitions("stored_month", "stored_day", *self.key)
                 .write.partitionBy("stored_month")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.functions import metrics
-from hourcast.functions.times import hour_start, utc_date, utc_instant
+from hourcast.functions.times import due_time, hour_start, utc_date, utc_instant
 from hourcast.models import scoring, store
 from hourcast.models.store import LATEST
 from hourcast.operators import actuals
@@ -136,19 +138,34 @@ class KeepLedger(StreamJob):
         return self.files(self.payloads, schemas.LIVE_PAYLOADS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Earlier rows are revised first. New ones are matched before they are logged, so they are written once."""
         parsed = materialize(live.parse_distinct(batch))
         readings = live.readings(parsed)
-        hours, *_ = run_together(
+        earlier, observations = self._in_reach(readings)
+        fresh, *_ = run_together(
             self.spark,
             [
-                lambda: CityHours(readings, "fetched_at", revised=(-1, 0), context=(1,)),
-                lambda: self.ledger.log(scoring.predictions_to_log(readings, self.models)),
+                lambda: self.ledger.number_unlogged(readings, "fetched_at"),
                 lambda: self.observed.insert_new(actuals.as_observations(readings)),
                 lambda: self.rejects.insert_new(live.rejects(parsed)),
             ],
         )
-        affected = open_rows(hours.rows_of(self.ledger.table, utc_instant("timestamp")).where("revised"))
-        self.ledger.fill_actuals(materialize(affected), hours.rows_of(self.observed, "observed_at").drop("revised"))
+        if self.ledger.table.exists():
+            self.ledger.fill_actuals(materialize(open_rows(earlier)), observations)
+        matched = actuals.match(fresh.withColumn("due_at", due_time("fetched_at")), observations)
+        keep = ["id", "predicted_from", "observed_at", *ACTUAL_COLUMNS]
+        self.ledger.append(scoring.predictions_to_log(matched, self.models, keep), clustered=True)
+
+    def _in_reach(self, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ledger rows that a batch's readings may fill, and the observations that may fill those or its own."""
+        observations = actuals.as_observations(readings)
+        if not self.observed.exists():
+            days = {day - timedelta(days=back) for day in self.observed.days_of(observations) for back in (0, 1)}
+            return self.ledger.table.read(days), observations
+        hours = CityHours(readings, "fetched_at", revised=(-1, 0), context=(1,))
+        earlier = hours.rows_of(self.ledger.table, utc_instant("timestamp")).where("revised")
+        stored = materialize(hours.rows_of(self.observed, "observed_at").drop("revised"))
+        return earlier, observations.unionByName(stored)
 
     def result(self) -> DataFrame:
         """The rows predicted from live payloads. Their ids depend on the order of arrival and are left out."""
