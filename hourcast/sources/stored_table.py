@@ -149,11 +149,15 @@ class StoredTable:
     def _resolve(self, commits: Sequence[Commit], days: Collection[date] | None = None) -> DataFrame:
         added = [commit for commit in commits if commit.kind == _NEW_KEYS]
         changed = [commit for commit in commits if commit.kind == _CHANGED_KEYS]
-        rows = self._scan(added, days)
-        if changed:
-            changes = self._scan(changed, days)
-            latest = keep_greatest(changes, self.key, [COMMIT_COLUMN]) if len(changed) > 1 else changes
-            rows = rows.join(changes.select(*self.key), list(self.key), "left_anti").unionByName(latest)
+        if not changed:
+            return self._scan(added, days).select(*self.schema.names)
+        changes = self._scan(changed, days)
+        latest = keep_greatest(changes, self.key, [COMMIT_COLUMN]) if len(changed) > 1 else changes
+        # Nothing hides a row that was added after the last change, so those rows need no join.
+        older = [commit for commit in added if commit.number < changed[-1].number]
+        rows = self._scan(older, days).join(changes.select(*self.key), list(self.key), "left_anti").unionByName(latest)
+        if newer := added[len(older) :]:
+            rows = rows.unionByName(self._scan(newer, days))
         return rows.select(*self.schema.names)
 
     def _scan(self, commits: Sequence[Commit], days: Collection[date] | None) -> DataFrame:

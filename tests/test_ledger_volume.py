@@ -24,3 +24,13 @@ def test_a_prediction_is_written_once_if_its_actuals_come_in_the_same_batch(spar
     (commit,) = live_commits(spark, _service(spark, awkward_dir, tmp_path).ledger.table.path)
     written = spark.read.parquet(commit.folder).select("id", "predicted_from", "payload_id")
     assert_rows(written, [(1, 1, 2), (2, 2, 3), (3, 3, None)])
+
+
+def test_rows_logged_after_the_last_change_are_read_without_a_join(spark, awkward_dir, tmp_path, capsys):
+    log = write_table(tmp_path, "prediction_log", [{"id": 7, "city": "Ys", "timestamp": "2024-03-01T22:30:00"}])
+    rows = _service(spark, awkward_dir, tmp_path, log).ledger.read()
+    assert_rows(rows.select("id", "payload_id"), [(7, 1), (8, 2), (9, 3), (10, None)])
+    rows.explain()
+    plan = capsys.readouterr().out
+    # The earlier log and the changed keys meet in the join; the changes and the live rows are only scanned.
+    assert (plan.count("LeftAnti"), plan.count("FileScan")) == (1, 4)
