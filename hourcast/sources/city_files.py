@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +47,10 @@ FILE_LIST = schemas.struct(
 # A task reads a file up to this size whole, which is decades of hourly rows. Larger ones are shared between tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# By default Spark counts each file as 4 MB more than it holds, and would start a task for every few small ones.
+_FILE_COST_BYTES = 32 * 1024
+
+_FILE_COST = "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
@@ -55,14 +62,37 @@ def delivery_lines(deliveries: DataFrame) -> DataFrame:
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write delivered files out as a new city folder, one CSV file per delivery."""
+    spark = deliveries.sparkSession
+    if (root := Location(spark, f"{folder}/files").qualified()).startswith("file:"):
+        formats.write(_write_mounted(deliveries, Path(root.removeprefix("file:"))), f"{folder}/cities.csv", "csv")
+        return
     contents = deliveries.select("file_id", "content").write.partitionBy("file_id")
     listing = deliveries.withColumn("file", F.concat(F.lit("file_id="), "file_id")).select(*FILE_LIST.names)
     run_together(
-        deliveries.sparkSession,
-        [lambda: contents.text(f"{folder}/files"), lambda: formats.write(listing, f"{folder}/cities.csv", "csv")],
+        spark, [lambda: contents.text(f"{folder}/files"), lambda: formats.write(listing, f"{folder}/cities.csv", "csv")]
     )
 
 
+def _write_mounted(deliveries: DataFrame, root: Path) -> DataFrame:
+    """The `FILE_LIST` of deliveries, whose tasks write the files into a folder that all machines have mounted.
+
+    On such a folder, Spark's writer starts several `chmod` processes per file and then moves each file from the
+    driver. Every attempt of a task uses names of its own, so the files of a failed one are never listed.
+    """
+    root.mkdir(parents=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [f"{file_id}-{uuid.uuid4().hex}.csv" for file_id in batch["file_id"].to_pylist()]
+            for name, content in zip(names, batch["content"]):
+                (root / name).write_bytes((content.as_py() or b"") + b"\n")
+            yield batch.drop_columns("content").append_column("file", pa.array(names, pa.string()))
+
+    rows = deliveries.select(*FILE_COLUMNS, F.col("content").cast("binary"))
+    listed = rows.select(*FILE_COLUMNS, F.lit("").alias("file")).schema
+    return rows.mapInArrow(write, listed).select(*FILE_LIST.names)
+
+
 @contextmanager
 def parsed_files(spark: SparkSession, files: CityFiles) -> Iterator[DataFrame]:
     """The parsed lines of a city folder, or of the files in a mapping from each city to its path or paths.
@@ -72,7 +102,11 @@ def parsed_files(spark: SparkSession, files: CityFiles) -> Iterator[DataFrame]:
     """
     roots, listing, listed_as = _folder(spark, files) if isinstance(files, str) else _mapping(spark, files)
     cores = spark.sparkContext.defaultParallelism
-    with setting(spark, _LISTING_TASKS, cores), setting(spark, _SCAN_TASKS, cores):
+    with (
+        setting(spark, _LISTING_TASKS, cores),
+        setting(spark, _SCAN_TASKS, cores),
+        setting(spark, _FILE_COST, _FILE_COST_BYTES),
+    ):
         found = _list_files(spark, roots, files)
         if unread := listing.join(found.where("length > 0").select(listed_as), "file", "left_anti").count():
             log.warning("%d of the listed files are missing or empty.", unread)

@@ -71,3 +71,16 @@ def test_every_reader_skips_a_byte_order_mark_and_takes_any_finite_exponent(spar
         assert sorted(row.temp for row in query(spark, str(tmp_path)).collect()) == [-20, 1e-100, 15]
     rejects = history_queries.city_file_rejects(spark, str(tmp_path)).select("line_no", "reason")
     assert_rows(rejects, [(5, "bad_number"), (6, "bad_number"), (7, "bad_number")])
+
+
+def test_many_small_deliveries_land_in_one_folder_and_share_tasks(spark, tmp_path):
+    columns = "id AS file_id", "'Ys' AS city", "timestamp_seconds(id) AS delivered_at"
+    deliveries = spark.range(200).selectExpr(*columns, f"concat('time,temp\\n{NOON},', id) AS content")
+    city_files.land_deliveries(deliveries, str(tmp_path))
+    assert [path.suffix for path in (tmp_path / "files").iterdir()] == [".csv"] * 200
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "8m"),
+        city_files.parsed_files(spark, str(tmp_path)) as parsed,
+    ):
+        assert parsed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+        assert_rows(parsed.select("file_id", "temp"), [(n, float(n)) for n in range(200)])
