@@ -18,10 +18,10 @@ from hourcast.operators.dashboard import ALL, Selection
 from hourcast.operators.grouping import distinct_days
 from hourcast.schemas import ACTUAL_COLUMNS
 from hourcast.scratch import discarding_intermediates, materialize
-from hourcast.session import run_together
+from hourcast.session import releasing_shuffles, run_together
 from hourcast.sources import formats, live
 from hourcast.sources.ledger import Ledger, open_rows, read_ledger, read_with_sources
-from hourcast.sources.published import publish
+from hourcast.sources.published import new_release, publish
 
 WHOLE_LEDGER = {"everything": Selection()}
 
@@ -72,22 +72,24 @@ def serve_dashboard(
     return serve_selections(spark, ledger, output, {"selected": Selection(city, year, month, date)})
 
 
-@discarding_intermediates()
 def serve_selections(
     spark: SparkSession, ledger: str, output: str, selections: Mapping[str, Selection] = WHOLE_LEDGER
 ) -> DataFrame:
     """Publish the `records` and chart `series` of several named selections from one scan, and return the series.
 
     Points are numbered from the newest and none is left out. No ledger gives empty tables. The JSON files are
-    gzipped, as they spell out every column's name in five lines per row and selection.
+    gzipped, as they spell out every column's name in five lines per row and selection. The series are drawn from
+    the written records, so that the sorted copy of the rows is gone before they need their space.
     """
     rows = read_with_sources(spark, ledger, dashboard.days_needed(selections.values()))
-    records = dashboard.number_points(dashboard.select(rows, selections))
-    point = ["point_no", "source", "source_id"]
-    series = dashboard.chart_series(records, ["selection", *point])
-    series = series.select("selection", "metric", *point, "city", "issued_at", "predicted", "actual")
-    tables = {"records": records, "series": series}
-    return publish(output, tables, dict.fromkeys(tables, "json.gz"))["series"]
+    with releasing_shuffles(spark), new_release(spark, output) as folder:
+        with discarding_intermediates():
+            numbered = dashboard.number_points(dashboard.select(rows, selections))
+            records = formats.write(numbered, f"{folder}/table=records", "json.gz")
+        point = ["point_no", "source", "source_id"]
+        series = dashboard.chart_series(records, ["selection", *point])
+        series = series.select("selection", "metric", *point, "city", "issued_at", "predicted", "actual")
+        return formats.write(series, f"{folder}/table=series", "json.gz")
 
 
 @discarding_intermediates()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -46,6 +46,14 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, have Spark free the shuffle files of each action as soon as that action ends.
+
+    They otherwise stay until the JVM happens to collect garbage, and those of a job's steps add up on disk.
+    """
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_most: int | None = None
 ) -> list[Result]:

@@ -13,7 +13,7 @@ from hourcast.schemas import TABLES
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+_GZIP = {"compression": "gzip"}
 
 _WRITE_OPTIONS = {
     "parquet": {},

@@ -17,6 +17,7 @@ from hourcast.operators.grouping import keep_greatest
 from hourcast.operators.ordering import number_rows
 from hourcast.schemas import ACTUAL_COLUMNS, LEDGER
 from hourcast.scratch import materialize
+from hourcast.session import releasing_shuffles
 from hourcast.sources import formats
 from hourcast.sources.files import Location
 from hourcast.sources.stored_table import StoredTable
@@ -51,7 +52,8 @@ class Ledger:
     def start_from(self, earlier_log: str | None) -> Ledger:
         """If the ledger doesn't exist yet, fill it from the Parquet table of an earlier log."""
         if earlier_log is not None:
-            self.table.create(formats.read(self.spark, earlier_log, LEDGER).to(STORED_LEDGER))
+            with releasing_shuffles(self.spark):
+                self.table.create(formats.read(self.spark, earlier_log, LEDGER).to(STORED_LEDGER))
         return self
 
     def read(self) -> DataFrame:

@@ -143,7 +143,7 @@ class StoredTable:
                 .write.partitionBy("stored_month")
             )
         with new_commit(self.spark, self.path, kind, first, self._note) as commit:
-            writer.parquet(commit.folder)
+            writer.parquet(commit.folder, compression="zstd")
         return commit
 
     def _resolve(self, commits: Sequence[Commit], days: Collection[date] | None = None) -> DataFrame:

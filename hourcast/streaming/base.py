@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourcast.scratch import discarding_intermediates
+from hourcast.session import releasing_shuffles
 from hourcast.sources.files import Location
 from hourcast.sources.stored_table import StoredTable
 
@@ -75,7 +76,8 @@ class StreamJob(ABC):
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process everything that has arrived and return the result."""
-        self.start(files_per_batch=files_per_batch).awaitTermination()
+        with releasing_shuffles(self.spark):
+            self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+from unittest import mock
+
+from hourcast.jobs import ledger
+from hourcast.scratch import shared_folder
+from hourcast.sources import formats
 from hourcast.sources.commits import live_commits
 from hourcast.sources.formats import table_path
 from hourcast.streaming.predictions import KeepLedger
@@ -34,3 +41,48 @@ def test_rows_logged_after_the_last_change_are_read_without_a_join(spark, awkwar
     plan = capsys.readouterr().out
     # The earlier log and the changed keys meet in the join; the changes and the live rows are only scanned.
     assert (plan.count("LeftAnti"), plan.count("FileScan")) == (1, 4)
+
+
+def _shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def _shuffles_left(spark, earlier: set[Path]) -> set[Path]:
+    """Spark frees files in the background, so they get a moment to go."""
+    deadline = time.monotonic() + 5
+    while (left := _shuffle_files(spark) - earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return left
+
+
+def test_keeping_and_serving_the_ledger_leave_no_shuffle_files(spark, awkward_dir, tmp_path):
+    log = write_table(tmp_path, "prediction_log", [{"id": 7, "city": "Ys", "timestamp": "2024-03-01T22:30:00"}])
+    fetch = {"payload_id": 1, "city": "Ys", "fetched_at": instant("2024-03-01T23:10"), "payload": live_body()}
+    payloads, book = write_table(tmp_path, "live_payloads", [fetch]), str(tmp_path / "ledger")
+    service = KeepLedger(spark, payloads, table_path(awkward_dir, "model_weights"), book, "v2")
+    earlier, settings = _shuffle_files(spark), spark.conf.getAll
+
+    service.ledger.start_from(log)
+    assert not _shuffles_left(spark, earlier)
+    service.catch_up()
+    assert not _shuffles_left(spark, earlier)
+    series = ledger.serve_dashboard(spark, book, str(tmp_path / "out"))
+    assert not _shuffles_left(spark, earlier)
+    assert series.count() == 8 and spark.conf.getAll == settings
+
+
+def test_the_sorted_rows_are_gone_before_the_dashboards_series_are_written(spark, tmp_path):
+    logged = [{"id": 7, "city": "Ys", "timestamp": "2024-03-01T22:30:00", "pred_temp": 1 / 3, "pred_hum": float("inf")}]
+    scratch, write, stored = Path(shared_folder(spark).removeprefix("file:")), formats.write, {}
+    earlier = set(scratch.glob("rows-*"))
+
+    def noting_scratch(rows, path, file_format):
+        stored[path.rpartition("=")[2]] = set(scratch.glob("rows-*")) - earlier
+        return write(rows, path, file_format)
+
+    with mock.patch.object(formats, "write", noting_scratch):
+        series = ledger.serve_dashboard(spark, write_table(tmp_path, "prediction_log", logged), str(tmp_path / "out"))
+    assert stored["records"] and not stored["series"]
+    predicted = dict(series.select("metric", "predicted").collect())
+    assert predicted == {"temp": 1 / 3, "hum": float("inf"), "pres": None, "wspd": None}
