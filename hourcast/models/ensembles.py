@@ -21,9 +21,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.models.histograms import BINS, Growth, Tree, add_rows, thresholds_of, to_bins
+from hourcast.models.histograms import BINS, Growth, Tree, add_rows, add_to_roots, thresholds_of, to_bins
 from hourcast.sources.files import Location
-from hourcast.workers import ship_library
+from hourcast.workers import freeze_loaded_objects, ship_library
 
 # A hash that differs from row to row, also between copies. Random draws follow from it.
 ROW_KEY = "_row_key"
@@ -214,8 +214,13 @@ def _by_request(histograms: np.ndarray, requests: Sequence[_Request]) -> list[np
 
 
 def _measure(shape: tuple[int, ...], requests: Sequence[_Request], blocks: Iterable[Block]) -> Iterator[_Cells]:
+    freeze_loaded_objects()
     histograms = np.zeros(shape)
+    shared_roots = [sample.target for sample, _, wanted in requests if sample.salt is None and wanted[0] == 0]
     for block in blocks:
+        if len(shared_roots) == len(requests):
+            add_to_roots(histograms, block.bins, block.labels[shared_roots])
+            continue
         for own, (sample, tree, wanted) in zip(_by_request(histograms, requests), requests):
             nodes = tree.leaves(block.bins)
             add_rows(own, wanted, nodes, block.bins, block.labels[sample.target], sample.weights(block))
@@ -243,7 +248,8 @@ def _grow(blocks: RDD[Block], features: int, growths: Sequence[tuple[_Sample, Gr
 
 
 def _cached(blocks: RDD[Block]) -> RDD[Block]:
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep blocks as they are. At a serialized level Spark would compress them, and every pass would undo that."""
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _residuals(trees: Sequence[Tree], block: Block) -> Block:

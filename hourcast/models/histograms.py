@@ -15,7 +15,7 @@ import numpy as np
 BINS = 128
 
 # So few levels have so few nodes that testing all rows for each node is faster than looking up each row's node.
-_TOP_LEVELS = 5
+_TOP_LEVELS = 6
 
 
 def thresholds_of(values: np.ndarray) -> np.ndarray:
@@ -64,13 +64,20 @@ class Tree(NamedTuple):
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches."""
         top = np.flatnonzero(self.place < 2 ** (_TOP_LEVELS + 1))
-        places = np.ones(bins.shape[1], np.uint8)
-        for place, feature, cut in zip(*(field[top].tolist() for field in (self.place, self.feature, self.cut))):
-            if cut < BINS and place < 2**_TOP_LEVELS:
-                places += (places == place).view(np.uint8) * ((bins[feature] > cut).view(np.uint8) + np.uint8(place))
-        node_at = np.zeros(2 ** (_TOP_LEVELS + 1), np.intp)
-        node_at[self.place[top]] = top
-        return self.descend(bins, node_at.take(places), self.depth - _TOP_LEVELS)
+        splits = top[(self.cut[top] < BINS) & (self.place[top] < 2**_TOP_LEVELS)][::-1]
+        if not len(splits):
+            return np.zeros(bins.shape[1], np.intp)
+        # From the bottom up: where in `top` each row would end if it started at a node. A byte holds that.
+        ends = {}
+        fields = top.searchsorted(splits), top.searchsorted(self.left[splits]), self.feature[splits], self.cut[splits]
+        for node, left, feature, cut in zip(*(field.tolist() for field in fields)):
+            ends[node] = own = (bins[feature] > cut).view(np.uint8)
+            if left in ends or left + 1 in ends:
+                own *= ends.pop(left + 1, left + 1) - ends.get(left, left)
+            own += ends.pop(left, left)
+        if len(top) == len(self.place):
+            return ends[0].astype(np.intp)
+        return self.descend(bins, top.take(ends[0]), self.depth - _TOP_LEVELS)
 
     def descend(self, bins: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
         """The nodes that rows reach some levels below those that they are in."""
@@ -107,7 +114,9 @@ def add_rows(
         offset_of = np.zeros(len(is_wanted), np.intp)
         is_wanted[wanted], offset_of[wanted] = True, np.arange(len(wanted)) * BINS
         rows = np.flatnonzero(is_wanted.take(nodes))
-        offsets, bins, labels = offset_of.take(nodes.take(rows)), bins.take(rows, axis=1), labels.take(rows)
+        offsets, labels = offset_of.take(nodes.take(rows)), labels.take(rows)
+        # No index is out of range, and this mode is twice as fast as the default one.
+        bins = bins.take(rows, axis=1, mode="wrap")
         weights = None if weights is None else weights.take(rows)
     weights = None if weights is None else weights.astype(np.float64)
     amounts = weights, labels.astype(np.float64) if weights is None else labels * weights
@@ -117,6 +126,15 @@ def add_rows(
             totals[:, feature] += np.bincount(cells, amount, len(wanted) * BINS).reshape(-1, BINS)
 
 
+def add_to_roots(histograms: np.ndarray, bins: np.ndarray, labels: np.ndarray) -> None:
+    """`add_rows` for the roots of several trees, one per line of `labels`. They hold the same rows, counted once."""
+    labels = labels.astype(np.float64)
+    for feature, own in enumerate(bins):
+        cells = own.astype(np.intp)
+        histograms[0, :, feature] += np.bincount(cells, minlength=BINS)
+        histograms[1, :, feature] += [np.bincount(cells, line, BINS) for line in labels]
+
+
 class Growth:
     """A tree that grows by a level each time that it is given the histograms of its `wanted` nodes.
 

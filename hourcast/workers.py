@@ -1,7 +1,8 @@
-"""Making this library importable in the executors' Python workers, whether or not it is installed there."""
+"""Preparing the executors' Python workers to run this library, whether or not it is installed there."""
 
 from __future__ import annotations
 
+import gc
 import io
 from functools import cache
 from pathlib import Path
@@ -33,3 +34,13 @@ def _ship(application_id: str) -> None:
     path = f"{scratch_folder(spark, 'library')}.zip"
     Location(spark, path).write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(Location(spark, path).uri())
+
+
+@cache
+def freeze_loaded_objects() -> None:
+    """Exempt what a worker has loaded so far from garbage collection, once. Call it in tasks that are many and short.
+
+    A worker collects garbage after each task, and going through the imported modules takes longer than such a task.
+    """
+    gc.collect()
+    gc.freeze()

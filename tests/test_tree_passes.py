@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from unittest import mock
 
@@ -11,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from hourcast.models import ensembles, store, trees
+from hourcast.models.histograms import BINS, Growth, Tree, add_rows
 from tests.support import assert_rows, assert_same, tuples
 
 FEATURES = ["x", "y"]
@@ -95,3 +97,52 @@ def test_branches_grown_in_tasks_equal_those_grown_by_passes(hills):
     assert few <= 6 and many == 12
     assert_same(in_tasks.predict(hills), by_passes.predict(hills))
     assert len(np.unique([tree.value[0] for tree in in_tasks.models["a"].trees])) == 3
+
+
+def test_a_pass_neither_decompresses_the_rows_nor_has_loaded_modules_searched_for_garbage(hills):
+    histograms, measure, levels = ensembles._histograms, ensembles._measure, []
+
+    def noting_storage(blocks, *request):
+        levels.append(blocks.getStorageLevel())
+        return histograms(blocks, *request)
+
+    def frozen_after_a_pass(_):
+        list(measure((2, 0, 1, BINS), [], []))
+        return gc.get_freeze_count()
+
+    with mock.patch.object(ensembles, "_histograms", noting_storage):
+        trees.fit(hills, trees.Boosting(rounds=2, depth=1), FEATURES, ["a"])
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+    assert hills.sparkSession.sparkContext.parallelize([0], 1).map(frozen_after_a_pass).sum() > 10_000
+
+
+def test_the_roots_of_a_round_count_their_rows_once():
+    random = np.random.default_rng(1)
+    block = ensembles.Block(random.integers(0, BINS, (2, 500), np.uint8), np.float32(random.integers(-9, 9, (3, 500))))
+    root, expected = np.zeros(1, np.intp), np.zeros((2, 3, 2, BINS))
+    for target, labels in enumerate(block.labels):
+        add_rows(expected[:, target, None], root, np.zeros(500, np.intp), block.bins, labels, None)
+    requests = [(ensembles._Sample(target), Tree.leaf(), root) for target in range(3)]
+    with mock.patch.object(np, "bincount", wraps=np.bincount) as sweeps:
+        measured = ensembles._add_up(expected.shape, ensembles._measure(expected.shape, requests, [block]))
+    assert np.array_equal(measured, expected) and sweeps.call_count == 2 * (1 + 3)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 6, 7, 11])
+def test_rows_reach_the_leaf_that_a_walk_from_the_root_finds(depth):
+    random = np.random.default_rng(depth)
+    bins, labels = random.integers(0, BINS, (3, 5000), np.uint8), random.integers(0, 99, 5000)
+    growth = Growth(depth, 15)
+
+    def walk(row: np.ndarray) -> int:
+        tree, node = growth.tree, 0
+        while tree.left[node] != node:
+            node = tree.left[node] + (row[tree.feature[node]] > tree.cut[node])
+        return node
+
+    while len(growth.wanted):
+        histograms = np.zeros((2, len(growth.wanted), len(bins), BINS))
+        add_rows(histograms, growth.wanted, np.array(list(map(walk, bins.T))), bins, labels + bins[0], None)
+        growth.extend(histograms)
+    assert growth.tree.depth == depth
+    assert growth.tree.leaves(bins).tolist() == list(map(walk, bins.T))
